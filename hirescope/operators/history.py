@@ -14,6 +14,7 @@ the join runs once.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -103,11 +104,29 @@ def detect_changes(
     return j.select(*key_out, change.alias("Change"))
 
 
+def q(name: str) -> str:
+    """A column name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _ts_sql(run_ts: dt.datetime) -> str:
+    if run_ts.tzinfo is None:
+        run_ts = run_ts.replace(tzinfo=dt.timezone.utc)
+    micros = int(round(run_ts.timestamp() * 1_000_000))
+    return f"timestamp_micros({micros})"
+
+
+def _view(df: DataFrame, stem: str) -> str:
+    name = f"_hs_{stem}_{uuid.uuid4().hex[:12]}"
+    df.createOrReplaceTempView(name)
+    return name
+
+
 def scd2_merge(
     history: DataFrame,
     snapshot: DataFrame,
     keys: Sequence[str],
-    run_ts: dt.datetime | Column,
+    run_ts: dt.datetime,
     close_missing: bool = True,
     ignore: Sequence[str] = (INGESTION,),
     ingestion_col: str | None = INGESTION,
@@ -122,56 +141,50 @@ def scd2_merge(
     ``close_missing`` is false.  ``carry`` names history-only columns, such as
     a surrogate key, copied onto kept versions and NULL on new ones.
 
-    Keys must be non-NULL and unique in the snapshot (see ``check_unique``).
+    Only active rows meet the snapshot in the full outer join; one pass over
+    the join emits the old and the new version of each key (``inline`` of a
+    two-element array).  The plan is written as SQL text so building it costs
+    a few calls, however wide the table.
+
+    Keys must be non-NULL and unique in the snapshot.
     """
-    ts = _ts(run_ts)
+    spark = snapshot.sparkSession
+    ts = _ts_sql(run_ts)
     hist_cols = [c for c in history.columns if c not in META_COLUMNS and c not in carry]
     data_hist = history.select(*hist_cols, *carry, *META_COLUMNS)
     data_hist, snapshot = evolve_schema(data_hist, snapshot)
     columns = [c for c in data_hist.columns if c not in META_COLUMNS and c not in carry]
-    snapshot = snapshot.select(*columns)
     tracked = [c for c in columns if c not in keys and c not in ignore]
-
-    closed = data_hist.where(~F.col("IsActive"))
-    active = data_hist.where(F.col("IsActive"))
-    j = align_snapshot(snapshot, active, keys, "full")
-
-    s_here = F.col(keys[0]).isNotNull()
-    t_here = F.col(TARGET_PREFIX + keys[0]).isNotNull()
-    same = F.lit(True)
-    for c in tracked:
-        same = same & F.col(c).eqNullSafe(F.col(TARGET_PREFIX + c))
-    keep_open = t_here & ((s_here & same) | (~s_here & F.lit(not close_missing)))
-
-    out_names = [*columns, *carry, *META_COLUMNS]
-    old_fields = [F.col(TARGET_PREFIX + c).alias(c) for c in columns + list(carry)]
-    old_version = F.struct(
-        *old_fields,
-        F.when(keep_open, F.lit(True)).otherwise(F.lit(False)).alias("IsActive"),
-        F.col(TARGET_PREFIX + "StartDate").alias("StartDate"),
-        F.when(keep_open, F.lit(None).cast("timestamp")).otherwise(ts).alias("EndDate"),
-    )
-    new_fields = []
+    h = _view(data_hist, "hist")
+    sv = _view(snapshot.select(*columns), "snap")
+    carry_types = {f.name: f.dataType.simpleString() for f in data_hist.schema.fields}
+
+    same = " AND ".join(f"s.{q(c)} <=> t.{q(c)}" for c in tracked) or "TRUE"
+    s_here = f"s.{q(keys[0])} IS NOT NULL"
+    t_here = f"t.{q(keys[0])} IS NOT NULL"
+    keep_open = f"({t_here} AND (({s_here} AND {same}) OR (NOT {s_here} AND {str(not close_missing).upper()})))"
+    old_fields = ", ".join(f"'{c}', t.{q(c)}" for c in columns + list(carry))
+    old_version = (f"named_struct({old_fields}, 'IsActive', {keep_open}, 'StartDate', t.`StartDate`, "
+                   f"'EndDate', CASE WHEN {keep_open} THEN CAST(NULL AS TIMESTAMP) ELSE {ts} END)")
+    new_parts = []
     for c in columns:
-        if ingestion_col and c == ingestion_col:
-            new_fields.append(ts.alias(c))
-        else:
-            new_fields.append(F.col(c).alias(c))
-    carry_types = {f.name: f.dataType for f in data_hist.schema.fields}
-    new_fields += [F.lit(None).cast(carry_types[c]).alias(c) for c in carry]
-    new_version = F.struct(
-        *new_fields,
-        F.lit(True).alias("IsActive"),
-        ts.alias("StartDate"),
-        F.lit(None).cast("timestamp").alias("EndDate"),
-    )
-    opens = s_here & ~(t_here & same)
-    versions = F.array(
-        F.when(t_here, old_version),
-        F.when(opens, new_version),
-    )
-    emitted = j.select(F.inline(F.filter(versions, lambda v: v.isNotNull()))).select(*out_names)
-    return closed.select(*out_names).unionByName(emitted)
+        new_parts.append(f"'{c}', {ts}" if ingestion_col and c == ingestion_col else f"'{c}', s.{q(c)}")
+    new_parts += [f"'{c}', CAST(NULL AS {carry_types[c]})" for c in carry]
+    new_version = (f"named_struct({', '.join(new_parts)}, 'IsActive', TRUE, 'StartDate', {ts}, "
+                   f"'EndDate', CAST(NULL AS TIMESTAMP))")
+    opens = f"({s_here} AND NOT ({t_here} AND {same}))"
+    on = " AND ".join(f"s.{q(k)} = t.{q(k)}" for k in keys)
+    out_names = ", ".join(q(c) for c in [*columns, *carry, *META_COLUMNS])
+    sql = f"""
+        SELECT {out_names} FROM {h} WHERE NOT `IsActive`
+        UNION ALL
+        SELECT {out_names} FROM (
+          SELECT inline(filter(array(CASE WHEN {t_here} THEN {old_version} END,
+                                     CASE WHEN {opens} THEN {new_version} END),
+                               v -> v IS NOT NULL))
+          FROM {sv} s FULL OUTER JOIN (SELECT * FROM {h} WHERE `IsActive`) t ON {on}
+        )"""
+    return spark.sql(sql)
 
 
 def scd2_upsert(history: DataFrame, changes: DataFrame, keys: Sequence[str], run_ts, **kw) -> DataFrame:
@@ -224,6 +237,139 @@ def assign_surrogate_keys(
     )
 
 
+def number_new_versions(
+    df: DataFrame,
+    key_col: str,
+    id_col: str,
+    start: int,
+    bucket_width: int = 1 << 20,
+) -> DataFrame:
+    """Fill NULL ``key_col`` values with ``start + 1, start + 2, ...`` in ``id_col`` order.
+
+    For histories where each load inserts at most one version per integral
+    natural id.  Ids are grouped into buckets of ``bucket_width`` consecutive
+    values, so a bucket holds at most ``bucket_width`` new rows (plus at most
+    as many kept ones) however skewed the data; new rows are counted within
+    their bucket and offset by the new rows of earlier buckets.  The offset
+    table has one row per bucket and is bounded by the number of rows, so it
+    is broadcast.  No sampling job and no single-partition window over rows.
+    """
+    bucket = F.floor(F.col(id_col) / F.lit(bucket_width)).cast("bigint")
+    is_new = F.col(key_col).isNull().cast("bigint")
+    b = df.withColumn("_sk_b", bucket).withColumn("_sk_new", is_new)
+    running = Window.partitionBy("_sk_b").orderBy(id_col, "_sk_new").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = b.withColumn("_sk_rn", F.sum("_sk_new").over(running))
+    sizes = b.groupBy("_sk_b").agg(F.sum("_sk_new").alias("_sk_n"))
+    offsets = sizes.select("_sk_b", (F.sum("_sk_n").over(Window.orderBy("_sk_b")) - F.col("_sk_n")).alias("_sk_off"))
+    keyed = numbered.join(F.broadcast(offsets), "_sk_b").withColumn(
+        key_col, F.coalesce(F.col(key_col), (F.lit(start) + F.col("_sk_off") + F.col("_sk_rn")).cast("bigint")))
+    return keyed.drop("_sk_b", "_sk_new", "_sk_rn", "_sk_off")
+
+
+def dense_number(
+    df: DataFrame,
+    key_col: str,
+    group_col: str,
+    id_col: str,
+    start: int = 0,
+    bucket_width: int = 1 << 20,
+) -> DataFrame:
+    """Number every row ``start + 1, ...`` in ``(group_col, id_col)`` order.
+
+    ``id_col`` must be integral and unique within each ``group_col`` value
+    (for versions: one version per key and load).  Rows are bucketed by
+    ``(group, floor(id / bucket_width))`` so no bucket exceeds
+    ``bucket_width`` rows, numbered inside their bucket, and offset by the
+    sizes of earlier buckets (a table of one row per bucket, broadcast).
+    """
+    b = df.withColumn("_dn_b", F.floor(F.col(id_col) / F.lit(bucket_width)).cast("bigint"))
+    within = Window.partitionBy(group_col, "_dn_b").orderBy(id_col)
+    numbered = b.withColumn("_dn_rn", F.row_number().over(within))
+    sizes = b.groupBy(group_col, "_dn_b").agg(F.count(F.lit(1)).alias("_dn_n"))
+    offsets = sizes.select(group_col, "_dn_b", (F.sum("_dn_n").over(Window.orderBy(group_col, "_dn_b"))
+                                                - F.col("_dn_n")).alias("_dn_off"))
+    return (numbered.join(F.broadcast(offsets), [group_col, "_dn_b"])
+            .withColumn(key_col, (F.lit(start) + F.col("_dn_off") + F.col("_dn_rn")).cast("bigint"))
+            .drop("_dn_b", "_dn_rn", "_dn_off"))
+
+
+def scd2_rebuild(
+    snapshots: DataFrame,
+    keys: Sequence[str],
+    day_col: str = "snapshot_date",
+    close_missing: bool = True,
+    ignore: Sequence[str] = (INGESTION,),
+    load_time: str | None = None,
+    days: DataFrame | None = None,
+    ingestion_col: str | None = INGESTION,
+) -> DataFrame:
+    """The history that loading every day's snapshot in order would leave, in one pass.
+
+    ``snapshots`` holds all days' rows, one per key and day.  A version is a
+    run of snapshot days on which the key is present with equal tracked
+    values (NULLs equal); with ``close_missing`` a day without the key ends
+    the run, otherwise only a change does.  The run's first day gives
+    ``StartDate`` (and ``IngestionDate``); the load that ended it gives
+    ``EndDate``; a run still open after the last load is active.
+    ``load_time`` is a SQL expression of ``day_col`` giving its load time
+    (default: the day at midnight); ``days`` lists the load days (default:
+    those in ``snapshots``).  The result also has ``_load_index``, the
+    1-based load that opened each version.
+
+    One shuffle by key and one sort per key replace a merge per day, so a
+    backfill over many days costs about as much as a single day's merge.
+    """
+    spark = snapshots.sparkSession
+    values = [c for c in snapshots.columns if c != day_col and c not in keys]
+    tracked = [c for c in values if c not in ignore]
+    sv = _view(snapshots, "snaps")
+    dv = _view((days if days is not None else snapshots).select(day_col).distinct(), "days")
+    d = q(day_col)
+    lt = load_time or f"CAST({d} AS TIMESTAMP)"
+    kq = ", ".join(q(k) for k in keys)
+    prev_struct = "named_struct(" + ", ".join(f"'{c}', {q(c)}" for c in tracked) + ")" if tracked else "NULL"
+    same = " AND ".join(f"{q(c)} <=> _prev.{q(c)}" for c in tracked) or "TRUE"
+    starts = f"_prev_d IS NULL OR NOT ({same})"
+    if close_missing:
+        starts += " OR _prev_d <> _d - 1"
+    vals = "named_struct(" + ", ".join(f"'{c}', {q(c)}" for c in values) + ")" if values else "NULL"
+    end_index = "CASE WHEN _end_seen < _last THEN _end_seen + 1 END" if close_missing else "_next_start"
+    cols = []
+    for c in values:
+        cols.append(f"st._t AS {q(c)}" if ingestion_col and c == ingestion_col else f"_vals.{q(c)} AS {q(c)}")
+    sql = f"""
+        WITH day_index AS (
+          SELECT {d}, row_number() OVER (ORDER BY {d}) AS _d, {lt} AS _t FROM {dv}
+        ),
+        last_day AS (SELECT max(_d) AS _last FROM day_index),
+        marked AS (
+          SELECT *, lag(_d) OVER w AS _prev_d, lag({prev_struct}) OVER w AS _prev
+          FROM (SELECT /*+ BROADCAST(di) */ s.*, di._d FROM {sv} s JOIN day_index di USING ({d}))
+          WINDOW w AS (PARTITION BY {kq} ORDER BY _d)
+        ),
+        runs AS (
+          SELECT *, sum(CASE WHEN {starts} THEN 1 ELSE 0 END)
+                      OVER (PARTITION BY {kq} ORDER BY _d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _v
+          FROM marked
+        ),
+        versions AS (
+          SELECT {kq}, _v, min(_d) AS _start, max(_d) AS _end_seen, min_by({vals}, _d) AS _vals
+          FROM runs GROUP BY {kq}, _v
+        ),
+        bounded AS (
+          SELECT /*+ BROADCAST(l) */ v.*, lead(_start) OVER (PARTITION BY {kq} ORDER BY _v) AS _next_start, l._last
+          FROM versions v CROSS JOIN last_day l
+        )
+        SELECT /*+ BROADCAST(st), BROADCAST(en) */ {", ".join("b." + q(k) for k in keys)},
+               {", ".join(cols)},
+               en._t IS NULL AS `IsActive`, st._t AS `StartDate`, en._t AS `EndDate`, b._start AS `_load_index`
+        FROM (SELECT *, {end_index} AS _end FROM bounded) b
+        JOIN day_index st ON st._d = b._start
+        LEFT JOIN day_index en ON en._d = b._end
+    """
+    return spark.sql(sql)
+
+
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Rows for which ``predicate`` is not true; a NULL predicate keeps the row."""
     return df.where(~F.coalesce(predicate, F.lit(False)))

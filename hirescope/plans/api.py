@@ -102,7 +102,7 @@ def _history(spark: SparkSession, root: str, name: str, close_missing: bool) ->
     store = HistoryStore(spark, workspace.table_path(spark, root, name), ["id"], close_missing=close_missing)
     for day in api_days(spark, root):
         snap = base.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
-        store.apply(snap, load_datetime(day))
+        store.apply(snap, load_datetime(day), unique=True)
     return store
 
 

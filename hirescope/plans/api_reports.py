@@ -313,11 +313,39 @@ def api_schema_drift(spark: SparkSession, root: str, fail: bool = False) -> Data
     return out
 
 
+# List families flattened one at a time: sibling lists flattened together would
+# multiply (a post with 20 benefits and 70 tools gives 1,400 rows for those two alone).
+FLATTEN_FAMILIES = ["activities", "benefits", "requirements", "responsibilities", "hiringProcessSteps", "tools",
+                    "locations", "productImages", "company"]
+
+
 def flatten_api_posts(spark: SparkSession, root: str) -> DataFrame:
-    """API posts flattened until no struct or array remains (one row per list combination)."""
+    """API posts flattened until no struct or array remains, one list family per pass.
+
+    Each family (a post list, or the company with its nested lists) is
+    flattened with the post's day and id: struct fields become columns,
+    array elements become rows, and an empty or NULL list keeps one row.
+    The families are stacked by name with a ``Family`` column, so the row
+    count is the sum of the families' rows rather than their product.
+    """
     prepare(spark)
     clean = api.posts_clean(spark, root)
-    return nested.flatten_all(clean)
+    out = None
+    for family in FLATTEN_FAMILIES:
+        if family == "company":
+            for sub in ["awards", "images", "locations", "perks", "values"]:
+                part = clean.select("snapshot_date", "id", F.col("company.id").alias("company_id"),
+                                    F.col(f"company.{sub}").alias(f"company_{sub}"))
+                flat = nested.flatten_all(part).withColumn("Family", F.lit(f"company.{sub}"))
+                out = flat if out is None else out.unionByName(flat, allowMissingColumns=True)
+            scalars = clean.select("snapshot_date", "id", *[F.col(f"company.{c}").alias(f"company_{c}") for c in
+                                                             ("id", "brand", "overview", "product", "public", "slug")])
+            out = out.unionByName(scalars.withColumn("Family", F.lit("company")), allowMissingColumns=True)
+            continue
+        part = clean.select("snapshot_date", "id", family)
+        flat = nested.flatten_all(part).withColumn("Family", F.lit(family))
+        out = flat if out is None else out.unionByName(flat, allowMissingColumns=True)
+    return out
 
 
 def unwrap_api_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:

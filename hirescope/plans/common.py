@@ -18,9 +18,16 @@ LOAD_HOUR = 5
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Session settings the jobs rely on: UTC times and adaptive execution."""
+    """Session settings the jobs rely on.
+
+    UTC session time; adaptive execution (coalesces small shuffle partitions
+    and splits skewed ones at run time); and no constraint propagation, whose
+    cost grows steeply with the width of the history tables' projections.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     return spark
 
 
@@ -30,15 +37,21 @@ def load_time(day: Column | str) -> Column:
     return F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), F.lit(LOAD_HOUR), F.lit(0), F.lit(0), F.lit("UTC"))
 
 
+def load_time_sql(day_col: str = "snapshot_date") -> str:
+    """``load_time`` as a SQL expression of a day column."""
+    d = f"`{day_col}`"
+    return f"make_timestamp(year({d}), month({d}), day({d}), {LOAD_HOUR}, 0, 0, 'UTC')"
+
+
 def utc_midnight(day: Column | str) -> Column:
     d = F.col(day) if isinstance(day, str) else day
     return F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
 
 
 def utc_date(ts: Column | str) -> Column:
-    """Calendar date of a timestamp in UTC, whatever the session zone."""
+    """Calendar date of a timestamp in UTC (the jobs run with the session zone set to UTC)."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(F.convert_timezone(F.lit("UTC"), t.cast("timestamp_ntz")))
+    return F.to_date(t)
 
 
 def load_datetime(day: dt.date) -> dt.datetime:

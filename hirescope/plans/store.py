@@ -9,21 +9,24 @@ snapshot, not the length of the history.
 
 A load is committed when its folder has ``_SUCCESS``.  Re-running a committed
 load is a no-op, which makes a stopped run safe to start again; a run time
-earlier than the last committed load is refused.
+earlier than the last committed load is refused.  Each load also records its
+counts (``_stats.json``: opened, closed, largest surrogate key) so reports
+and the next load's key numbering need not scan the data again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators import history as H
-from hirescope.operators.quality import DataQualityError, check_unique, reconcile_active
+from hirescope.operators.quality import DataQualityError, raise_if_any
 from hirescope.sources.io import path_exists
 
 
@@ -47,31 +50,31 @@ class HistoryStore:
     """A history table at ``root`` keyed on ``keys``.
 
     ``surrogate_key`` names a bigint column numbered for each inserted version
-    (never reused); ``close_missing`` false keeps keys absent from a snapshot
-    active.
+    (never reused; needs a single integral key); ``close_missing`` false keeps
+    keys absent from a snapshot active.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], surrogate_key: str | None = None,
-                 close_missing: bool = True, reconcile: bool = True):
+                 close_missing: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.surrogate_key = surrogate_key
         self.close_missing = close_missing
-        self.reconcile = reconcile and close_missing
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     # --- listing -------------------------------------------------------
     def loads(self) -> list[int]:
         """Committed load times (epoch seconds), oldest first."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
+        root = self._Path(self.root)
+        if not self._fs.exists(root):
             return []
         out = []
-        for st in fs.listStatus(hpath):
+        for st in self._fs.listStatus(root):
             name = st.getPath().getName()
-            if name.startswith("load=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if name.startswith("load=") and self._fs.exists(self._Path(st.getPath(), "_SUCCESS")):
                 out.append(int(name[len("load="):]))
         return sorted(out)
 
@@ -79,17 +82,19 @@ class HistoryStore:
         return os.path.join(self.root, f"load={load}", f"IsActive={'true' if active else 'false'}")
 
     def _read_parts(self, parts: list[str]) -> DataFrame | None:
-        parts = [p for p in parts if path_exists(self.spark, p)]
+        parts = [p for p in parts if self._fs.exists(self._Path(p))]
         if not parts:
             return None
-        df = (self.spark.read.option("basePath", self.root).option("mergeSchema", "true")
-              .parquet(*parts))
+        reader = self.spark.read.option("basePath", self.root)
+        if len(parts) > 1:
+            reader = reader.option("mergeSchema", "true")
+        df = reader.parquet(*parts)
         return df.withColumn("IsActive", F.col("IsActive").cast("boolean")).drop("load")
 
     def _order(self, df: DataFrame) -> DataFrame:
         meta = list(H.META_COLUMNS)
         first = [self.surrogate_key] if self.surrogate_key else []
-        rest = [c for c in df.columns if c not in meta and c not in first and c != "load"]
+        rest = [c for c in df.columns if c not in meta and c not in first]
         return df.select(*first, *rest, *meta)
 
     def read(self, through: int | None = None) -> DataFrame | None:
@@ -108,38 +113,101 @@ class HistoryStore:
         df = self._read_parts([self._part(loads[-1], True)])
         return None if df is None else self._order(df)
 
+    # --- per-load counts ----------------------------------------------
+    def _stats_path(self, load: int):
+        return self._Path(os.path.join(self.root, f"load={load}", "_stats.json"))
+
+    def _write_stats(self, load: int, stats: dict) -> None:
+        out = self._fs.create(self._stats_path(load), True)
+        out.write(bytearray(json.dumps(stats).encode()))
+        out.close()
+
+    def _read_stats(self, load: int) -> dict | None:
+        p = self._stats_path(load)
+        if not self._fs.exists(p):
+            return None
+        stream = self._fs.open(p)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream))
+            return json.loads(reader.readLine())
+        finally:
+            stream.close()
+
     def load_stats(self, load: int) -> tuple[int, int]:
-        """(opened, closed) versions of one committed load, read from its folder."""
-        df = self._read_parts([self._part(load, True), self._part(load, False)])
-        if df is None:
-            return 0, 0
-        ts = F.lit(_from_epoch(load)).cast("timestamp")
-        r = df.agg(F.count_if(F.col("StartDate") == ts).alias("o"),
-                   F.count_if(~F.col("IsActive")).alias("c")).first()
-        return int(r["o"]), int(r["c"])
+        """(opened, closed) versions of one committed load."""
+        stats = self._read_stats(load)
+        if stats is None:
+            stats = self._measure(load, None, _from_epoch(load))
+        return int(stats["opened"]), int(stats["closed"])
+
+    def _measure(self, load: int, snapshot: DataFrame | None, run_ts: dt.datetime) -> dict:
+        """One grouped pass over the new load and the snapshot keys.
+
+        Gives the reconciliation of active keys with snapshot keys (as
+        multisets), versions opened and closed, and the largest surrogate key.
+        """
+        rows = self._read_parts([self._part(load, True), self._part(load, False)])
+        sk = self.surrogate_key
+        ts = F.lit(run_ts).cast("timestamp")
+        parts = []
+        if rows is not None:
+            parts.append(rows.select(
+                *self.keys, F.col("IsActive").cast("int").alias("_a"), F.lit(0).alias("_s"),
+                (F.col(sk) if sk else F.lit(None).cast("bigint")).alias("_k"),
+                (F.col("StartDate") == ts).cast("int").alias("_o"), (~F.col("IsActive")).cast("int").alias("_c")))
+        if snapshot is not None:
+            parts.append(snapshot.select(
+                *self.keys, F.lit(0).alias("_a"), F.lit(1).alias("_s"), F.lit(None).cast("bigint").alias("_k"),
+                F.lit(0).alias("_o"), F.lit(0).alias("_c")))
+        if not parts:
+            return {"active": 0, "snapshot": 0, "missing": 0, "extra": 0, "opened": 0, "closed": 0, "max_key": None}
+        u = parts[0]
+        for p in parts[1:]:
+            u = u.unionByName(p)
+        per_key = u.groupBy(*self.keys).agg(
+            F.sum("_a").alias("na"), F.sum("_s").alias("ns"), F.max("_k").alias("mk"),
+            F.sum("_o").alias("no"), F.sum("_c").alias("nc"))
+        r = per_key.agg(
+            F.coalesce(F.sum("na"), F.lit(0)).alias("active"),
+            F.coalesce(F.sum("ns"), F.lit(0)).alias("snapshot"),
+            F.coalesce(F.sum(F.greatest(F.col("ns") - F.col("na"), F.lit(0))), F.lit(0)).alias("missing"),
+            F.coalesce(F.sum(F.greatest(F.col("na") - F.col("ns"), F.lit(0))), F.lit(0)).alias("extra"),
+            F.coalesce(F.sum("no"), F.lit(0)).alias("opened"),
+            F.coalesce(F.sum("nc"), F.lit(0)).alias("closed"),
+            F.max("mk").alias("max_key"),
+        ).first().asDict()
+        return {k: (None if v is None else int(v)) for k, v in r.items()}
 
     # --- writing -------------------------------------------------------
     def _max_key(self, loads: list[int]) -> int:
         if not self.surrogate_key or not loads:
             return 0
-        for scope in ([loads[-1]], loads):
-            parts = []
-            for x in scope:
-                parts += [self._part(x, True), self._part(x, False)]
-            df = self._read_parts(parts)
-            if df is not None:
-                m = df.agg(F.max(self.surrogate_key)).first()[0]
-                if m is not None:
-                    return int(m)
-        return 0
-
-    def apply(self, snapshot: DataFrame, run_ts: dt.datetime, edit=None) -> LoadReport:
+        stats = self._read_stats(loads[-1])
+        if stats is not None and stats.get("max_key") is not None:
+            return int(stats["max_key"])
+        hist = self.read()
+        m = None if hist is None else hist.agg(F.max(self.surrogate_key)).first()[0]
+        return int(m or 0)
+
+    def check_keys(self, snapshot: DataFrame) -> None:
+        """Reject a snapshot with a NULL key or a key on two different rows (one grouped pass)."""
+        null_key = F.lit(False)
+        for k in self.keys:
+            null_key = null_key | F.col(k).isNull()
+        bad = (snapshot.distinct().groupBy(*self.keys).agg(F.count(F.lit(1)).alias("Count"))
+               .where((F.col("Count") > 1) | null_key))
+        raise_if_any(bad, f"NULL or repeated merge key {self.keys} in the snapshot for {self.root}")
+
+    def apply(self, snapshot: DataFrame, run_ts: dt.datetime, edit: Callable[[DataFrame], DataFrame] | None = None,
+              unique: bool = False) -> LoadReport:
         """Merge one snapshot at ``run_ts`` and commit it as a new load.
 
-        ``edit`` optionally rewrites the previous active set first (a
-        correction applied between loads).  Keys are checked non-NULL and
-        unique before merging; after writing, active keys are reconciled with
-        the snapshot's and a mismatch raises.
+        Keys are checked non-NULL and unique first, unless the caller built
+        the snapshot unique by construction (``unique``).  ``edit`` rewrites
+        the previous active set first (a correction between loads).  After
+        writing, active keys are reconciled with the snapshot's (when missing
+        keys close) and a mismatch raises.
         """
         load = _epoch(run_ts)
         loads = self.loads()
@@ -147,36 +215,28 @@ class HistoryStore:
             return LoadReport(run_ts, skipped=True)
         if loads and load < loads[-1]:
             raise ValueError(f"run time {run_ts} is earlier than the last load {_from_epoch(loads[-1])}")
-        snapshot = check_unique(snapshot, self.keys, what="merge key")
+        if not unique:
+            self.check_keys(snapshot)
+            snapshot = snapshot.distinct()
         prev = self.active()
         if prev is not None and edit is not None:
             prev = edit(prev)
+        carry = [self.surrogate_key] if self.surrogate_key else []
         if prev is None:
             nxt = H.scd2_bootstrap(snapshot, run_ts)
             if self.surrogate_key:
                 nxt = nxt.withColumn(self.surrogate_key, F.lit(None).cast("bigint"))
         else:
-            carry = [self.surrogate_key] if self.surrogate_key else []
             nxt = H.scd2_merge(prev, snapshot, self.keys, run_ts, close_missing=self.close_missing, carry=carry)
         if self.surrogate_key:
-            nxt = self._number(nxt, self._max_key(loads))
-        target = os.path.join(self.root, f"load={load}")
-        nxt.write.mode("overwrite").partitionBy("IsActive").parquet(target)
-        if self.reconcile:
-            active = self._read_parts([self._part(load, True)])
-            if active is None:
-                active = self.spark.createDataFrame([], snapshot.select(*self.keys).schema).withColumn("IsActive", F.lit(True))
-            r = reconcile_active(active, snapshot, self.keys).first()
-            if not r["Passed"]:
-                raise DataQualityError(
-                    f"active keys of {self.root} differ from the snapshot at {run_ts}: "
-                    f"missing {r['Missing']}, extra {r['Extra']}")
+            nxt = H.number_new_versions(nxt, self.surrogate_key, self.keys[0], self._max_key(loads))
+        nxt.write.mode("overwrite").partitionBy("IsActive").parquet(os.path.join(self.root, f"load={load}"))
+        stats = self._measure(load, snapshot, run_ts)
+        if self.close_missing and (stats["missing"] or stats["extra"]):
+            raise DataQualityError(
+                f"active keys of {self.root} differ from the snapshot at {run_ts}: "
+                f"missing {stats['missing']}, extra {stats['extra']}")
+        if stats["max_key"] is None and self.surrogate_key:
+            stats["max_key"] = self._max_key(loads)
+        self._write_stats(load, stats)
         return LoadReport(run_ts, skipped=False)
-
-    def _number(self, df: DataFrame, start: int) -> DataFrame:
-        key = self.surrogate_key
-        cached = df.persist()
-        new = cached.where(F.col(key).isNull())
-        kept = cached.where(F.col(key).isNotNull())
-        numbered = H.assign_surrogate_keys(new.drop(key), key, [*self.keys, "StartDate"], start)
-        return kept.unionByName(numbered.select(*kept.columns))
