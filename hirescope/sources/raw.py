@@ -30,3 +30,16 @@ def board_pages(spark: SparkSession, root: str) -> DataFrame:
 def market_pages(spark: SparkSession, root: str) -> DataFrame:
     """Fetched stock-quote and coin pages, in arrival order."""
     return spark.read.parquet(_path(root, "market_pages"))
+
+
+def stream_path(root: str, name: str) -> str:
+    """Where a file stream reads a table: its landing folder, or a glob naming its single file.
+
+    File streams list a folder (or glob) for new files; a table stored as one
+    file is named through a one-choice glob so the stream can read it.
+    """
+    path = _path(root, name)
+    if os.path.isdir(path):
+        return path
+    folder, file = os.path.split(path)
+    return os.path.join(folder, "{" + file + "}")

@@ -91,5 +91,5 @@ def run_snapshot_stream(spark: SparkSession, source: str, workdir: str, max_file
 def api_snapshot_stream_merge(spark: SparkSession, root: str) -> DataFrame:
     """Post history built from the API landings read as a stream."""
     workdir = workspace.fresh_dir(spark, "api_stream")
-    store = run_snapshot_stream(spark, raw._path(root, "api_posts"), workdir)
+    store = run_snapshot_stream(spark, raw.stream_path(root, "api_posts"), workdir)
     return store.read().select("id", "StartDate", "EndDate", "IsActive", "IngestionDate")
