@@ -228,19 +228,27 @@ def geocode_fields(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Nested fields compared whole when classifying post changes (the unused image lists are left out).
+CHANGE_LIST_FIELDS = ["activities", "benefits", "requirements", "responsibilities", "hiringProcessSteps", "tools",
+                      "locations", "company"]
+
+
 def post_change_detection(spark: SparkSession, root: str) -> DataFrame:
     """Each post on each day after the first: new, changed, removed or unchanged.
 
-    Each day is compared with the previous snapshot day by id in one keyed
-    full outer join over all days: every row is paired with its own day and
-    with the next day.
+    Compares the base columns and the post's lists and company (whole) with
+    the previous snapshot day, NULLs equal.  All days at once: every row is
+    paired with its own day and with the next snapshot day in one keyed full
+    outer join.
     """
     prepare(spark)
     base = api.api_posts_base(spark, root).drop(INGESTION)
+    lists = api.posts_clean(spark, root).select("snapshot_date", "id", *CHANGE_LIST_FIELDS)
+    rows = base.join(lists, ["snapshot_date", "id"])
     days = base.select("snapshot_date").distinct()
     nxt = days.select("snapshot_date", F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("next_day"))
-    cur = base.withColumnRenamed("snapshot_date", "day")
-    prev = (base.join(F.broadcast(nxt), "snapshot_date").where(F.col("next_day").isNotNull())
+    cur = rows.withColumnRenamed("snapshot_date", "day")
+    prev = (rows.join(F.broadcast(nxt), "snapshot_date").where(F.col("next_day").isNotNull())
             .drop("snapshot_date").withColumnRenamed("next_day", "day"))
     first_day = days.agg(F.min("snapshot_date").alias("first")).first()["first"]
     cur = cur.where(F.col("day") > F.lit(first_day))

@@ -21,11 +21,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LOCK = threading.RLock()
-_MEMO: dict[tuple[str, str], str] = {}
+_LOCK = threading.Lock()
+_KEY_LOCKS: dict[tuple[str, str], threading.RLock] = {}
+_MEMO: dict[tuple[str, str], object] = {}
 _RUN_IDS: dict[str, str] = {}
 
 
+def _key_lock(key: tuple[str, str]) -> threading.RLock:
+    """A lock per memo key, so independent tables build side by side."""
+    with _LOCK:
+        lock = _KEY_LOCKS.get(key)
+        if lock is None:
+            lock = _KEY_LOCKS[key] = threading.RLock()
+        return lock
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables.
 
@@ -83,7 +93,7 @@ def materialize(
     ``scope`` and ``name`` skip it and read what was written.
     """
     key = (spark.sparkContext.applicationId + "|" + scope, name)
-    with _LOCK:
+    with _key_lock(key):
         path = _MEMO.get(key)
         if path is None:
             path = table_path(spark, scope, name)
@@ -97,7 +107,7 @@ def materialize(
 def memo_value(spark: SparkSession, scope: str, name: str, compute: Callable[[], object]):
     """Compute a small driver-side value (a width, a list of days) once per input."""
     key = (spark.sparkContext.applicationId + "|" + scope, "value:" + name)
-    with _LOCK:
+    with _key_lock(key):
         if key not in _MEMO:
             _MEMO[key] = compute()
         return _MEMO[key]

@@ -39,7 +39,8 @@ def test_approx_distinct_within_five_percent(spark, small):
 
 
 def test_post_change_detection_against_python(spark, small):
-    base = api.api_posts_base(spark, small).drop("IngestionDate").collect()
+    lists = api.posts_clean(spark, small).select("snapshot_date", "id", *api_reports.CHANGE_LIST_FIELDS)
+    base = api.api_posts_base(spark, small).drop("IngestionDate").join(lists, ["snapshot_date", "id"]).collect()
     by_day = defaultdict(dict)
     for r in base:
         d = r.asDict()

@@ -1,5 +1,6 @@
 import pytest
 
+from hirescope.operators.quality import DataQualityError
 from hirescope.plans import api, api_reports, warehouse
 from hirescope.plans.sql import statement
 from tests.oracle import assert_same
@@ -21,7 +22,10 @@ def test_query_matches_its_sql(spark, small, name):
     assert_same(CASES[name](spark, small), small, statement(name))
 
 
-def test_odd_tables_history_matches_sql(spark, data_dir):
+def test_odd_tables(spark, data_dir):
     odd = str(data_dir / "odd")
-    assert_same(api.api_posts_history(spark, odd), odd, statement("api_posts_history"))
-    assert_same(api.api_posts_base(spark, odd), odd, statement("api_posts_base"))
+    assert_same(api_reports.max_array_sizes(spark, odd), odd, statement("max_array_sizes"))
+    assert_same(api_reports.duplicate_post_keys(spark, odd), odd, statement("duplicate_post_keys"))
+    # Some ids carry two different rows on one day there; cleaning must refuse them.
+    with pytest.raises(DataQualityError):
+        api.api_posts_base(spark, odd)
