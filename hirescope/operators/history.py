@@ -77,6 +77,11 @@ def align_snapshot(source: DataFrame, target: DataFrame, keys: Sequence[str], ho
     return source.join(t, cond, how)
 
 
+def align_increment(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left outer form of ``align_snapshot``: only keys present in the increment."""
+    return align_snapshot(source, target, keys, "left")
+
+
 def detect_changes(
     snapshot: DataFrame,
     history: DataFrame,
@@ -242,7 +247,7 @@ def number_new_versions(
     key_col: str,
     id_col: str,
     start: int,
-    bucket_width: int = 1 << 20,
+    bucket_width: int = 1 << 24,
 ) -> DataFrame:
     """Fill NULL ``key_col`` values with ``start + 1, start + 2, ...`` in ``id_col`` order.
 
@@ -272,7 +277,7 @@ def dense_number(
     group_col: str,
     id_col: str,
     start: int = 0,
-    bucket_width: int = 1 << 20,
+    bucket_width: int = 1 << 24,
 ) -> DataFrame:
     """Number every row ``start + 1, ...`` in ``(group_col, id_col)`` order.
 

@@ -130,3 +130,24 @@ def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
 def except_all(left: DataFrame, right: DataFrame) -> DataFrame:
     """Multiset difference."""
     return left.exceptAll(right)
+
+
+def join_facets(dfs: Sequence[DataFrame], on: Sequence[str] | str) -> DataFrame:
+    """Full outer join of several tables on shared key columns; the key comes out coalesced.
+
+    The company profile itself uses one pivot instead (one shuffle, not one per table).
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.join(df, keys, "full")
+    return out
+
+
+def join_back(parent: DataFrame, parts: Sequence[DataFrame], on: Sequence[str] | str) -> DataFrame:
+    """Join each derived table back to its parent on the key (inner)."""
+    keys = [on] if isinstance(on, str) else list(on)
+    out = parent
+    for part in parts:
+        out = out.join(part, keys, "inner")
+    return out

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from hirescope.operators import history as H
 from hirescope.operators.quality import DataQualityError, raise_if_any
-from hirescope.sources.io import path_exists
 
 
 @dataclass

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from hirescope.functions import (
     address_tail,
     date_labels,
@@ -105,3 +103,22 @@ def test_functions_stay_native(spark):
     df = spark.createDataFrame([("a",)], "s string").select(strip_html("s"), team_size_bucket("s"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_join_facets_coalesces_key_and_keeps_all(spark):
+    from hirescope.operators.relational import join_facets
+
+    a = spark.createDataFrame([("x", 1)], "Company string, a bigint")
+    b = spark.createDataFrame([("y", 2)], "Company string, b bigint")
+    got = sorted(tuple(r) for r in join_facets([a, b], "Company").collect())
+    assert got == [("x", 1, None), ("y", None, 2)]
+
+
+def test_widen_and_flatten(spark):
+    from hirescope.operators.nested import flatten_all, widen_array
+
+    df = spark.createDataFrame([(1, ["a", "b"], [1, 2, 3]), (2, [], None)], "id int, s array<string>, n array<int>")
+    wide = widen_array(df.select("id", "s"), "s", 2).drop("s").orderBy("id").collect()
+    assert [tuple(r) for r in wide] == [(1, "a", "b"), (2, None, None)]
+    flat = flatten_all(df).collect()
+    assert len([r for r in flat if r.id == 1]) == 6 and [tuple(r) for r in flat if r.id == 2] == [(2, None, None)]
