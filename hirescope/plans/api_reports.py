@@ -367,3 +367,30 @@ def unwrap_api_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
     others = [c for c in pages.columns if c != body_col]
     return (pages.select(*others, F.from_json(F.col(body_col), schema).alias("_r"))
             .select(*others, F.inline("_r.elements")))
+
+
+def tool_salary_summary(spark: SparkSession, root: str) -> DataFrame:
+    """What each tool pays: monthly BGN salary floors of the last day's posts asking for it.
+
+    Tools compare loosely (trimmed, lower-cased); a post counts once per tool.
+    Per tool: posts asking for it, posts with a monthly BGN floor, and the
+    exact median and mean of those floors.  Grouped by tool with map-side
+    partial aggregation, so a very common tool never gathers its posts in
+    one task.
+    """
+    prepare(spark)
+    clean = api.posts_clean(spark, root)
+    last = clean.agg(F.max("snapshot_date").alias("d"))
+    day = clean.join(F.broadcast(last), clean.snapshot_date == last.d).select("id", "tools", "salaryMin",
+                                                                               "salaryPeriod", "salaryCurrency")
+    tools = (day.select("id", F.explode("tools").alias("t"), "salaryMin", "salaryPeriod", "salaryCurrency")
+             .select("id", _normalized_tool(F.col("t")).alias("Tool"), "salaryMin", "salaryPeriod", "salaryCurrency")
+             .where(F.col("Tool") != "").dropDuplicates(["id", "Tool"]))
+    monthly = F.when((F.col("salaryPeriod") == "month") & (F.col("salaryCurrency") == "BGN")
+                     & (F.col("salaryMin") > 0), F.col("salaryMin"))
+    return tools.groupBy("Tool").agg(
+        F.count(F.lit(1)).alias("Posts"),
+        F.count(monthly).alias("WithSalary"),
+        F.median(monthly).alias("MedianSalaryMin"),
+        F.avg(monthly).alias("AvgSalaryMin"),
+    )

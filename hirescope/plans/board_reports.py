@@ -11,7 +11,7 @@ from hirescope import workspace
 from hirescope.functions import composite_id, loose_name_key
 from hirescope.operators import extract as X
 from hirescope.plans import api, boards
-from hirescope.plans.common import prepare, utc_date
+from hirescope.plans.common import prepare, run_parallel, utc_date
 from hirescope.sources import io, raw
 
 
@@ -144,15 +144,17 @@ def history_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     from hirescope.plans.common import load_datetime
     from hirescope.plans.store import _epoch
 
-    stores = {
-        "card_posts": boards.daily_history(spark, root, "card_posts_history", boards.card_posts_base(spark, root),
-                                           ["Link", "Department"]),
-        "company_profile": boards.daily_history(spark, root, "company_profile_history",
-                                                boards.company_profile_base(spark, root), ["Company"]),
-        "listing_posts": boards.daily_history(spark, root, "listing_posts_history",
-                                              boards.listing_snapshots(spark, root), ["JobId"]),
-        "api_posts": api.api_posts_history_store(spark, root),
+    builders = {
+        "card_posts": lambda: boards.daily_history(spark, root, "card_posts_history",
+                                                   boards.card_posts_base(spark, root), ["Link", "Department"]),
+        "company_profile": lambda: boards.daily_history(spark, root, "company_profile_history",
+                                                        boards.company_profile_base(spark, root), ["Company"]),
+        "listing_posts": lambda: boards.daily_history(spark, root, "listing_posts_history",
+                                                      boards.listing_snapshots(spark, root), ["JobId"]),
+        "api_posts": lambda: api.api_posts_history_store(spark, root),
     }
+    # The four histories are independent; their daily loads run side by side.
+    stores = dict(zip(builders, run_parallel(list(builders.values()), workers=4)))
     day_lists = {
         "card_posts": boards.distinct_days(spark, root, "card_posts_history", boards.card_posts_base(spark, root)),
         "company_profile": boards.distinct_days(spark, root, "company_profile_history",

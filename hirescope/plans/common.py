@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,3 +69,9 @@ def distinct_days(spark: SparkSession, scope: str, name: str, df: DataFrame, col
     return workspace.memo_value(
         spark, scope, "days:" + name,
         lambda: sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None))
+
+
+def run_parallel(fns: list[Callable[[], object]], workers: int = 6) -> list:
+    """Run independent Spark jobs from a few driver threads at once; results in order."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(fn) for fn in fns]]

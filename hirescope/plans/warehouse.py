@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +32,7 @@ from hirescope.plans.common import (
     load_time,
     load_time_sql,
     prepare,
+    run_parallel,
 )
 from hirescope.plans.store import HistoryStore, _epoch
 from hirescope.sources.io import path_exists, save_table
@@ -262,9 +262,7 @@ def daily_fact_store(spark: SparkSession, root: str) -> FactStore:
 
 
 def _parallel(fns: list[Callable[[], object]], workers: int = 6) -> list:
-    """Run independent Spark jobs from a few driver threads at once."""
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        return [f.result() for f in [pool.submit(fn) for fn in fns]]
+    return run_parallel(fns, workers)
 
 
 def load_day(spark: SparkSession, root: str, day: dt.date, tables: list[str] | None = None) -> None:

@@ -72,3 +72,24 @@ def test_geocode_fields_handle_broken_json(spark, small):
     bad = out.where(F.col("FormattedAddress").isNull())
     assert bad.where(F.col("HasBounds").isNotNull() | F.col("Components").isNotNull()).count() == 0
     assert out.where(F.col("Latitude").isNotNull()).count() > 0
+
+
+def test_tool_salary_summary_against_python(spark, small):
+    import statistics
+
+    clean = api.posts_clean(spark, small)
+    last = max(r[0] for r in clean.select("snapshot_date").distinct().collect())
+    posts = clean.where(F.col("snapshot_date") == last).collect()
+    per_tool = defaultdict(dict)
+    for p in posts:
+        for t in p.tools or []:
+            key = (t or "").strip().lower()
+            if key:
+                ok = p.salaryPeriod == "month" and p.salaryCurrency == "BGN" and (p.salaryMin or 0) > 0
+                per_tool[key][p.id] = p.salaryMin if ok else None
+    got = {r.Tool: r for r in api_reports.tool_salary_summary(spark, small).collect()}
+    assert set(got) == set(per_tool)
+    for tool, ids in per_tool.items():
+        sal = [v for v in ids.values() if v is not None]
+        assert got[tool].Posts == len(ids) and got[tool].WithSalary == len(sal)
+        assert got[tool].MedianSalaryMin == (statistics.median(sal) if sal else None)
