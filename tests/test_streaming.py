@@ -45,3 +45,25 @@ def test_ohlc_and_latest_equal_batch(spark, small):
     latest = quotes.latest_quote_per_symbol(spark, small)
     assert latest.exceptAll(quotes.latest_quotes(batch_quotes).select(*latest.columns)).count() == 0
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_snapshot_stream_equals_history_and_restarts_cleanly(spark, small, tmp_path):
+    from pyspark.sql import Window
+
+    from hirescope.plans import api
+    from hirescope.streaming.snapshots import run_snapshot_stream
+
+    landing = str(tmp_path / "landing")
+    rows = api.landed_posts(spark, small).withColumn("_n", F.ntile(6).over(Window.orderBy("fetched_at", "id")))
+    for i in range(1, 7):
+        rows.where(F.col("_n") == i).drop("_n").coalesce(1).write.mode("append").parquet(landing)
+    work = str(tmp_path / "work")
+    store = run_snapshot_stream(spark, landing, work, max_files=1)
+    cols = ["id", "StartDate", "EndDate", "IsActive", "IngestionDate"]
+    streamed = store.read().select(*cols)
+    want = api.api_posts_history(spark, small).select(*cols)
+    assert streamed.exceptAll(want).count() == 0 and want.exceptAll(streamed).count() == 0
+    loads = store.loads()
+    again = run_snapshot_stream(spark, landing, work, max_files=1)
+    assert again.loads() == loads
+    assert again.read().select(*cols).exceptAll(want).count() == 0
