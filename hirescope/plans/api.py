@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope import workspace
@@ -59,9 +59,12 @@ def posts_clean(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
 
     def build(path: str) -> None:
-        clean_snapshots(landed_posts(spark, root)).write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
-        bad = spark.read.parquet(path).where("_conflict").select("snapshot_date", "id").take(5)
-        if bad:
+        # Conflicts are counted while the table is written, with no second pass.
+        seen = Observation("conflicts")
+        clean = clean_snapshots(landed_posts(spark, root)).observe(seen, F.count_if("_conflict").alias("n"))
+        clean.write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
+        if seen.get["n"]:
+            bad = spark.read.parquet(path).where("_conflict").select("snapshot_date", "id").take(5)
             raise DataQualityError(f"ids with two different rows in one day: {[tuple(r) for r in bad]}")
 
     df = workspace.materialize(spark, root, "posts_clean", build)

@@ -22,7 +22,7 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators import history as H
@@ -229,13 +229,40 @@ class HistoryStore:
             nxt = H.scd2_merge(prev, snapshot, self.keys, run_ts, close_missing=self.close_missing, carry=carry)
         if self.surrogate_key:
             nxt = H.number_new_versions(nxt, self.surrogate_key, self.keys[0], self._max_key(loads))
+        # Counts of the load are observed while it is written, with no extra pass.
+        seen = Observation(f"load_{load}")
+        ts = F.lit(run_ts).cast("timestamp")
+        nxt = nxt.observe(
+            seen,
+            F.count_if(F.col("StartDate") == ts).alias("opened"),
+            F.count_if(~F.col("IsActive")).alias("closed"),
+            F.count_if(F.col("IsActive")).alias("active"),
+            (F.max(self.surrogate_key) if self.surrogate_key else F.lit(None).cast("bigint")).alias("max_key"),
+        )
         nxt.write.mode("overwrite").partitionBy("IsActive").parquet(os.path.join(self.root, f"load={load}"))
-        stats = self._measure(load, snapshot, run_ts)
-        if self.close_missing and (stats["missing"] or stats["extra"]):
-            raise DataQualityError(
-                f"active keys of {self.root} differ from the snapshot at {run_ts}: "
-                f"missing {stats['missing']}, extra {stats['extra']}")
+        stats = {k: (None if v is None else int(v)) for k, v in seen.get.items()}
+        if self.close_missing:
+            stats.update(self._reconcile(load, snapshot))
+            if stats["missing"] or stats["extra"]:
+                raise DataQualityError(
+                    f"active keys of {self.root} differ from the snapshot at {run_ts}: "
+                    f"missing {stats['missing']}, extra {stats['extra']}")
         if stats["max_key"] is None and self.surrogate_key:
             stats["max_key"] = self._max_key(loads)
         self._write_stats(load, stats)
         return LoadReport(run_ts, skipped=False)
+
+    def _reconcile(self, load: int, snapshot: DataFrame) -> dict:
+        """Active keys after a load against the snapshot's keys, as multisets, in one grouped pass."""
+        active = self._read_parts([self._part(load, True)])
+        a = (active.select(*self.keys, F.lit(1).alias("_a"), F.lit(0).alias("_s")) if active is not None
+             else None)
+        s = snapshot.select(*self.keys, F.lit(0).alias("_a"), F.lit(1).alias("_s"))
+        u = s if a is None else a.unionByName(s)
+        per_key = u.groupBy(*self.keys).agg(F.sum("_a").alias("na"), F.sum("_s").alias("ns"))
+        r = per_key.agg(
+            F.coalesce(F.sum("ns"), F.lit(0)).alias("snapshot"),
+            F.coalesce(F.sum(F.greatest(F.col("ns") - F.col("na"), F.lit(0))), F.lit(0)).alias("missing"),
+            F.coalesce(F.sum(F.greatest(F.col("na") - F.col("ns"), F.lit(0))), F.lit(0)).alias("extra"),
+        ).first().asDict()
+        return {k: int(v) for k, v in r.items()}
