@@ -14,14 +14,14 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirescope import workspace
 from hirescope.functions import address_tail, date_key, strip_html, team_size_bucket
 from hirescope.operators import nested
-from hirescope.operators.history import assign_surrogate_keys, dense_number, scd2_rebuild
+from hirescope.operators.history import dense_number, scd2_rebuild
 from hirescope.operators.quality import DataQualityError, check_not_null, raise_if_any
 from hirescope.plans import api
 from hirescope.plans.common import (
@@ -187,7 +187,12 @@ class FactStore:
         return any(s.getPath().getName().endswith(".parquet") for s in fs.listStatus(p))
 
     def apply(self, current: DataFrame, run_ts: dt.datetime) -> bool:
-        """Append the rows of ``current`` not already stored; returns False if the load was done before."""
+        """Append the rows of ``current`` not already stored; returns False if the load was done before.
+
+        New rows are keyed after the largest stored key (recorded by the
+        previous load), in post-id order; a post has one row per day, so ids
+        are unique within a load and bounded buckets number them.
+        """
         load = _epoch(run_ts)
         loads = self.loads()
         if load in loads:
@@ -196,21 +201,35 @@ class FactStore:
             raise ValueError(f"run time {run_ts} is earlier than the last fact load")
         stored = self.read()
         current = current.select(*self.VALUE_COLUMNS).distinct()
-        if stored is None:
-            new, start = current, 0
-        else:
-            new = current.subtract(stored.select(*self.VALUE_COLUMNS))
-            start = stored.agg(F.max("JobPostKey")).first()[0] or 0
-        keyed = assign_surrogate_keys(new, "JobPostKey", ["JobPostId", "DatePosted", "CompanyId"], start)
-        keyed.select("JobPostKey", *self.VALUE_COLUMNS).write.mode("overwrite").parquet(
-            os.path.join(self.root, f"load={load}"))
+        new = current if stored is None else current.subtract(stored.select(*self.VALUE_COLUMNS))
+        start = self._last_stats(loads).get("max_key") or 0
+        keyed = dense_number(new.withColumn("_load", F.lit(load)), "JobPostKey", "_load", "JobPostId", start)
+        seen = Observation(f"fact_{load}")
+        keyed = keyed.select("JobPostKey", *self.VALUE_COLUMNS).observe(
+            seen, F.count(F.lit(1)).alias("rows"), F.max("JobPostKey").alias("max_key"))
+        keyed.write.mode("overwrite").parquet(os.path.join(self.root, f"load={load}"))
+        stats = {k: (None if v is None else int(v)) for k, v in seen.get.items()}
+        if stats["max_key"] is None:
+            stats["max_key"] = start
+        self.loads_store._write_stats(load, stats)
         return True
 
+    def _last_stats(self, loads: list[int]) -> dict:
+        if not loads:
+            return {}
+        stats = self.loads_store._read_stats(loads[-1])
+        if stats is None:
+            stored = self.read()
+            m = None if stored is None else stored.agg(F.max("JobPostKey")).first()[0]
+            return {"max_key": m}
+        return stats
+
     def load_count(self, load: int) -> int:
+        stats = self.loads_store._read_stats(load)
+        if stats is not None:
+            return int(stats["rows"])
         p = os.path.join(self.root, f"load={load}")
-        if not self._has_rows(p):
-            return 0
-        return self.spark.read.parquet(p).count()
+        return self.spark.read.parquet(p).count() if self._has_rows(p) else 0
 
 
 def fact_rows(base_day: DataFrame) -> DataFrame:
@@ -404,9 +423,25 @@ dim_tools = _dim_query("Tools")
 dim_values = _dim_query("Values")
 
 
+def run_fact_loads(spark: SparkSession, root: str) -> FactStore:
+    """Append each day's fact rows in order: rows already stored are skipped, new ones get keys.
+
+    Shares its store with the scheduled daily load, so whichever runs first
+    does the work and the other finds the loads committed.
+    """
+    def run() -> FactStore:
+        prepare(spark)
+        store = daily_fact_store(spark, root)
+        base = api.api_posts_base(spark, root)
+        for day in api.api_days(spark, root):
+            store.apply(fact_rows(base.where(F.col("snapshot_date") == F.lit(day))), load_datetime(day))
+        return store
+    return workspace.memo_value(spark, root, "fact_loaded", run)
+
+
 def fact_posts(spark: SparkSession, root: str) -> DataFrame:
-    """The append-only post fact after every daily load."""
-    return build_fact(spark, root)
+    """The append-only post fact after every daily load, loaded by daily appends."""
+    return run_fact_loads(spark, root).read()
 
 
 # --- static dimensions ----------------------------------------------------
