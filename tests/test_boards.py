@@ -70,3 +70,18 @@ def test_first_empty_page(spark, small):
         first = min(empty) if empty else None
         kept = len([p for p in pages if first is None or p < first])
         assert got[key] == (first, kept)
+
+
+def test_board_histories_equal_one_pass_rebuild(spark, small):
+    from hirescope.operators.history import scd2_rebuild
+    from hirescope.plans.common import load_time_sql
+
+    cases = [
+        (boards.card_posts_history, boards.card_posts_base, ["Link", "Department"]),
+        (boards.listing_posts_history, boards.listing_snapshots, ["JobId"]),
+        (boards.company_profile_history, boards.company_profile_base, ["Company"]),
+    ]
+    for history, base, keys in cases:
+        daily = history(spark, small)
+        rebuilt = scd2_rebuild(base(spark, small), keys, load_time=load_time_sql()).select(*daily.columns)
+        assert daily.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(daily).count() == 0, history.__name__
