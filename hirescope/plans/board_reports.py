@@ -165,7 +165,7 @@ def history_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     rows = []
     for name, store in stores.items():
         for day in day_lists[name]:
-            stats = store._read_stats(_epoch(load_datetime(day))) or {}
+            stats = store.load_report(_epoch(load_datetime(day)))
             missing, extra = stats.get("missing", 0), stats.get("extra", 0)
             rows.append((name, day, stats.get("active"), stats.get("snapshot"), missing, extra,
                          missing == 0 and extra == 0))

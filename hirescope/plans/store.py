@@ -116,12 +116,12 @@ class HistoryStore:
     def _stats_path(self, load: int):
         return self._Path(os.path.join(self.root, f"load={load}", "_stats.json"))
 
-    def _write_stats(self, load: int, stats: dict) -> None:
+    def write_stats(self, load: int, stats: dict) -> None:
         out = self._fs.create(self._stats_path(load), True)
         out.write(bytearray(json.dumps(stats).encode()))
         out.close()
 
-    def _read_stats(self, load: int) -> dict | None:
+    def read_stats(self, load: int) -> dict | None:
         p = self._stats_path(load)
         if not self._fs.exists(p):
             return None
@@ -133,9 +133,13 @@ class HistoryStore:
         finally:
             stream.close()
 
+    def load_report(self, load: int) -> dict:
+        """Everything a committed load recorded: opened, closed, active, snapshot, missing, extra, max key."""
+        return self.read_stats(load) or {}
+
     def load_stats(self, load: int) -> tuple[int, int]:
         """(opened, closed) versions of one committed load."""
-        stats = self._read_stats(load)
+        stats = self.read_stats(load)
         if stats is None:
             stats = self._measure(load, None, _from_epoch(load))
         return int(stats["opened"]), int(stats["closed"])
@@ -182,7 +186,7 @@ class HistoryStore:
     def _max_key(self, loads: list[int]) -> int:
         if not self.surrogate_key or not loads:
             return 0
-        stats = self._read_stats(loads[-1])
+        stats = self.read_stats(loads[-1])
         if stats is not None and stats.get("max_key") is not None:
             return int(stats["max_key"])
         hist = self.read()
@@ -249,7 +253,7 @@ class HistoryStore:
                     f"missing {stats['missing']}, extra {stats['extra']}")
         if stats["max_key"] is None and self.surrogate_key:
             stats["max_key"] = self._max_key(loads)
-        self._write_stats(load, stats)
+        self.write_stats(load, stats)
         return LoadReport(run_ts, skipped=False)
 
     def _reconcile(self, load: int, snapshot: DataFrame) -> dict:

@@ -211,13 +211,13 @@ class FactStore:
         stats = {k: (None if v is None else int(v)) for k, v in seen.get.items()}
         if stats["max_key"] is None:
             stats["max_key"] = start
-        self.loads_store._write_stats(load, stats)
+        self.loads_store.write_stats(load, stats)
         return True
 
     def _last_stats(self, loads: list[int]) -> dict:
         if not loads:
             return {}
-        stats = self.loads_store._read_stats(loads[-1])
+        stats = self.loads_store.read_stats(loads[-1])
         if stats is None:
             stored = self.read()
             m = None if stored is None else stored.agg(F.max("JobPostKey")).first()[0]
@@ -225,7 +225,7 @@ class FactStore:
         return stats
 
     def load_count(self, load: int) -> int:
-        stats = self.loads_store._read_stats(load)
+        stats = self.loads_store.read_stats(load)
         if stats is not None:
             return int(stats["rows"])
         p = os.path.join(self.root, f"load={load}")
