@@ -42,26 +42,24 @@ def page_context(pages: DataFrame, source_table: str | None = None) -> DataFrame
     the URL fields that apply; the others are NULL.
     """
     u = F.col("url")
-    is_cards = u.rlike(CARDS_URL)
-    is_detail = u.rlike(DETAIL_URL)
-    is_facet = u.rlike(FACET_URL) & ~is_cards
-    is_listings = u.rlike(LISTINGS_URL)
-    is_quote = u.rlike(QUOTE_URL)
-    is_coin = u.rlike(COIN_URL)
-    kind = (F.when(is_cards, "cards").when(is_detail, "detail").when(is_facet, "facet")
-            .when(is_listings, "listings").when(is_quote, "quote").when(is_coin, "coin").otherwise("other"))
-    page_no = (F.when(is_cards, F.regexp_extract(u, CARDS_URL, 2))
-               .when(is_facet, F.regexp_extract(u, FACET_URL, 3))
-               .when(is_listings & ~is_cards & ~is_facet, F.regexp_extract(u, LISTINGS_URL, 1)))
+    kind = (F.when(u.rlike(CARDS_URL), "cards").when(u.rlike(DETAIL_URL), "detail")
+            .when(u.rlike(FACET_URL), "facet").when(u.rlike(LISTINGS_URL), "listings")
+            .when(u.rlike(QUOTE_URL), "quote").when(u.rlike(COIN_URL), "coin").otherwise("other"))
+    k = F.col("Kind")
+
+    def field(of: str, pattern: str, group: int) -> Column:
+        return F.when(k == of, F.regexp_extract(u, pattern, group))
+
     cols = {
-        "Kind": kind,
-        "Department": F.when(is_cards, F.regexp_extract(u, CARDS_URL, 1)),
-        "PageNo": page_no.try_cast("int"),
-        "FacetCategory": F.when(is_facet, F.regexp_extract(u, FACET_URL, 1)),
-        "FacetValue": F.when(is_facet, F.regexp_extract(u, FACET_URL, 2)),
-        "Symbol": F.when(is_quote & ~is_cards & ~is_facet & ~is_detail, F.regexp_extract(u, QUOTE_URL, 1)),
-        "Coin": F.when(is_coin & ~is_quote & ~is_cards & ~is_facet & ~is_detail, F.regexp_extract(u, COIN_URL, 1)),
+        "Department": field("cards", CARDS_URL, 1),
+        "PageNo": F.coalesce(field("cards", CARDS_URL, 2), field("facet", FACET_URL, 3),
+                             field("listings", LISTINGS_URL, 1)).try_cast("int"),
+        "FacetCategory": field("facet", FACET_URL, 1),
+        "FacetValue": field("facet", FACET_URL, 2),
+        "Symbol": field("quote", QUOTE_URL, 1),
+        "Coin": field("coin", COIN_URL, 1),
     }
+    pages = pages.withColumn("Kind", kind)
     out = pages.withColumns(cols)
     if source_table is not None:
         out = out.withColumn("SourceTable", F.lit(source_table))
