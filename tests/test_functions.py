@@ -1,4 +1,5 @@
 import datetime as dt
+import hashlib
 
 from hirescope.functions import (
     address_tail,
@@ -72,7 +73,7 @@ def test_fingerprint_sees_values_moving_between_columns(spark):
 def test_row_hash_key_is_null_when_an_input_is(spark):
     df = spark.createDataFrame([("x", "y"), ("x", None)], "a string, b string")
     got = [r[0] for r in df.select(row_hash_key(["a", "b"])).collect()]
-    assert got[0] == "5b9b24a8e0ea35d2d5cbc5b2fa8ae5ea0ff35fe5cda8fcf1c12ae8ec1cb3e9c8" or len(got[0]) == 64
+    assert got[0] == hashlib.sha256("xy".encode("utf-8")).hexdigest()
     assert got[1] is None
 
 
