@@ -164,3 +164,26 @@ def test_merge_plan_has_one_join(spark):
     plan = scd2_merge(scd2_bootstrap(a, t(1)), a, ["k"], t(2))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("SortMergeJoin") + plan.count("BroadcastHashJoin") + plan.count("ShuffledHashJoin") <= 1
     assert "Python" not in plan
+
+
+def test_new_column_opens_versions_only_where_it_has_a_value(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "h"), ["k"])
+    first = spark.createDataFrame([(1, "a", None), (2, "b", None)], SCHEMA)
+    store.apply(first, t(1))
+    second = spark.createDataFrame([(1, "a", None, "new"), (2, "b", None, None)],
+                                   "k bigint, v string, IngestionDate timestamp, extra string")
+    store.apply(second, t(2))
+    hist = store.read()
+    assert "extra" in hist.columns
+    rows = ordered((r.k, r.extra, r.StartDate, r.EndDate) for r in hist.collect())
+    assert rows == ordered([(1, None, naive(t(1)), naive(t(2))), (1, "new", naive(t(2)), None),
+                            (2, None, naive(t(1)), None)])
+
+
+def test_changed_column_type_is_refused(spark):
+    from hirescope.operators.history import evolve_schema
+
+    a = spark.createDataFrame([(1, "x")], "k bigint, v string")
+    b = spark.createDataFrame([(1, 2)], "k bigint, v bigint")
+    with pytest.raises(TypeError):
+        evolve_schema(a, b)
