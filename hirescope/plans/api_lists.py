@@ -10,17 +10,19 @@ list widens the table and its history takes in the new columns.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope import workspace
+from hirescope.functions import fill_posted_at
 from hirescope.operators import nested
 from hirescope.operators.history import scd2_rebuild
 from hirescope.operators.quality import raise_if_any
 from hirescope.plans import api
-from hirescope.plans.common import SOURCE_API, load_time, load_time_sql, prepare
+from hirescope.plans.common import SOURCE_API, load_time, load_time_sql, prepare, run_parallel
 
 # Post lists: entity name, array column, struct fields to keep (None for plain strings).
 JOB_LISTS = {
@@ -66,6 +68,10 @@ def _widths(spark: SparkSession, root: str) -> dict[str, int]:
     return workspace.memo_value(spark, root, "list_widths", compute)
 
 
+def _posted_at():
+    return fill_posted_at("postedAt", load_time("snapshot_date")).alias("postedAt_Timestamp")
+
+
 def _lineage(df: DataFrame) -> DataFrame:
     return df.withColumns({"Source": F.lit(SOURCE_API), "IngestionDate": load_time("snapshot_date")})
 
@@ -73,9 +79,7 @@ def _lineage(df: DataFrame) -> DataFrame:
 def job_list_table(clean: DataFrame, entity: str, width: int) -> DataFrame:
     """One post list widened: ``id, companyId, postedAt_Timestamp``, then ``<list>_<i>[_<field>]``."""
     col, fields = JOB_LISTS[entity]
-    posted = api.base_api_posts(clean.select("snapshot_date", "id", *api.BASE_POST_SCALARS)).select(
-        "snapshot_date", "id", "postedAt_Timestamp")
-    df = clean.select("snapshot_date", "id", "companyId", col).join(posted, ["snapshot_date", "id"])
+    df = clean.select("snapshot_date", "id", "companyId", _posted_at(), col)
     wide = nested.widen_array(df, col, width, fields=fields).drop(col)
     return _lineage(wide)
 
@@ -111,9 +115,7 @@ def company_table(clean: DataFrame, w: dict[str, int]) -> DataFrame:
 
 def locations_table(clean: DataFrame, w: dict[str, int]) -> DataFrame:
     """Every post's office locations per day, widened per slot and geocoded."""
-    posted = api.base_api_posts(clean.select("snapshot_date", "id", *api.BASE_POST_SCALARS)).select(
-        "snapshot_date", "id", "postedAt_Timestamp")
-    df = clean.select("snapshot_date", "id", "companyId", "locations").join(posted, ["snapshot_date", "id"])
+    df = clean.select("snapshot_date", "id", "companyId", _posted_at(), "locations")
     return _lineage(_geocoded_slots(df, "locations", "locations", w["locations"], w))
 
 
@@ -123,6 +125,38 @@ def _check_one_row(df: DataFrame, key: str, what: str) -> DataFrame:
     return df
 
 
+def _daily_widths(spark: SparkSession, root: str) -> dict[str, dict]:
+    """Longest list of each list field per day (one aggregate; one small row per day)."""
+    def compute() -> dict[str, dict]:
+        clean = api.posts_clean(spark, root)
+        cols = {n: p for n, (p, _) in {**JOB_LISTS, **COMPANY_LISTS}.items()}
+        rows = nested.max_array_sizes(clean, cols, by=["snapshot_date"]).collect()
+        return {r["snapshot_date"]: {k: int(v or 0) for k, v in r.asDict().items() if k != "snapshot_date"}
+                for r in rows}
+    return workspace.memo_value(spark, root, "daily_list_widths", compute)
+
+
+def _stored_by_day(spark: SparkSession, root: str, entity: str,
+                   build: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """A list table written day by day, each day as wide as its own longest list.
+
+    Days are written side by side and read back with their schemas merged,
+    so a day with a longer list adds columns that earlier days read as NULL.
+    """
+    def write(path: str) -> None:
+        clean = api.posts_clean(spark, root)
+        widths = _daily_widths(spark, root)
+
+        def one(day):
+            rows = clean.where(F.col("snapshot_date") == F.lit(day))
+            out = build(rows, widths[day][entity]).drop("snapshot_date")
+            return lambda: out.write.mode("overwrite").parquet(os.path.join(path, f"snapshot_date={day}"))
+        run_parallel([one(day) for day in sorted(widths)], workers=4)
+
+    return workspace.materialize(spark, root, f"base_{entity}", write,
+                                 reader=lambda p: spark.read.option("mergeSchema", "true").parquet(p))
+
+
 def _stored_table(spark: SparkSession, root: str, entity: str, build: Callable[[], DataFrame]) -> DataFrame:
     def write(path: str) -> None:
         build().write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
@@ -135,10 +169,13 @@ def base_tables(spark: SparkSession, root: str, group: str) -> dict[str, DataFra
     clean = api.posts_clean(spark, root)
     w = _widths(spark, root)
     if group == "job":
-        return {e: _stored_table(spark, root, e, lambda e=e: job_list_table(clean, e, w[e])) for e in JOB_LISTS}
+        builders = {e: (lambda e=e: _stored_by_day(spark, root, e, lambda rows, width: job_list_table(rows, e, width)))
+                    for e in JOB_LISTS}
+        return dict(zip(builders, run_parallel(list(builders.values()), workers=3)))
     if group == "company_lists":
-        return {e: _stored_table(spark, root, e, lambda e=e: _check_one_row(
-            company_list_table(clean, e, w[e]), "companyId", e)) for e in COMPANY_LISTS}
+        builders = {e: (lambda e=e: _stored_by_day(spark, root, e, lambda rows, width: _check_one_row(
+            company_list_table(rows, e, width), "companyId", e))) for e in COMPANY_LISTS}
+        return dict(zip(builders, run_parallel(list(builders.values()), workers=3)))
     if group == "company":
         return {"companyGeneral": _stored_table(spark, root, "companyGeneral", lambda: _check_one_row(
             company_table(clean, w), "companyId", "companyGeneral"))}
@@ -147,25 +184,27 @@ def base_tables(spark: SparkSession, root: str, group: str) -> dict[str, DataFra
     raise ValueError(group)
 
 
-def _summary(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows and column count per stored table and day (one grouped pass per table)."""
+def _summary(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per stored table and day, with the number of list slots that day (one grouped pass per table)."""
+    widths = _daily_widths(spark, root)
+    slots = spark.createDataFrame([(e, d, w[e]) for d, w in widths.items() for e in tables],
+                                  "Entity string, snapshot_date date, Slots int")
     out = None
     for entity, df in tables.items():
         part = df.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("Rows")).select(
-            F.lit(entity).alias("Entity"), "snapshot_date", F.col("Rows").cast("bigint"),
-            F.lit(len(df.columns) - 1).alias("Columns"))
+            F.lit(entity).alias("Entity"), "snapshot_date", F.col("Rows").cast("bigint"))
         out = part if out is None else out.unionByName(part)
-    return out
+    return out.join(slots, ["Entity", "snapshot_date"], "left")
 
 
 def api_job_lists_base(spark: SparkSession, root: str) -> DataFrame:
     """Build the six widened post-list base tables; report rows and width per table and day."""
-    return _summary(spark, base_tables(spark, root, "job"))
+    return _summary(spark, root, base_tables(spark, root, "job"))
 
 
 def api_company_lists_base(spark: SparkSession, root: str) -> DataFrame:
     """Build the award, perk and value base tables per distinct company; report rows and width."""
-    return _summary(spark, base_tables(spark, root, "company_lists"))
+    return _summary(spark, root, base_tables(spark, root, "company_lists"))
 
 
 def api_company_base(spark: SparkSession, root: str) -> DataFrame:
@@ -179,7 +218,11 @@ def api_locations_base(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_history(spark: SparkSession, root: str, entity: str, base: DataFrame, key: str) -> DataFrame:
-    """Start- and end-dated history of one base table, rebuilt in one pass over its days."""
+    """Start- and end-dated history of one base table, rebuilt in one pass over its days.
+
+    Columns a later day adds read NULL on earlier days, so only keys with a
+    value there open a new version, as a daily merge taking in new columns would.
+    """
     def write(path: str) -> None:
         scd2_rebuild(base, [key], load_time=load_time_sql()).drop("_load_index").write.mode("overwrite").parquet(path)
     return workspace.materialize(spark, root, f"history_{entity}", write)

@@ -93,3 +93,25 @@ def test_tool_salary_summary_against_python(spark, small):
         sal = [v for v in ids.values() if v is not None]
         assert got[tool].Posts == len(ids) and got[tool].WithSalary == len(sal)
         assert got[tool].MedianSalaryMin == (statistics.median(sal) if sal else None)
+
+
+def test_list_history_takes_in_columns_like_daily_merges(spark, small, tmp_path):
+    import os
+
+    from hirescope import workspace
+    from hirescope.plans import api_lists
+    from hirescope.plans.common import load_datetime
+    from hirescope.plans.store import HistoryStore
+
+    bases = api_lists.base_tables(spark, small, "job")
+    folder = workspace.table_path(spark, small, "base_jobTools")
+    widths = {d: w["jobTools"] for d, w in api_lists._daily_widths(spark, small).items()}
+    assert len(set(widths.values())) > 1
+    store = HistoryStore(spark, str(tmp_path / "tools"), ["id"])
+    for day in sorted(widths):
+        snap = spark.read.parquet(os.path.join(folder, f"snapshot_date={day}"))
+        assert len([c for c in snap.columns if c.startswith("tools_")]) == widths[day]
+        store.apply(snap, load_datetime(day))
+    daily = store.read()
+    rebuilt = api_lists.list_history(spark, small, "jobTools", bases["jobTools"], "id").select(*daily.columns)
+    assert daily.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(daily).count() == 0
