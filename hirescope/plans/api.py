@@ -10,6 +10,7 @@ one day stops the job.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -175,3 +176,26 @@ def purge_closed_versions(spark: SparkSession, root: str,
         delete_where(hist, F.col("EndDate") < F.lit(cutoff).cast("timestamp")).write.mode("overwrite").parquet(p)
 
     return workspace.materialize(spark, root, f"api_posts_purged_{int(cutoff.timestamp())}", build).select(*hist.columns)
+
+
+def clean_day(spark: SparkSession, root: str, day: dt.date, target: str) -> DataFrame:
+    """Clean one landed day into ``target/posts_clean`` and ``target/api_posts_base``.
+
+    For the daily schedule: only that day's landed rows are read and only
+    that day's partitions are replaced, so a rerun of the day is harmless and
+    other days stay untouched.  Returns the day's base rows.
+    """
+    from hirescope.sources.io import write_snapshot
+
+    prepare(spark)
+    landed = landed_posts(spark, root).where(F.col("snapshot_date") == F.lit(day))
+    seen = Observation(f"conflicts_{day:%Y%m%d}")
+    clean = clean_snapshots(landed).observe(seen, F.count_if("_conflict").alias("n"))
+    clean_root = os.path.join(target, "posts_clean")
+    write_snapshot(clean, clean_root, "overwrite")
+    if seen.get["n"]:
+        raise DataQualityError(f"{seen.get['n']} ids with two different rows on {day}")
+    stored = spark.read.parquet(clean_root).where(F.col("snapshot_date") == F.lit(day)).select(*POST_FIELDS)
+    base_root = os.path.join(target, "api_posts_base")
+    write_snapshot(base_api_posts(stored), base_root, "overwrite")
+    return spark.read.parquet(base_root).where(F.col("snapshot_date") == F.lit(day)).select(*BASE_COLUMNS)

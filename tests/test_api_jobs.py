@@ -115,3 +115,16 @@ def test_list_history_takes_in_columns_like_daily_merges(spark, small, tmp_path)
     daily = store.read()
     rebuilt = api_lists.list_history(spark, small, "jobTools", bases["jobTools"], "id").select(*daily.columns)
     assert daily.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(daily).count() == 0
+
+
+def test_clean_day_matches_the_all_days_build(spark, small, tmp_path):
+    days = api.api_days(spark, small)
+    target = str(tmp_path / "base")
+    for day in days[:2]:
+        got = api.clean_day(spark, small, day, target)
+        want = api.api_posts_base(spark, small).where(F.col("snapshot_date") == F.lit(day))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    again = api.clean_day(spark, small, days[0], target)
+    assert spark.read.parquet(f"{target}/api_posts_base").count() == (
+        api.api_posts_base(spark, small).where(F.col("snapshot_date").isin(days[:2])).count())
+    assert again.count() > 0
