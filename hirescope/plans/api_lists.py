@@ -103,20 +103,22 @@ def _geocoded_slots(df: DataFrame, col: str, name: str, width: int, w: dict[str,
     return out.drop(col)
 
 
-def company_table(clean: DataFrame, w: dict[str, int]) -> DataFrame:
+def company_table(clean: DataFrame, w: dict[str, int], width: int | None = None) -> DataFrame:
     """Distinct companies per day: brand, overview, product, public flag, slug and geocoded offices."""
     companies = clean.select(
         "snapshot_date", F.col("company.id").alias("companyId"), F.col("company.brand").alias("brand"),
         F.col("company.overview").alias("overview"), F.col("company.product").alias("product"),
         F.col("company.public").alias("public"), F.col("company.slug").alias("slug"),
         F.col("company.locations").alias("company_locations")).distinct()
-    return _lineage(_geocoded_slots(companies, "company_locations", "company_locations", w["company.locations"], w))
+    slots = w["company.locations"] if width is None else width
+    return _lineage(_geocoded_slots(companies, "company_locations", "company_locations", slots, w))
 
 
-def locations_table(clean: DataFrame, w: dict[str, int]) -> DataFrame:
+def locations_table(clean: DataFrame, w: dict[str, int], width: int | None = None) -> DataFrame:
     """Every post's office locations per day, widened per slot and geocoded."""
     df = clean.select("snapshot_date", "id", "companyId", _posted_at(), "locations")
-    return _lineage(_geocoded_slots(df, "locations", "locations", w["locations"], w))
+    slots = w["locations"] if width is None else width
+    return _lineage(_geocoded_slots(df, "locations", "locations", slots, w))
 
 
 def _check_one_row(df: DataFrame, key: str, what: str) -> DataFrame:
@@ -130,6 +132,7 @@ def _daily_widths(spark: SparkSession, root: str) -> dict[str, dict]:
     def compute() -> dict[str, dict]:
         clean = api.posts_clean(spark, root)
         cols = {n: p for n, (p, _) in {**JOB_LISTS, **COMPANY_LISTS}.items()}
+        cols.update({"companyGeneral": "company.locations", "companyLocations": "locations"})
         rows = nested.max_array_sizes(clean, cols, by=["snapshot_date"]).collect()
         return {r["snapshot_date"]: {k: int(v or 0) for k, v in r.asDict().items() if k != "snapshot_date"}
                 for r in rows}
@@ -157,16 +160,9 @@ def _stored_by_day(spark: SparkSession, root: str, entity: str,
                                  reader=lambda p: spark.read.option("mergeSchema", "true").parquet(p))
 
 
-def _stored_table(spark: SparkSession, root: str, entity: str, build: Callable[[], DataFrame]) -> DataFrame:
-    def write(path: str) -> None:
-        build().write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
-    return workspace.materialize(spark, root, f"base_{entity}", write)
-
-
 def base_tables(spark: SparkSession, root: str, group: str) -> dict[str, DataFrame]:
     """The stored base tables of one group: ``job``, ``company_lists``, ``company`` or ``locations``."""
     prepare(spark)
-    clean = api.posts_clean(spark, root)
     w = _widths(spark, root)
     if group == "job":
         builders = {e: (lambda e=e: _stored_by_day(spark, root, e, lambda rows, width: job_list_table(rows, e, width)))
@@ -177,10 +173,11 @@ def base_tables(spark: SparkSession, root: str, group: str) -> dict[str, DataFra
             company_list_table(rows, e, width), "companyId", e))) for e in COMPANY_LISTS}
         return dict(zip(builders, run_parallel(list(builders.values()), workers=3)))
     if group == "company":
-        return {"companyGeneral": _stored_table(spark, root, "companyGeneral", lambda: _check_one_row(
-            company_table(clean, w), "companyId", "companyGeneral"))}
+        return {"companyGeneral": _stored_by_day(spark, root, "companyGeneral", lambda rows, width: _check_one_row(
+            company_table(rows, w, width), "companyId", "companyGeneral"))}
     if group == "locations":
-        return {"companyLocations": _stored_table(spark, root, "companyLocations", lambda: locations_table(clean, w))}
+        return {"companyLocations": _stored_by_day(spark, root, "companyLocations",
+                                                   lambda rows, width: locations_table(rows, w, width))}
     raise ValueError(group)
 
 
