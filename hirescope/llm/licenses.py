@@ -68,11 +68,15 @@ def scan_licenses(documents: DataFrame, phrases=PHRASES, notices=NOTICES, slack:
     spark = documents.sparkSession
     templates = F.broadcast(template_pairs(spark, phrases, notices))
     docs = documents.select("doc_id", F.xxhash64("text").alias("text_key"), _words(F.col("text")).alias("w"))
-    pairs = docs.select("doc_id", "text_key", F.size("w").alias("n_words"), F.posexplode_outer(_pairs(F.col("w"))))
-    hits = (pairs.select("doc_id", "text_key", "n_words", "pos", "col.*").join(templates, ["h", "a", "b"], "left")
-            .where("template is not null or coalesce(pos, 0) = 0")
-            .select("doc_id", "text_key", "n_words", "template", "label", "phrase", "size", "pos", "at").distinct())
-    key = ["doc_id", "text_key", "n_words", "template", "label", "phrase", "size"]
+    # One row more for each document carries its word count, so that no exploded row carries the words.
+    nothing = F.lit(None).cast("string")
+    count = F.array(F.struct(F.size("w").cast("long").alias("h"), nothing.alias("a"), nothing.alias("b")))
+    pairs = docs.select("doc_id", "text_key", F.posexplode_outer(F.concat(count, _pairs(F.col("w")))))
+    hits = (pairs.select("doc_id", "text_key", (F.col("pos") - 1).alias("pos"), "col.*").join(templates, ["h", "a", "b"], "left")
+            .where("template is not null or pos = -1")
+            .select("doc_id", "text_key", F.when(F.col("pos") == -1, F.col("h")).alias("count"),
+                    "template", "label", "phrase", "size", "pos", "at").distinct())
+    key = ["doc_id", "text_key", "count", "template", "label", "phrase", "size"]
     diagonals = hits.groupBy(*key, (F.col("pos") - F.col("at")).alias("diagonal")).agg(
         F.count("template").alias("votes"))
     along = Window.partitionBy(*key).orderBy("diagonal")
@@ -83,11 +87,12 @@ def scan_licenses(documents: DataFrame, phrases=PHRASES, notices=NOTICES, slack:
     held = F.least(F.col("votes") / F.col("size"), F.lit(1.0))
     whole, likely = F.col("phrase") & (held == 1), (F.col("phrase") & (held == 1)) | (~F.col("phrase") & (held >= share))
     joined = lambda when: F.array_join(F.array_sort(F.collect_set(F.when(when, F.col("label")))), ",")
-    return spans.groupBy("doc_id", "text_key", "n_words").agg(
+    return spans.groupBy("doc_id", "text_key").agg(
+        F.max("count").alias("n_words"),
         F.count(F.when(whole, 1)).alias("n_base"), F.min(F.when(whole, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(whole, F.col("start"))).cast("long").alias("last_word"), joined(whole).alias("base_labels"),
         joined(likely).alias("labels"), F.coalesce(F.max(F.when(likely, held)), F.lit(0.0)).alias("score"),
-    ).drop("text_key").withColumn("n_words", F.col("n_words").cast("long"))
+    ).drop("text_key")
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
