@@ -32,6 +32,12 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def distinct(h: np.ndarray) -> np.ndarray:
+    """The distinct numbers in order; sorting is several times faster here than numpy's hashing."""
+    h = np.sort(h)
+    return h[np.concatenate([[True], h[1:] != h[:-1]])] if len(h) else h
+
+
 _POWERS: dict[str, np.ndarray] = {}
 
 
@@ -110,4 +116,4 @@ def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     for first, data, offsets in slices(texts):
         h, bounds = shingle_hashes(*word_hashes(data, offsets))
         for k in range(len(offsets) - 1):
-            yield first + k, np.unique(h[bounds[k]: bounds[k + 1]])
+            yield first + k, distinct(h[bounds[k]: bounds[k + 1]])
