@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding of whole text columns.
 
-Texts are split as the vocabulary's pattern says.  The merges of each distinct
-word are folded by Spark's higher-order functions over its bytes, with the ranks
-as a literal map.  Words with a notable share of the corpus are folded once and
-then looked up; the others are folded once for each document that holds them.
+Texts are split as the vocabulary's pattern says.  The merges of the distinct
+frequent words are folded by Spark's higher-order functions over their bytes,
+with the ranks as a literal; all texts then look them up.  The many words that
+stand in a few places only are merged where they stand.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ import json
 import os
 import sys
 import unicodedata
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,11 +25,13 @@ from pyspark.sql import functions as F
 from hirescope.llm.shingles import _powers, mixed, slices
 from hirescope.llm.storage import stored
 
-#: A word with at least 1/COMMON of all words is common, so there are at most COMMON common words.
-COMMON = 1 << 19
-#: Words of more bytes are merged with a heap instead of the fold, whose time grows with the square of the length.
+#: So many of the most frequent words are merged by the fold and then looked up.
+COMMON = 1 << 18
+#: Words of more bytes never are: the fold's time grows with the square of the length.
 LONGEST = 48
-_BUCKETS = 1 << 16
+_BUCKETS = 1 << 18
+#: More than any id; and a number that tells pairs of ids from ids.
+_IDS, _PAIR = 1 << 20, 1 << 42
 _SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 
@@ -95,6 +96,14 @@ def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, mixed(np.add.reduceat((data.astype(np.uint64) + np.uint64(1)) * up, starts) * down[starts])
 
 
+def word_codes_of(words: pa.ChunkedArray) -> np.ndarray:
+    """The numbers of single words, as ``word_codes`` gives them."""
+    raw = words.to_pylist()
+    data, up_to = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
+    up, down = _powers(len(data))
+    return mixed(np.add.reduceat((data.astype(np.uint64) + np.uint64(1)) * up, up_to[:-1]) * down[up_to[:-1]])
+
+
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of one word, with a heap of its neighbouring pairs."""
     if word in ranks:
@@ -117,61 +126,110 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[k: ends[k]]] for k in range(len(word)) if alive[k]]
 
 
-def rank_map(ranks: dict[bytes, int]) -> Column:
-    """The ranks as one literal: maps by the piece's CRC-32, since a lookup reads through a whole map.
+def merge_table(ranks: dict[bytes, int]) -> Column:
+    """The ranks as one literal: for each pair of ids that merges, the id it becomes.
 
-    Pieces are strings with one character for each byte.
+    Pairs are spread over short lists [null, pair, id, pair, id, ...], since a
+    lookup reads through a list.
     """
-    buckets: list[dict[str, int]] = [{} for _ in range(_BUCKETS)]
+    table: list[list] = [[] for _ in range(_BUCKETS)]
     for piece, rank in ranks.items():
-        text = piece.decode("latin-1")
-        buckets[zlib.crc32(text.encode()) % _BUCKETS][text] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
+        for cut in range(1, len(piece)):
+            a, b = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if a is not None and b is not None:
+                own = table[(a * 40503 + b) % _BUCKETS]
+                own += [*([] if own else [None]), _PAIR + a * _IDS + b, rank]
+    return F.from_json(F.lit(json.dumps(table)), "array<array<bigint>>")
 
 
-def folded(word: Column, ranks: Column) -> Column:
-    """The ids of a word (one character for each byte): merges the pair of lowest rank until none is left."""
-    rank = lambda piece: F.get(ranks, F.crc32(piece.cast("binary")).bitwiseAND(_BUCKETS - 1).cast("int"))[piece]
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    def merge(pieces: Column, _: Column) -> Column:
-        pairs = F.zip_with(F.slice(pieces, F.lit(1), F.size(pieces) - 1), F.slice(pieces, F.lit(2), F.size(pieces) - 1),
-                           lambda a, b: rank(F.concat(a, b)))
-        # array_position() counts from 1 and finds the first pair of that rank; null or 0 where no pair merges.
-        return F.transform(F.array(pairs), lambda r: F.transform(F.array(F.array_position(r, F.array_min(r)).cast("int")), lambda at: F.when(
-            at > 0, F.concat(F.slice(pieces, F.lit(1), at - 1), F.array(F.concat(F.get(pieces, at - 1), F.get(pieces, at))),
-                             F.slice(pieces, at + 2, F.size(pieces)))).otherwise(pieces))[0])[0]
 
-    steps = F.sequence(F.lit(1), F.greatest(F.length(word) - 1, F.lit(1)))
-    letters = F.split(word, "")
-    return F.when(rank(word).isNotNull(), F.array(rank(word))).otherwise(
-        F.transform(F.aggregate(steps, letters, lambda p, s: F.when(F.size(p) > 1, merge(p, s)).otherwise(p)), rank))
+def folded(word: Column, table: Column) -> Column:
+    """The ids of a word, given as the ids of its bytes: merges the pair of lowest rank until none merges."""
 
+    def merged(a: Column, b: Column) -> Column:
+        return _let(F.get(table, F.pmod(a * 40503 + b, F.lit(_BUCKETS)).cast("int")), lambda own: F.get(
+            own, F.array_position(own, a * _IDS + b + _PAIR).cast("int")))
 
-def _texts_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]:
-    raw = data.tobytes()
-    return [raw[a:b].decode("latin-1") for a, b in zip(starts.tolist(), ends.tolist())]
+    def step(state: Column, _: Column) -> Column:
+        ids = state["ids"]
+        pairs = F.zip_with(F.slice(ids, F.lit(1), F.size(ids) - 1), F.slice(ids, F.lit(2), F.size(ids) - 1), merged)
+        return F.when(~state["open"], state).otherwise(_let(pairs, lambda found: _let(F.array_min(found), lambda low: F.when(
+            low.isNull(), F.struct(ids.alias("ids"), F.lit(False).alias("open"))).otherwise(_let(
+                F.array_position(found, low).cast("int"), lambda at: F.struct(
+                    F.concat(F.slice(ids, F.lit(1), at - 1), F.array(low), F.slice(ids, at + 2, F.size(ids))).alias("ids"),
+                    (F.size(ids) > 2).alias("open")))))))
+
+    start = F.struct(word.alias("ids"), (F.size(word) > 1).alias("open"))
+    return F.aggregate(F.sequence(F.lit(2), F.greatest(F.size(word), F.lit(2))), start, step)["ids"]
 
 
 def common_words(documents: DataFrame) -> DataFrame:
-    """(word) of all words that make up at least 1/COMMON of the corpus and stand there twice."""
+    """(word, n) of the most frequent words, COMMON at most; words that no slice of text holds twice don't count."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for _, data, offsets in slices(b.column(0)):
                 starts, codes = word_codes(data, offsets)
-                order = np.argsort(codes)
-                first = np.flatnonzero(np.append(True, np.diff(codes[order]) != 0)) if len(codes) else order
-                count = np.diff(np.append(first, len(codes)))
-                ends = np.append(starts[1:], len(data))
-                # A common word has its share in some slice; one that stands there once can't be told from a rare one.
-                first, count = first[count > 1], count[count > 1]
-                at = order[first]
-                at, count = at[ends[at] - starts[at] <= LONGEST], count[ends[at] - starts[at] <= LONGEST]
-                yield pa.RecordBatch.from_arrays([pa.array(_texts_of(data, starts[at], ends[at]), pa.string()), pa.array(count, pa.int64())], ["word", "n"])
+                at, count = _first_places(codes)
+                at, count = at[count > 1], count[count > 1]
+                ends = np.append(starts[1:], len(data))[at]
+                short = ends - starts[at] <= LONGEST
+                yield pa.RecordBatch.from_arrays([pa.array(_cut(data, starts[at][short], ends[short]), pa.binary()),
+                                                  pa.array(count[short], pa.int64())], ["word", "n"])
+
+    counts = documents.select("text").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return counts.orderBy(F.desc("n"), "word").limit(COMMON)
+
+
+def _first_places(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of each distinct code in order: one place where it stands, and how often it does."""
+    order = np.argsort(codes)
+    first = np.flatnonzero(np.append(True, np.diff(codes[order]) != 0)) if len(codes) else order
+    return order[first], np.diff(np.append(first, len(codes)))
+
 
-    counts = stored(documents.select("text").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("n") >= max(2, total / COMMON)).select("word")
+def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    raw = data.tobytes()
+    return [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+
+
+class Lexicon:
+    """Words by their codes, each with its ids; ``ids`` holds those of all words in a row."""
+
+    def __init__(self, codes: np.ndarray, sizes: np.ndarray, ids: np.ndarray):
+        order = np.argsort(codes)
+        self.codes, self.sizes, self.begins, self.ids = codes[order], sizes[order], (np.cumsum(sizes) - sizes)[order], ids
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each code's place, and whether it is here."""
+        if not len(self.codes):
+            return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return at, self.codes[at] == codes
+
+
+def _ids_of(data: np.ndarray, offsets: np.ndarray, common: Lexicon, ranks: dict[bytes, int]) -> list[bytes]:
+    """The ids of some rows; words that aren't common are merged here, once for each slice of text."""
+    starts, codes = word_codes(data, offsets)
+    at, known = common.find(codes)
+    sizes, begins, ids = np.empty(len(codes), np.int64), np.empty(len(codes), np.int64), common.ids
+    sizes[known], begins[known] = common.sizes[at[known]], common.begins[at[known]]
+    if not known.all():
+        rare = np.flatnonzero(~known)
+        first = rare[_first_places(codes[rare])[0]]
+        merged = [merge_word(w, ranks) for w in _cut(data, starts[first], np.append(starts[1:], len(data))[first])]
+        others = Lexicon(codes[first], np.array([len(m) for m in merged]), np.array([i for m in merged for i in m], np.uint32))
+        at, _ = others.find(codes[rare])
+        sizes[rare], begins[rare] = others.sizes[at], others.begins[at] + len(ids)
+        ids = np.concatenate([ids, others.ids])
+    to = np.append(0, np.cumsum(sizes))
+    out = ids[np.arange(to[-1]) + np.repeat(begins - to[:-1], sizes)].astype("<u4", copy=False)
+    bounds = to[np.searchsorted(starts, offsets)]
+    return [out[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -180,70 +238,27 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     ``documents`` needs doc_id and text; other columns are ignored.  Null and
     empty texts have no ids; repeated rows are all kept.
     """
-    spark, literal = documents.sparkSession, rank_map(ranks)
-    known = stored(common_words(documents).repartition(spark.sparkContext.defaultParallelism * 4).select(
-        "word", folded(F.col("word"), literal).alias("ids")), "common-words").toArrow()
-    lists = known["ids"].combine_chunks()
-    size = np.diff(lists.offsets.to_numpy())
-    raw = [w.encode("latin-1") for w in known["word"].to_pylist()]
-    data, lengths = np.frombuffer(b"".join(raw), np.uint8), np.array([len(w) for w in raw], np.int64)
-    at = np.append(0, np.cumsum(lengths)).astype(np.int64)
-    codes = [np.empty(0, np.uint64)]
-    for k in range(0, len(raw), 20_000):
-        own = at[k: k + 20_001]
-        up, down = _powers(int(own[-1] - own[0]))
-        if len(own) > 1:
-            codes.append(mixed(np.add.reduceat((data[own[0]: own[-1]].astype(np.uint64) + np.uint64(1)) * up, own[:-1] - own[0]) * down[own[:-1] - own[0]]))
-    codes = np.concatenate(codes)
-    order = np.argsort(codes)
-    flat, starts = lists.values.to_numpy().astype(np.uint32), np.append(0, np.cumsum(size))[:-1]
-    table = spark.sparkContext.broadcast((codes[order], starts[order].astype(np.int32), size[order].astype(np.int32), flat, ranks))
-
-    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, begin, size, flat, ranks = table.value
+    spark, single = documents.sparkSession, F.array(*[F.lit(ranks[bytes([k])]).cast("bigint") for k in range(256)])
+    byte_ids = F.transform(F.split(F.decode("word", "ISO-8859-1"), ""), lambda c: F.get(single, F.ascii(c)))
+    whole = spark.createDataFrame([(p, r) for p, r in ranks.items() if len(p) <= LONGEST], "word binary, id int")
+    words = stored(common_words(documents), "common-words").repartition(spark.sparkContext.defaultParallelism * 2)
+    # A word that is a piece has that piece's id, whatever its merges would give.
+    known = words.join(F.broadcast(whole), "word", "left").select("word", F.when(F.col("id").isNotNull(), F.array(F.col("id").cast("bigint"))).otherwise(
+        folded(byte_ids, merge_table(ranks))).cast("array<int>").alias("ids"))
+    known = stored(known, "common-ids").toArrow()
+    codes = [word_codes_of(known["word"].slice(k, 20_000)) for k in range(0, len(known), 20_000)]
+    lists = known["ids"].combine_chunks() if len(known) else pa.array([], pa.list_(pa.int32()))
+    common = Lexicon(np.concatenate([np.empty(0, np.uint64), *codes]), np.diff(lists.offsets.to_numpy()).astype(np.int64),
+                     lists.flatten().to_numpy().astype(np.uint32))
+    shared = spark.sparkContext.broadcast((common, ranks))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for first, data, offsets in slices(b.column(1)):
-                starts, mine = word_codes(data, offsets)
-                ends, at = np.append(starts[1:], len(data)), np.searchsorted(codes, mine)
-                found = np.append(codes, np.uint64(0))[at] == mine if len(codes) else np.zeros(len(mine), bool)
-                n, source = np.ones(len(mine), np.int64), np.zeros(len(mine), np.int64)
-                n[found], source[found] = size[at[found]], begin[at[found]]
-                out = np.append(0, np.cumsum(n))
-                ids = np.append(flat, np.uint32(0))[np.arange(out[-1]) + np.repeat(source - out[:-1], n)] if len(mine) else np.empty(0, np.uint32)
-                # What isn't common goes to the fold: a hole in the ids, and the distinct words of the row beside them.
-                rows, holes = np.searchsorted(starts, offsets), np.flatnonzero(~found)
-                words, cuts = _texts_of(data, starts[holes], ends[holes]), np.searchsorted(holes, rows)
-                packed, filled, rare = [], [], []
-                for k in range(len(offsets) - 1):
-                    own: dict[str, int] = {}
-                    which = [own.setdefault(w, len(own)) for w in words[cuts[k]: cuts[k + 1]]]
-                    place = out[holes[cuts[k]: cuts[k + 1]]] - out[rows[k]]
-                    packed.append(ids[out[rows[k]]: out[rows[k + 1]]].tobytes())
-                    filled.append(np.column_stack([place, np.array(which, np.int64)]).astype(np.int32).tobytes())
-                    rare.append([(w, None) if len(w) <= LONGEST else ("", merge_word(w.encode("latin-1"), ranks)) for w in own])
-                yield pa.RecordBatch.from_arrays([b.column(0).slice(first, len(packed)), pa.array(packed, pa.binary()), pa.array(filled, pa.binary()), pa.array(
-                    [[{"word": w, "ids": i} for w, i in r] for r in rare], pa.list_(pa.struct([("word", pa.string()), ("ids", pa.list_(pa.int32()))])))],
-                    ["doc_id", "ids", "holes", "rare"])
-
-    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            out = []
-            for ids, holes, rare in zip(b.column(1).to_pylist(), b.column(2).to_pylist(), b.column(3)):
-                ids, holes = np.frombuffer(ids, np.uint32), np.frombuffer(holes, np.int32).reshape(-1, 2)
-                if len(holes):
-                    words = rare.values
-                    size, values = np.diff(words.offsets.to_numpy()), words.flatten().to_numpy(zero_copy_only=False).astype(np.uint32)
-                    begin, n, source = np.append(0, np.cumsum(size))[:-1], np.ones(len(ids), np.int64), np.arange(len(ids))
-                    n[holes[:, 0]], source[holes[:, 0]] = size[holes[:, 1]], len(ids) + begin[holes[:, 1]]
-                    to = np.append(0, np.cumsum(n))
-                    ids = np.append(ids, values)[np.arange(to[-1]) + np.repeat(source - to[:-1], n)]
-                out.append(ids.astype("<u4").tobytes())
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(out, pa.binary())], ["doc_id", "ids"])
-
-    parts = documents.select("doc_id", "text").mapInArrow(
-        looked_up, "doc_id long, ids binary, holes binary, rare array<struct<word:string,ids:array<int>>>")
-    merged = F.transform("rare", lambda r: F.coalesce(r["ids"], folded(r["word"], literal)))
-    return parts.select("doc_id", "ids", "holes", merged.alias("rare")).mapInArrow(filled, "doc_id long, ids binary")
+                ids = _ids_of(data, offsets, *shared.value)
+                yield pa.RecordBatch.from_arrays([b.column(0).slice(first, len(ids)), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    return documents.select("doc_id", "text").mapInArrow(encoded, "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
