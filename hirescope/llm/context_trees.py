@@ -22,8 +22,8 @@ from hirescope.llm.shingles import word_hashes
 from hirescope.llm.storage import stored
 
 DEPTH = 5
-#: A tree keeps, for each length of context, at most so many runs of bytes: those with 1/KEPT of the corpus.
-KEPT = 1 << 19
+#: A tree keeps, for each length of context, at most so many contexts: those before 1/KEPT of the corpus's bytes.
+KEPT = 1 << 18
 #: So many of the most frequent words are looked up where they stand; the others are joined.
 COMMON = 1 << 18
 #: Bytes of text counted or scored at a time.
@@ -190,13 +190,15 @@ def fit_tree(counts: DataFrame) -> ContextTree:
     runs = stored(counts.where("kind = 0").select("code", "n"), "runs")
     least = max(2, -(-(runs.agg(F.sum("n")).first()[0] or 0) // KEPT))
     kept = []
-    for d in range(DEPTH + 1):
-        short = runs.groupBy(F.col("code").bitwiseAND((1 << (8 * d + 8)) - 1).alias("code")).agg(F.sum("n").alias("n"))
-        table = short.where(F.col("n") >= least).toArrow()
+    for d in range(DEPTH, -1, -1):
+        runs = runs.groupBy(F.col("code").bitwiseAND((1 << (8 * d + 8)) - 1).alias("code")).agg(F.sum("n").alias("n"))
+        runs = stored(runs.withColumn("context", F.shiftright("code", 8)), "runs")
+        contexts = runs.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= least).select("context")
+        table = runs.join(F.broadcast(contexts), "context").select("code", "n").toArrow()
         codes, n = table["code"].to_numpy(), table["n"].to_numpy()
         order = np.argsort(codes)
         kept.append((codes[order], n[order]))
-    return ContextTree(kept)
+    return ContextTree(kept[::-1])
 
 
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
