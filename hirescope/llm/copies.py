@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.llm.components import components
@@ -150,8 +150,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
                           size_band(F.col("n")).alias("band")), "distinct-sets")
     counts = {r["band"]: r["count"] for r in sets.groupBy("band").count().collect()}  # at most one band for each power of 4/3
     keys = prefix_keys(sets, tokens_to_match(counts))
-    low = keys.groupBy("key").agg(F.min("rep").alias("a"), F.max("rep").alias("top")).where("a < top").select("key", "a")
-    families = components(keys.join(low, "key").where("rep > a").select("a", F.col("rep").alias("b")).distinct())
+    # The running minimum of rows in order is their first: one shuffle, and no group is held in memory.
+    along = Window.partitionBy("key").orderBy("rep").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    families = components(keys.select(F.min("rep").over(along).alias("a"), F.col("rep").alias("b")).where("a < b").distinct())
     members = stored(families.select(F.col("node").alias("rep"), F.col("component").alias("family")).join(
         sets.groupBy("rep").agg(F.max("n").alias("n")), "rep"), "families")
     found = components(similar_links(documents, members))
