@@ -29,7 +29,7 @@ from hirescope.llm.storage import stored
 COMMON = 1 << 18
 #: Words of more bytes never are: the fold's time grows with the square of the length.
 LONGEST = 48
-_BUCKETS = 1 << 18
+_BUCKETS = 1 << 16
 #: More than any id; and a number that tells pairs of ids from ids.
 _IDS, _PAIR = 1 << 20, 1 << 42
 _SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -211,6 +211,12 @@ class Lexicon:
         at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
         return at, self.codes[at] == codes
 
+    def replace(self, codes: np.ndarray, ids: np.ndarray) -> None:
+        """Give those words that are here one id: a word that is a piece has its id, whatever its merges give."""
+        at, here = self.find(codes)
+        self.sizes[at[here]], self.begins[at[here]] = 1, len(self.ids) + np.flatnonzero(here)
+        self.ids = np.concatenate([self.ids, ids])
+
 
 def _ids_of(data: np.ndarray, offsets: np.ndarray, common: Lexicon, ranks: dict[bytes, int]) -> list[bytes]:
     """The ids of some rows; words that aren't common are merged here, once for each slice of text."""
@@ -240,16 +246,14 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     spark, single = documents.sparkSession, F.array(*[F.lit(ranks[bytes([k])]).cast("bigint") for k in range(256)])
     byte_ids = F.transform(F.split(F.decode("word", "ISO-8859-1"), ""), lambda c: F.get(single, F.ascii(c)))
-    whole = spark.createDataFrame([(p, r) for p, r in ranks.items() if len(p) <= LONGEST], "word binary, id int")
     words = stored(common_words(documents), "common-words").repartition(spark.sparkContext.defaultParallelism * 2)
-    # A word that is a piece has that piece's id, whatever its merges would give.
-    known = words.join(F.broadcast(whole), "word", "left").select("word", F.when(F.col("id").isNotNull(), F.array(F.col("id").cast("bigint"))).otherwise(
-        folded(byte_ids, merge_table(ranks))).cast("array<int>").alias("ids"))
+    known = words.select("word", folded(byte_ids, merge_table(ranks)).cast("array<int>").alias("ids"))
     known = stored(known, "common-ids").toArrow()
     codes = [word_codes_of(known["word"].slice(k, 20_000)) for k in range(0, len(known), 20_000)]
     lists = known["ids"].combine_chunks() if len(known) else pa.array([], pa.list_(pa.int32()))
     common = Lexicon(np.concatenate([np.empty(0, np.uint64), *codes]), np.diff(lists.offsets.to_numpy()).astype(np.int64),
                      lists.flatten().to_numpy().astype(np.uint32))
+    common.replace(word_codes_of(pa.chunked_array([pa.array(list(ranks), pa.binary())])), np.array(list(ranks.values()), np.uint32))
     shared = spark.sparkContext.broadcast((common, ranks))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
