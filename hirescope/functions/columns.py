@@ -72,12 +72,14 @@ def date_labels(c: ColumnOrName, style: str) -> Column:
 
 
 def row_fingerprint(cols: Sequence[ColumnOrName]) -> Column:
-    """64-bit hash of several columns in which a NULL differs from any value.
+    """64-bit hash of several columns in which a NULL differs from any value, at every level.
 
-    ``xxhash64`` alone skips NULL inputs, so a value moving to a neighbouring
-    column would keep the hash.  Each column is paired with its null flag.
+    ``xxhash64`` alone skips NULLs, so a value moving to a neighbouring column,
+    field or element would keep the hash.  The columns are hashed as JSON text
+    that names every field and keeps NULLs and microseconds.
     """
-    return F.xxhash64(*[F.struct(_col(c).isNull(), _col(c)) for c in cols])
+    named = F.struct(*[_col(c).alias(f"c{k}") for k, c in enumerate(cols)])
+    return F.xxhash64(F.to_json(named, {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}))
 
 
 def row_hash_key(cols: Sequence[ColumnOrName]) -> Column:

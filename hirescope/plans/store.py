@@ -66,14 +66,18 @@ class HistoryStore:
 
     # --- listing -------------------------------------------------------
     def loads(self) -> list[int]:
-        """Committed load times (epoch seconds), oldest first."""
+        """Committed load times (epoch seconds), oldest first.
+
+        A load is committed by its counts, which are written once its keys are
+        checked; one that failed its check or was stopped before is written anew.
+        """
         root = self._Path(self.root)
         if not self._fs.exists(root):
             return []
         out = []
         for st in self._fs.listStatus(root):
             name = st.getPath().getName()
-            if name.startswith("load=") and self._fs.exists(self._Path(st.getPath(), "_SUCCESS")):
+            if name.startswith("load=") and self._fs.exists(self._Path(st.getPath(), "_stats.json")):
                 out.append(int(name[len("load="):]))
         return sorted(out)
 
@@ -251,8 +255,8 @@ class HistoryStore:
                 raise DataQualityError(
                     f"active keys of {self.root} differ from the snapshot at {run_ts}: "
                     f"missing {stats['missing']}, extra {stats['extra']}")
-        if stats["max_key"] is None and self.surrogate_key:
-            stats["max_key"] = self._max_key(loads)
+        if self.surrogate_key:  # closed rows of earlier loads may hold larger keys than this load's rows
+            stats["max_key"] = max(stats["max_key"] or 0, self._max_key(loads))
         self.write_stats(load, stats)
         return LoadReport(run_ts, skipped=False)
 

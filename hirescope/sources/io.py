@@ -92,10 +92,11 @@ def write_snapshot(df: DataFrame, root: str, mode: str = "overwrite", day_col: s
 def write_raw_json(df: DataFrame, root: str, day: dt.date, overwrite: bool = False) -> str:
     """Land one day of records as JSON under ``root/yyyy/MM/dd``.
 
-    Fails if the day's folder exists unless ``overwrite``.
+    Fails if the day's folder exists unless ``overwrite``.  Timestamps keep
+    their microseconds.
     """
     target = day_folder(root, day)
-    df.write.mode("overwrite" if overwrite else "errorifexists").json(target)
+    df.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").mode("overwrite" if overwrite else "errorifexists").json(target)
     return target
 
 

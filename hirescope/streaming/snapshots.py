@@ -74,8 +74,13 @@ class SnapshotMerger:
         self.merge_complete()
 
 
-def run_snapshot_stream(spark: SparkSession, source: str, workdir: str, max_files: int | None = None) -> HistoryStore:
-    """Read landings as a stream until caught up, merging complete days; then merge the rest."""
+def run_snapshot_stream(spark: SparkSession, source: str, workdir: str, max_files: int | None = None,
+                        close: bool = False) -> HistoryStore:
+    """Read landings as a stream until caught up, merging complete days.
+
+    The last days stay staged, since more of their rows may land.  ``close``
+    says that the source has ended, and merges them too.
+    """
     prepare(spark)
     merger = SnapshotMerger(spark, workdir)
     reader = spark.readStream.schema(API_POST_ROW)
@@ -84,12 +89,13 @@ def run_snapshot_stream(spark: SparkSession, source: str, workdir: str, max_file
     q = (reader.parquet(source).writeStream.foreachBatch(merger.on_batch)
          .option("checkpointLocation", os.path.join(workdir, "checkpoint")).trigger(availableNow=True).start())
     q.awaitTermination()
-    merger.merge_complete(final=True)
+    if close:
+        merger.merge_complete(final=True)
     return merger.store
 
 
 def api_snapshot_stream_merge(spark: SparkSession, root: str) -> DataFrame:
     """Post history built from the API landings read as a stream."""
     workdir = workspace.fresh_dir(spark, "api_stream")
-    store = run_snapshot_stream(spark, raw.stream_path(root, "api_posts"), workdir)
+    store = run_snapshot_stream(spark, raw.stream_path(root, "api_posts"), workdir, close=True)
     return store.read().select("id", "StartDate", "EndDate", "IsActive", "IngestionDate")

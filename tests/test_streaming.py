@@ -58,12 +58,43 @@ def test_snapshot_stream_equals_history_and_restarts_cleanly(spark, small, tmp_p
     for i in range(1, 7):
         rows.where(F.col("_n") == i).drop("_n").coalesce(1).write.mode("append").parquet(landing)
     work = str(tmp_path / "work")
-    store = run_snapshot_stream(spark, landing, work, max_files=1)
+    store = run_snapshot_stream(spark, landing, work, max_files=1, close=True)
     cols = ["id", "StartDate", "EndDate", "IsActive", "IngestionDate"]
     streamed = store.read().select(*cols)
     want = api.api_posts_history(spark, small).select(*cols)
     assert streamed.exceptAll(want).count() == 0 and want.exceptAll(streamed).count() == 0
     loads = store.loads()
-    again = run_snapshot_stream(spark, landing, work, max_files=1)
+    again = run_snapshot_stream(spark, landing, work, max_files=1, close=True)
     assert again.loads() == loads
     assert again.read().select(*cols).exceptAll(want).count() == 0
+
+
+def test_late_pages_count_however_they_land(spark, small, tmp_path):
+    """Newest pages first, then older ones under a restarted checkpoint, then copies of all."""
+    from pyspark.sql import Window
+
+    from hirescope.plans.market import quote_records
+    from hirescope.sources import raw
+
+    pages = raw.market_pages(spark, small)
+    parts = pages.withColumn("_n", F.ntile(3).over(Window.orderBy(F.desc("fetched_at"), "page_id")))
+    landing, sink = str(tmp_path / "landing"), str(tmp_path / "sink")
+    for i in (1, 2, 3):
+        parts.where(F.col("_n") == i).drop("_n").coalesce(1).write.mode("append").parquet(landing)
+        got = quotes.distinct_quotes(spark, landing, sink)
+    pages.coalesce(1).write.mode("append").parquet(landing)
+    got = quotes.distinct_quotes(spark, landing, sink).drop("QuoteDate")
+    want = quote_records(pages.dropDuplicates(["page_id"])).select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    quotes.start_quote_stream(spark, landing, str(tmp_path / "watched"), str(tmp_path / "checkpoint")).awaitTermination()
+    held = spark.read.parquet(str(tmp_path / "watched")).count()
+    quotes.start_quote_stream(spark, landing, str(tmp_path / "watched"), str(tmp_path / "new-checkpoint")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "watched")).count() == held > 0
+
+
+def test_a_stream_without_quotes_gives_no_rows(spark, small, tmp_path):
+    from hirescope.sources import raw
+
+    landing = str(tmp_path / "landing")
+    raw.market_pages(spark, small).where(F.col("url").contains("coinboard")).coalesce(1).write.parquet(landing)
+    assert quotes.distinct_quotes(spark, landing, str(tmp_path / "sink")).count() == 0
