@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirescope.llm.storage import stored
+from hirescope.llm.storage import sized, stored
 
 #: Given names by gender and script, both to find names and to replace them.
 GIVEN = {
@@ -35,7 +35,7 @@ _NAMES = "|".join(n for names in GIVEN.values() for n in names)
 _TITLED = "|".join(t.replace(".", "\\.?") for t in TITLES)
 #: What is detected, in order of precedence; each pattern matches one entity and has no group.
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,6}\.[A-Za-z]{2,24}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,6}\.[A-Za-z]{2,24}",
     "key": r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{32,64})\b",
     "secret": r"(?<![0-9A-Za-z_/+-])(?=[0-9A-Za-z_/+-]{16})(?<=(?:token|key|secret|password)[\"']?\s?[=:]\s?[\"']?)[0-9A-Za-z_/+-]{16,256}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
@@ -155,20 +155,23 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     as they are with nothing replaced; repeated rows are all kept.
     """
     documents = documents.drop("n_replaced", "kinds")
-    found = documents.withColumn("_found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
-    clean = documents.where(~F.coalesce(F.col("text").rlike(ANY), F.lit(False)))
-    dirty = found.where(F.size("_found") > 0).withColumn("_row", F.xxhash64("doc_id", "text"))
-    spots = dirty.select("_row", F.posexplode("_found").alias("at", "entity")).withColumn("kind", _kind(F.col("entity")))
+    row = F.xxhash64("doc_id", "text")
+    found = documents.select(row.alias("_row"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("_found"))
+    found = stored(found.where(F.size("_found") > 0), "entities-found")
+    spots = found.select("_row", F.posexplode("_found").alias("at", "entity")).withColumn("kind", _kind(F.col("entity")))
     spots = stored(spots.withColumn("canonical", _canonical(F.col("entity"), F.col("kind"))).distinct(), "entity-spots")
     names = assign_surrogates(spots, key)
     new = (spots.join(names, ["kind", "canonical"])
            .select("_row", "at", "kind", _rendered(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("new"))
            .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("_new"),
                                 F.array_sort(F.collect_set("kind")).alias("kinds")))
+    new = sized(stored(new, "replacements"))
     pieces = F.zip_with(F.split("text", ANY, -1), F.col("_new.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    changed = (dirty.join(new, "_row").withColumn("text", F.array_join(pieces, "")).withColumn("n_replaced", F.size("_new").cast("long"))
+    keyed = documents.withColumn("_row", row)
+    changed = (keyed.join(new, "_row").withColumn("text", F.array_join(pieces, "")).withColumn("n_replaced", F.size("_new").cast("long"))
                .select(*documents.columns, "n_replaced", "kinds"))
     none = F.array().cast("array<string>")
+    clean = keyed.join(new.select("_row"), "_row", "left_anti").select(documents.columns)
     return changed.unionByName(clean.withColumn("n_replaced", F.lit(0).cast("long")).withColumn("kinds", none))
 
 
