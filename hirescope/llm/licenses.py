@@ -60,8 +60,10 @@ def scan_licenses(documents: DataFrame, phrases=PHRASES, notices=NOTICES, slack:
     ``documents`` needs doc_id and text; other columns are ignored.  A phrase
     counts at each place where its words follow each other.  A notice counts
     when at least ``share`` of its word pairs stand on diagonals at most
-    ``slack`` words apart.  Returns doc_id, n_words, n_base, first_word,
-    last_word, base_labels, labels, score: see the README.  Null or empty text
+    ``slack`` words apart.  Returns doc_id, n_words, n_base (places of phrases),
+    first_word and last_word (their smallest and largest start), base_labels (of
+    phrases), labels (of notices too) and score (the best share of a template
+    that was found).  Null or empty text
     has no words and no labels; a row repeated with the same id and text gives
     one result.
     """
