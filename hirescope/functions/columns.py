@@ -146,15 +146,6 @@ def null_safe_equal(cols: Iterable[str], left: str, right: str) -> Column:
 
 
 def loose_name_key(c: ColumnOrName) -> Column:
-    """A company name for loose matching: entities decoded, lower case, single spaces.
-
-    Decodes the common named entities and numeric references the boards emit,
-    lower-cases (Unicode), trims and collapses inner white space runs.
-    """
-    t = _col(c)
-    for entity, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'),
-                         ("&#39;", "'"), ("&apos;", "'"), ("&amp;", "&")):
-        t = F.replace(t, F.lit(entity), F.lit(char))
-    t = F.lower(t)
-    t = F.regexp_replace(t, r"(?U)\s+", " ")
+    """A company name for loose matching: lower case (Unicode), trimmed, single spaces."""
+    t = F.regexp_replace(F.lower(_col(c)), r"(?U)\s+", " ")
     return F.regexp_replace(t, r"^ | $", "")

@@ -14,12 +14,13 @@ the join runs once.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 META_COLUMNS = ("IsActive", "StartDate", "EndDate")
 INGESTION = "IngestionDate"
@@ -77,11 +78,6 @@ def align_snapshot(source: DataFrame, target: DataFrame, keys: Sequence[str], ho
     return source.join(t, cond, how)
 
 
-def align_increment(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left outer form of ``align_snapshot``: only keys present in the increment."""
-    return align_snapshot(source, target, keys, "left")
-
-
 def detect_changes(
     snapshot: DataFrame,
     history: DataFrame,
@@ -197,105 +193,61 @@ def scd2_upsert(history: DataFrame, changes: DataFrame, keys: Sequence[str], run
     return scd2_merge(history, changes, keys, run_ts, close_missing=False, **kw)
 
 
-def stage_changes(changes: DataFrame, keys: Sequence[str], has_target: Column | str) -> DataFrame:
-    """Change set for a key-matched merge.
+#: Surrogate keys are numbered in ranges of natural ids that hold about this many rows each.
+RANGE_ROWS = 1_000_000
 
-    Every changed row keyed by its own key (``MergeKey``), plus a copy with a
-    NULL ``MergeKey`` for rows that also have a target version, so one merge
-    pass can both close the old and insert the new version.
-    """
-    flag = F.col(has_target) if isinstance(has_target, str) else has_target
-    merge_key = F.struct(*[F.col(k) for k in keys])
-    keyed = changes.withColumn("MergeKey", merge_key)
-    again = changes.where(flag).withColumn("MergeKey", F.lit(None).cast(keyed.schema["MergeKey"].dataType))
-    return keyed.unionByName(again)
-
-
-def assign_surrogate_keys(
-    rows: DataFrame,
-    key_col: str,
-    order_by: Sequence[str],
-    start: int | Column = 0,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Number rows ``start + 1, start + 2, ...`` in ``order_by`` order.
 
-    Equals a global ``row_number`` but never puts all rows in one task: rows
-    are range-partitioned on ``order_by``, numbered within each range, and
-    each range is offset by the sizes of the ranges before it.  Only one row
-    per range (a bounded table) is broadcast.
-    """
-    spark = rows.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    part = "_sk_part"
-    ranged = rows.repartitionByRange(n, *order_by).withColumn(part, F.spark_partition_id())
-    numbered = ranged.withColumn("_sk_rn", F.row_number().over(Window.partitionBy(part).orderBy(*order_by)))
-    sizes = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("_sk_n"))
-    offsets = sizes.select(
-        part, (F.sum("_sk_n").over(Window.orderBy(part)) - F.col("_sk_n")).alias("_sk_off")
-    )
-    base = start if isinstance(start, Column) else F.lit(start).cast("bigint")
-    return (
-        numbered.join(F.broadcast(offsets), part)
-        .withColumn(key_col, (base + F.col("_sk_off") + F.col("_sk_rn")).cast("bigint"))
-        .drop(part, "_sk_rn", "_sk_off")
-    )
-
-
-def number_new_versions(
-    df: DataFrame,
-    key_col: str,
-    id_col: str,
-    start: int,
-    bucket_width: int = 1 << 24,
-) -> DataFrame:
+def id_ranges(ids: DataFrame, id_col: str, rows: int = RANGE_ROWS) -> list[float]:
+    """Ids that cut ``ids`` into ranges of about ``rows`` rows, wherever the ids lie; none for fewer rows."""
+    parts = -(-ids.count() // rows)
+    if parts < 2:
+        return []
+    shares = [k / parts for k in range(1, parts)]
+    return sorted({float(c) for c in ids.agg(F.percentile_approx(id_col, shares, max(10_000, 10 * parts))).first()[0]})
+
+
+def _in_ranges(df: DataFrame, id_col: str, cuts: Sequence[float]) -> DataFrame:
+    """Add ``_range``, the number of the range that holds the row's id, in id order."""
+    if not cuts:
+        return df.withColumn("_range", F.lit(0.0))
+    return Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=id_col, outputCol="_range").transform(df)
+
+
+def number_new_versions(df: DataFrame, key_col: str, id_col: str, start: int, cuts: Sequence[float] = ()) -> DataFrame:
     """Fill NULL ``key_col`` values with ``start + 1, start + 2, ...`` in ``id_col`` order.
 
     For histories where each load inserts at most one version per integral
-    natural id.  Ids are grouped into buckets of ``bucket_width`` consecutive
-    values, so a bucket holds at most ``bucket_width`` new rows (plus at most
-    as many kept ones) however skewed the data; new rows are counted within
-    their bucket and offset by the new rows of earlier buckets.  The offset
-    table has one row per bucket and is bounded by the number of rows, so it
-    is broadcast.  No sampling job and no single-partition window over rows.
+    natural id.  New rows are counted within the ranges between ``cuts`` (see
+    ``id_ranges``) and offset by the new rows of earlier ranges.  The table of
+    offsets has one row per range, so it is broadcast.
     """
-    bucket = F.floor(F.col(id_col) / F.lit(bucket_width)).cast("bigint")
-    is_new = F.col(key_col).isNull().cast("bigint")
-    b = df.withColumn("_sk_b", bucket).withColumn("_sk_new", is_new)
-    running = Window.partitionBy("_sk_b").orderBy(id_col, "_sk_new").rowsBetween(Window.unboundedPreceding, 0)
+    b = _in_ranges(df, id_col, cuts).withColumn("_sk_new", F.col(key_col).isNull().cast("bigint"))
+    running = Window.partitionBy("_range").orderBy(id_col, "_sk_new").rowsBetween(Window.unboundedPreceding, 0)
     numbered = b.withColumn("_sk_rn", F.sum("_sk_new").over(running))
-    sizes = b.groupBy("_sk_b").agg(F.sum("_sk_new").alias("_sk_n"))
-    offsets = sizes.select("_sk_b", (F.sum("_sk_n").over(Window.orderBy("_sk_b")) - F.col("_sk_n")).alias("_sk_off"))
-    keyed = numbered.join(F.broadcast(offsets), "_sk_b").withColumn(
+    sizes = b.groupBy("_range").agg(F.sum("_sk_new").alias("_sk_n"))
+    offsets = sizes.select("_range", (F.sum("_sk_n").over(Window.orderBy("_range")) - F.col("_sk_n")).alias("_sk_off"))
+    keyed = numbered.join(F.broadcast(offsets), "_range").withColumn(
         key_col, F.coalesce(F.col(key_col), (F.lit(start) + F.col("_sk_off") + F.col("_sk_rn")).cast("bigint")))
-    return keyed.drop("_sk_b", "_sk_new", "_sk_rn", "_sk_off")
+    return keyed.drop("_range", "_sk_new", "_sk_rn", "_sk_off")
 
 
-def dense_number(
-    df: DataFrame,
-    key_col: str,
-    group_col: str,
-    id_col: str,
-    start: int = 0,
-    bucket_width: int = 1 << 24,
-) -> DataFrame:
+def dense_number(df: DataFrame, key_col: str, group_col: str, id_col: str, start: int = 0,
+                 cuts: Sequence[float] = ()) -> DataFrame:
     """Number every row ``start + 1, ...`` in ``(group_col, id_col)`` order.
 
     ``id_col`` must be integral and unique within each ``group_col`` value
-    (for versions: one version per key and load).  Rows are bucketed by
-    ``(group, floor(id / bucket_width))`` so no bucket exceeds
-    ``bucket_width`` rows, numbered inside their bucket, and offset by the
-    sizes of earlier buckets (a table of one row per bucket, broadcast).
+    (for versions: one version per key and load).  Rows are numbered within
+    their group and range of ids (see ``id_ranges``) and offset by the sizes of
+    earlier ones, a table of one row per group and range, which is broadcast.
     """
-    b = df.withColumn("_dn_b", F.floor(F.col(id_col) / F.lit(bucket_width)).cast("bigint"))
-    within = Window.partitionBy(group_col, "_dn_b").orderBy(id_col)
-    numbered = b.withColumn("_dn_rn", F.row_number().over(within))
-    sizes = b.groupBy(group_col, "_dn_b").agg(F.count(F.lit(1)).alias("_dn_n"))
-    offsets = sizes.select(group_col, "_dn_b", (F.sum("_dn_n").over(Window.orderBy(group_col, "_dn_b"))
-                                                - F.col("_dn_n")).alias("_dn_off"))
-    return (numbered.join(F.broadcast(offsets), [group_col, "_dn_b"])
+    b = _in_ranges(df, id_col, cuts)
+    numbered = b.withColumn("_dn_rn", F.row_number().over(Window.partitionBy(group_col, "_range").orderBy(id_col)))
+    sizes = b.groupBy(group_col, "_range").agg(F.count(F.lit(1)).alias("_dn_n"))
+    offsets = sizes.select(group_col, "_range", (F.sum("_dn_n").over(Window.orderBy(group_col, "_range"))
+                                                 - F.col("_dn_n")).alias("_dn_off"))
+    return (numbered.join(F.broadcast(offsets), [group_col, "_range"])
             .withColumn(key_col, (F.lit(start) + F.col("_dn_off") + F.col("_dn_rn")).cast("bigint"))
-            .drop("_dn_b", "_dn_rn", "_dn_off"))
+            .drop("_range", "_dn_rn", "_dn_off"))
 
 
 def scd2_rebuild(
@@ -405,15 +357,3 @@ def load_audit(history: DataFrame, load_times: DataFrame | None = None) -> DataF
     return (load_times.join(counts, "LoadTime", "left")
             .select("LoadTime", F.coalesce("Opened", F.lit(0)).cast("bigint").alias("Opened"),
                     F.coalesce("Closed", F.lit(0)).cast("bigint").alias("Closed")))
-
-
-def versions_as_of(history: DataFrame, at: Column) -> Column:
-    """Predicate: the version was valid at time ``at``."""
-    return (F.col("StartDate") <= at) & (F.col("EndDate").isNull() | (F.col("EndDate") > at))
-
-
-EMPTY_META = T.StructType([
-    T.StructField("IsActive", T.BooleanType()),
-    T.StructField("StartDate", T.TimestampType()),
-    T.StructField("EndDate", T.TimestampType()),
-])

@@ -18,9 +18,8 @@ from __future__ import annotations
 
 from html.parser import HTMLParser
 
-VOID_TAGS = frozenset(
-    "area base br col embed hr img input keygen link menuitem meta param source track wbr "
-    "basefont bgsound command frame image isindex nextid spacer".split())
+# Elements that the HTML standard defines without an end tag.
+VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW_TEXT_TAGS = frozenset(("script", "style"))
 
 
@@ -124,7 +123,7 @@ def job_cards(doc: Node) -> list[tuple]:
     for card in doc.find_all("div", "job-list-item"):
         title = _text(card.find("h6"))
         company = _text(card.find("span"))
-        location = _text(card.find("span", "badge"))
+        location = _text(card.find(None, "badge"))
         uploaded = _text(card.find("span", "date date-with-icon"))
         salary_node = card.find("span", "badge blue has-hidden-text has-tooltip")
         salary = None if salary_node is None else salary_node.text().strip().split("лв.")[0]

@@ -7,7 +7,7 @@ aggregate, and callers that know the width pass it instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -155,3 +155,13 @@ def unpack_geocode(df: DataFrame, col: str, prefix: str, sep: str = "_", types_w
     g = parse_geocode(col)
     out = df.select("*", *_geo_columns(g, prefix, sep, types_width, comp_width, comp_types_width))
     return out if keep_source else out.drop(col)
+
+
+def without_fields(value: Column, kind: T.DataType, names: Collection[str]) -> Column:
+    """A nested value without the named struct fields, at any level; NULLs stay NULL."""
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda e: without_fields(e, kind.elementType, names))
+    if isinstance(kind, T.StructType):
+        left = [without_fields(value[f.name], f.dataType, names).alias(f.name) for f in kind if f.name not in names]
+        return F.when(value.isNotNull(), F.struct(*left))
+    return value

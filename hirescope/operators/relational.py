@@ -10,16 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def select_rename(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Pick, rename and order columns: ``{new_name: source column or expression}``."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast named columns; malformed or out-of-range values become NULL."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
-
-
 def add_lineage(df: DataFrame, source: str, run_ts: dt.datetime | Column) -> DataFrame:
     """Add a constant ``Source`` and an ``IngestionDate`` in whole seconds."""
     ts = run_ts if isinstance(run_ts, Column) else F.lit(run_ts.replace(microsecond=0)).cast("timestamp")
@@ -51,22 +41,6 @@ def normalize_names(df: DataFrame, style: str = "title", prefix: str | None = No
     return df.toDF(*names)
 
 
-def split_columns(df: DataFrame, contains: Sequence[str], keep: Sequence[str] = (), drop: bool = False) -> DataFrame:
-    """Keep (or drop, with ``drop``) columns whose name contains any of ``contains``.
-
-    ``keep`` columns are always kept.
-    """
-    hit = [c for c in df.columns if any(s in c for s in contains)]
-    if drop:
-        return df.drop(*[c for c in hit if c not in keep])
-    return df.select(*[c for c in df.columns if c in keep or c in hit])
-
-
-def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Rows where the predicate is true."""
-    return df.where(predicate)
-
-
 def filter_trailing_months(df: DataFrame, col: str, as_of: Column, months: int = 11,
                            include_today: bool = False) -> DataFrame:
     """Dates strictly after the same day ``months`` before ``as_of`` and before it."""
@@ -98,40 +72,6 @@ def pivot_counts(df: DataFrame, key: Sequence[str] | str, facet: str, values: Se
     return out
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Whole-row (or per ``cols``) duplicates removed; nested values compare whole."""
-    return df.distinct() if cols is None else df.dropDuplicates(list(cols))
-
-
-def count_rows(df: DataFrame, predicate: Column | None = None) -> DataFrame:
-    """Total rows, and rows matching ``predicate`` (``Matching``), in one pass."""
-    aggs = [F.count(F.lit(1)).alias("Rows")]
-    if predicate is not None:
-        aggs.append(F.count_if(predicate).alias("Matching"))
-    return df.agg(*aggs)
-
-
-def union_tagged(dfs_by_label: Mapping[str, DataFrame], col: str) -> DataFrame:
-    """Label each input with its key in ``col`` and concatenate by name."""
-    out = None
-    for label, df in dfs_by_label.items():
-        tagged = df.withColumn(col, F.lit(label))
-        out = tagged if out is None else out.unionByName(tagged)
-    if out is None:
-        raise ValueError("nothing to union")
-    return out
-
-
-def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows of ``left`` absent from ``right``; NULLs compare equal."""
-    return left.subtract(right)
-
-
-def except_all(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Multiset difference."""
-    return left.exceptAll(right)
-
-
 def join_facets(dfs: Sequence[DataFrame], on: Sequence[str] | str) -> DataFrame:
     """Full outer join of several tables on shared key columns; the key comes out coalesced.
 
@@ -142,12 +82,3 @@ def join_facets(dfs: Sequence[DataFrame], on: Sequence[str] | str) -> DataFrame:
     for df in dfs[1:]:
         out = out.join(df, keys, "full")
     return out
-
-
-def join_back(parent: DataFrame, parts: Sequence[DataFrame], on: Sequence[str] | str) -> DataFrame:
-    """Join each derived table back to its parent on the key (inner)."""
-    keys = [on] if isinstance(on, str) else list(on)
-    out = parent
-    for part in parts:
-        out = out.join(part, keys, "inner")
-    return out

@@ -72,8 +72,8 @@ def posts_clean(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*POST_FIELDS)
 
 
-def base_api_posts(clean: DataFrame) -> DataFrame:
-    """Flat base rows: scalar fields, readable descriptions, a posting time, lineage."""
+def base_api_posts(clean: DataFrame, *more: Column) -> DataFrame:
+    """Flat base rows: scalar fields, readable descriptions, a posting time, lineage, and ``more`` columns."""
     ingested = load_time("snapshot_date")
     cols: list[Column] = [F.col("snapshot_date"), F.col("id")]
     for c in BASE_POST_SCALARS:
@@ -83,7 +83,7 @@ def base_api_posts(clean: DataFrame) -> DataFrame:
         F.lit(SOURCE_API).alias("Source"),
         ingested.alias("IngestionDate"),
     ]
-    return clean.select(*cols)
+    return clean.select(*cols, *more)
 
 
 def api_posts_base(spark: SparkSession, root: str) -> DataFrame:
@@ -178,6 +178,12 @@ def purge_closed_versions(spark: SparkSession, root: str,
     return workspace.materialize(spark, root, f"api_posts_purged_{int(cutoff.timestamp())}", build).select(*hist.columns)
 
 
+def cleaned_day(spark: SparkSession, target: str, day: dt.date) -> DataFrame:
+    """One day of ``clean_day``'s posts with every nested field."""
+    return (spark.read.parquet(os.path.join(target, "posts_clean"))
+            .where(F.col("snapshot_date") == F.lit(day)).select(*POST_FIELDS))
+
+
 def clean_day(spark: SparkSession, root: str, day: dt.date, target: str) -> DataFrame:
     """Clean one landed day into ``target/posts_clean`` and ``target/api_posts_base``.
 
@@ -191,11 +197,13 @@ def clean_day(spark: SparkSession, root: str, day: dt.date, target: str) -> Data
     landed = landed_posts(spark, root).where(F.col("snapshot_date") == F.lit(day))
     seen = Observation(f"conflicts_{day:%Y%m%d}")
     clean = clean_snapshots(landed).observe(seen, F.count_if("_conflict").alias("n"))
-    clean_root = os.path.join(target, "posts_clean")
-    write_snapshot(clean, clean_root, "overwrite")
-    if seen.get["n"]:
+    checked = workspace.fresh_dir(spark, "clean_day")
+    clean.write.parquet(checked)
+    if seen.get["n"]:  # the stored day stays as it was
         raise DataQualityError(f"{seen.get['n']} ids with two different rows on {day}")
-    stored = spark.read.parquet(clean_root).where(F.col("snapshot_date") == F.lit(day)).select(*POST_FIELDS)
+    clean_root = os.path.join(target, "posts_clean")
+    write_snapshot(spark.read.parquet(checked), clean_root, "overwrite")
+    stored = cleaned_day(spark, target, day)
     base_root = os.path.join(target, "api_posts_base")
     write_snapshot(base_api_posts(stored), base_root, "overwrite")
     return spark.read.parquet(base_root).where(F.col("snapshot_date") == F.lit(day)).select(*BASE_COLUMNS)

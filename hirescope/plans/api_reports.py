@@ -6,11 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirescope import workspace
 from hirescope.functions import fill_posted_at, row_fingerprint
 from hirescope.operators import nested
-from hirescope.operators.history import INGESTION, detect_changes, load_audit
+from hirescope.operators.history import INGESTION, load_audit
 from hirescope.operators.quality import check_expected_columns, check_not_empty, raise_if_any
 from hirescope.plans import api
 from hirescope.plans.common import load_time, prepare, utc_date
@@ -228,7 +229,7 @@ def geocode_fields(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Nested fields compared whole when classifying post changes (the unused image lists are left out).
+# Nested fields compared whole when classifying post changes.
 CHANGE_LIST_FIELDS = ["activities", "benefits", "requirements", "responsibilities", "hiringProcessSteps", "tools",
                       "locations", "company"]
 
@@ -236,24 +237,26 @@ CHANGE_LIST_FIELDS = ["activities", "benefits", "requirements", "responsibilitie
 def post_change_detection(spark: SparkSession, root: str) -> DataFrame:
     """Each post on each day after the first: new, changed, removed or unchanged.
 
-    Compares the base columns and the post's lists and company (whole) with
-    the previous snapshot day, NULLs equal.  All days at once: every row is
-    paired with its own day and with the next snapshot day in one keyed full
-    outer join.
+    Compares the base columns and the post's lists and company (whole, but for
+    images and icons) with the previous snapshot day, NULLs equal.  A row's
+    hash stands for its content and meets that of the next day in one grouping,
+    so no wide row is shuffled.
     """
     prepare(spark)
-    base = api.api_posts_base(spark, root).drop(INGESTION)
-    lists = api.posts_clean(spark, root).select("snapshot_date", "id", *CHANGE_LIST_FIELDS)
-    rows = base.join(lists, ["snapshot_date", "id"])
-    days = base.select("snapshot_date").distinct()
-    nxt = days.select("snapshot_date", F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("next_day"))
-    cur = rows.withColumnRenamed("snapshot_date", "day")
-    prev = (rows.join(F.broadcast(nxt), "snapshot_date").where(F.col("next_day").isNotNull())
-            .drop("snapshot_date").withColumnRenamed("next_day", "day"))
-    first_day = days.agg(F.min("snapshot_date").alias("first")).first()["first"]
-    cur = cur.where(F.col("day") > F.lit(first_day))
-    changes = detect_changes(cur, prev, ["day", "id"], ignore=())
-    return changes.select(F.col("day").alias("snapshot_date"), "id", "Change")
+    clean = api.posts_clean(spark, root)
+    clean = clean.withColumn("company", nested.without_fields(F.col("company"), clean.schema["company"].dataType, {"icon", "images"}))
+    rows = api.base_api_posts(clean, *[F.col(c) for c in CHANGE_LIST_FIELDS]).drop(INGESTION)
+    content = row_fingerprint([c for c in rows.columns if c not in ("snapshot_date", "id")])
+    days = api.api_days(spark, root)
+    following = F.create_map(*[F.lit(d) for pair in zip(days, days[1:] + [None]) for d in pair])
+    seen = rows.select("id", F.explode(F.array(
+        F.struct(F.col("snapshot_date").alias("day"), content.alias("now"), F.lit(None).cast("bigint").alias("before")),
+        F.struct(following[F.col("snapshot_date")].alias("day"), F.lit(None).cast("bigint").alias("now"), content.alias("before")),
+    )).alias("s")).select("id", "s.*").where(F.col("day") > F.lit(days[0]))
+    change = (F.when(F.col("before").isNull(), "new").when(F.col("now").isNull(), "removed")
+              .when(F.col("now") == F.col("before"), "unchanged").otherwise("changed"))
+    return (seen.groupBy("day", "id").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+            .select(F.col("day").alias("snapshot_date"), "id", change.alias("Change")))
 
 
 def history_load_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -334,25 +337,27 @@ def flatten_api_posts(spark: SparkSession, root: str) -> DataFrame:
     flattened with the post's day and id: struct fields become columns,
     array elements become rows, and an empty or NULL list keeps one row.
     The families are stacked by name with a ``Family`` column, so the row
-    count is the sum of the families' rows rather than their product.
+    count is the sum of the families' rows rather than their product.  The
+    family ``post`` holds the scalar fields, one row for each post and day.
     """
     prepare(spark)
     clean = api.posts_clean(spark, root)
-    out = None
+    scalars = [f.name for f in clean.schema if not isinstance(f.dataType, (T.StructType, T.ArrayType))]
+    out = clean.select(*scalars).withColumn("Family", F.lit("post"))
     for family in FLATTEN_FAMILIES:
         if family == "company":
             for sub in ["awards", "images", "locations", "perks", "values"]:
                 part = clean.select("snapshot_date", "id", F.col("company.id").alias("company_id"),
                                     F.col(f"company.{sub}").alias(f"company_{sub}"))
                 flat = nested.flatten_all(part).withColumn("Family", F.lit(f"company.{sub}"))
-                out = flat if out is None else out.unionByName(flat, allowMissingColumns=True)
+                out = out.unionByName(flat, allowMissingColumns=True)
             scalars = clean.select("snapshot_date", "id", *[F.col(f"company.{c}").alias(f"company_{c}") for c in
                                                              ("id", "brand", "overview", "product", "public", "slug")])
             out = out.unionByName(scalars.withColumn("Family", F.lit("company")), allowMissingColumns=True)
             continue
         part = clean.select("snapshot_date", "id", family)
         flat = nested.flatten_all(part).withColumn("Family", F.lit(family))
-        out = flat if out is None else out.unionByName(flat, allowMissingColumns=True)
+        out = out.unionByName(flat, allowMissingColumns=True)
     return out
 
 
@@ -361,8 +366,6 @@ def unwrap_api_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
 
     Other columns of ``pages`` are kept; repeated elements stay.
     """
-    from pyspark.sql import types as T
-
     schema = T.StructType([T.StructField("elements", T.ArrayType(API_POST))])
     others = [c for c in pages.columns if c != body_col]
     return (pages.select(*others, F.from_json(F.col(body_col), schema).alias("_r"))

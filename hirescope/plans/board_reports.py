@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import html
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirescope import workspace
 from hirescope.functions import composite_id, loose_name_key
@@ -58,11 +61,21 @@ def all_board_posts(spark: SparkSession, root: str) -> DataFrame:
             .where(F.col("JobPostId").isNotNull()).distinct())
 
 
+@F.pandas_udf(T.StringType())
+def decode_entities(text: pd.Series) -> pd.Series:
+    """Text with every HTML character reference replaced by its character; null stays."""
+    return text.map(html.unescape, na_action="ignore")
+
+
 def cross_board_companies(spark: SparkSession, root: str) -> DataFrame:
-    """Company names found on at least two boards, compared loosely (case and spacing)."""
+    """Company names found on at least two boards, compared loosely (case and spacing).
+
+    Names from pages were decoded with the page; those of the API still hold entities.
+    """
     cards = boards.card_posts_base(spark, root).select(F.col("Company").alias("name"), F.lit(1).alias("board"))
     listings = boards.listing_posts_base(spark, root).select(F.col("Company").alias("name"), F.lit(2).alias("board"))
-    posts = api.posts_clean(spark, root).select(F.col("company.brand").alias("name"), F.lit(3).alias("board"))
+    brands = api.posts_clean(spark, root).select(F.col("company.brand").alias("name")).distinct()
+    posts = brands.select(decode_entities("name").alias("name"), F.lit(3).alias("board"))
     names = (cards.unionByName(listings).unionByName(posts)
              .select(loose_name_key("name").alias("NameKey"), "board")
              .where(F.col("NameKey").isNotNull() & (F.col("NameKey") != "")))

@@ -236,7 +236,9 @@ class HistoryStore:
         else:
             nxt = H.scd2_merge(prev, snapshot, self.keys, run_ts, close_missing=self.close_missing, carry=carry)
         if self.surrogate_key:
-            nxt = H.number_new_versions(nxt, self.surrogate_key, self.keys[0], self._max_key(loads))
+            ids = snapshot.select(self.keys[0])
+            cuts = H.id_ranges(ids if prev is None else ids.unionByName(prev.select(self.keys[0])), self.keys[0])
+            nxt = H.number_new_versions(nxt, self.surrogate_key, self.keys[0], self._max_key(loads), cuts)
         # Counts of the load are observed while it is written, with no extra pass.
         seen = Observation(f"load_{load}")
         ts = F.lit(run_ts).cast("timestamp")

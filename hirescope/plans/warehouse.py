@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,7 +23,7 @@ from pyspark.sql import types as T
 from hirescope import workspace
 from hirescope.functions import address_tail, date_key, strip_html, team_size_bucket
 from hirescope.operators import nested
-from hirescope.operators.history import dense_number, scd2_rebuild
+from hirescope.operators.history import dense_number, id_ranges, scd2_rebuild
 from hirescope.operators.quality import DataQualityError, check_not_null, raise_if_any
 from hirescope.plans import api
 from hirescope.plans.common import (
@@ -203,7 +205,8 @@ class FactStore:
         current = current.select(*self.VALUE_COLUMNS).distinct()
         new = current if stored is None else current.subtract(stored.select(*self.VALUE_COLUMNS))
         start = self._last_stats(loads).get("max_key") or 0
-        keyed = dense_number(new.withColumn("_load", F.lit(load)), "JobPostKey", "_load", "JobPostId", start)
+        keyed = dense_number(new.withColumn("_load", F.lit(load)), "JobPostKey", "_load", "JobPostId", start,
+                             id_ranges(current.select("JobPostId"), "JobPostId"))
         seen = Observation(f"fact_{load}")
         keyed = keyed.select("JobPostKey", *self.VALUE_COLUMNS).observe(
             seen, F.count(F.lit(1)).alias("rows"), F.max("JobPostKey").alias("max_key"))
@@ -253,70 +256,105 @@ def fact_rows_with(base_day: DataFrame, extra: list[str]) -> DataFrame:
 
 
 class WarehouseLock:
-    """One warehouse load at a time: a marker file created atomically, removed when done."""
+    """One warehouse load at a time: a file, created atomically, that names its owner.
 
-    def __init__(self, spark: SparkSession, root: str):
+    The owner renews it with every day it loads.  A file that nobody renewed for
+    ``expires`` seconds is left from a run that was stopped, and is taken over.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: str, expires: float = 6 * 3600):
         jvm = spark.sparkContext._jvm
-        self.path = jvm.org.apache.hadoop.fs.Path(os.path.join(root, "_load.lock"))
+        self.path = jvm.org.apache.hadoop.fs.Path(os.path.join(warehouse, "_load.lock"))
         self.fs = self.path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.owner, self.expires = uuid.uuid4().hex, expires
+
+    def _write(self, overwrite: bool) -> None:
+        out = self.fs.create(self.path, overwrite)
+        out.writeBytes(self.owner)
+        out.close()
+
+    def _is_mine(self) -> bool:
+        if not self.fs.exists(self.path):
+            return False
+        file = self.fs.open(self.path)
+        try:
+            return bytes(file.readNBytes(len(self.owner))).decode() == self.owner
+        finally:
+            file.close()
+
+    def renew(self) -> None:
+        if not self._is_mine():
+            raise RuntimeError(f"another warehouse load took over {self.path}")
+        self._write(True)
 
     def __enter__(self):
         self.fs.mkdirs(self.path.getParent())
-        if not self.fs.createNewFile(self.path):
+        age = time.time() - self.fs.getFileStatus(self.path).getModificationTime() / 1000 if self.fs.exists(self.path) else None
+        if age is not None and age <= self.expires:
             raise RuntimeError(f"another warehouse load holds {self.path}")
+        self._write(age is not None)
         return self
 
     def __exit__(self, *exc):
-        self.fs.delete(self.path, False)
+        if self._is_mine():
+            self.fs.delete(self.path, False)
         return False
 
 
-def daily_store(spark: SparkSession, root: str, spec: DimensionSpec) -> HistoryStore:
-    return HistoryStore(spark, os.path.join(warehouse_root(spark, root), "daily", f"dim_{spec.name.lower()}"),
-                        [spec.id], surrogate_key=spec.key)
+def daily_root(spark: SparkSession, root: str) -> str:
+    """Where the scheduled loads go when no warehouse folder is given."""
+    return os.path.join(warehouse_root(spark, root), "daily")
+
+
+def daily_store(spark: SparkSession, warehouse: str, spec: DimensionSpec) -> HistoryStore:
+    return HistoryStore(spark, os.path.join(warehouse, f"dim_{spec.name.lower()}"), [spec.id], surrogate_key=spec.key)
 
 
-def daily_fact_store(spark: SparkSession, root: str) -> FactStore:
-    return FactStore(spark, os.path.join(warehouse_root(spark, root), "daily", "fact_posts"))
+def daily_fact_store(spark: SparkSession, warehouse: str) -> FactStore:
+    return FactStore(spark, os.path.join(warehouse, "fact_posts"))
 
 
 def _parallel(fns: list[Callable[[], object]], workers: int = 6) -> list:
     return run_parallel(fns, workers)
 
 
-def load_day(spark: SparkSession, root: str, day: dt.date, tables: list[str] | None = None) -> None:
-    """The scheduled load of one day: clean, the twelve dimensions, then the fact.
+def load_day(spark: SparkSession, root: str, day: dt.date, warehouse: str) -> None:
+    """The scheduled load of one day: clean it, load the twelve dimensions, then the fact.
 
-    Dimensions are independent and load side by side; the fact waits for
-    all of them.  Each table's load commits on its own, so a stopped run
-    continues where it stopped and never applies a day twice.
+    Only that day's landed rows are read.  Dimensions are independent and load
+    side by side; the fact waits for all of them.  Each table's load commits on
+    its own, so a stopped run continues where it stopped and never applies a day
+    twice.
     """
     run_ts = load_datetime(day)
-    clean = api.posts_clean(spark, root).where(F.col("snapshot_date") == F.lit(day))
+    cleaned = os.path.join(warehouse, "clean")
+    base = api.clean_day(spark, root, day, cleaned)
+    clean = api.cleaned_day(spark, cleaned, day)
 
     def one(spec: DimensionSpec):
-        return lambda: daily_store(spark, root, spec).apply(
+        return lambda: daily_store(spark, warehouse, spec).apply(
             dimension_snapshot(spec, clean), run_ts, unique=not spec.by_company)
 
-    _parallel([one(spec) for spec in DIMENSIONS if tables is None or spec.name in tables])
-    if tables is None or "Fact" in tables:
-        base = api.api_posts_base(spark, root).where(F.col("snapshot_date") == F.lit(day))
-        daily_fact_store(spark, root).apply(fact_rows(base), run_ts)
+    _parallel([one(spec) for spec in DIMENSIONS])
+    daily_fact_store(spark, warehouse).apply(fact_rows(base), run_ts)
 
 
-def run_daily_loads(spark: SparkSession, root: str) -> None:
-    """Run the scheduled load for every snapshot day in order, one run at a time.
+def run_daily_loads(spark: SparkSession, root: str, warehouse: str | None = None) -> str:
+    """Load every landed day that ``warehouse`` lacks, in order, one run at a time; returns the folder.
 
-    Committed loads are skipped, so running again after a stop resumes.
+    The folder alone says what is done, so a new process given the same one
+    loads only new days and resumes a day that was stopped halfway.
     """
-    def run() -> bool:
-        prepare(spark)
-        wh = os.path.join(warehouse_root(spark, root), "daily")
-        with WarehouseLock(spark, wh):
-            for day in api.api_days(spark, root):
-                load_day(spark, root, day)
-        return True
-    workspace.memo_value(spark, root, "warehouse_daily_loaded", run)
+    prepare(spark)
+    warehouse = warehouse or daily_root(spark, root)
+    days = sorted(r[0] for r in api.landed_posts(spark, root).select("snapshot_date").distinct().collect())
+    with WarehouseLock(spark, warehouse) as lock:
+        done = set(daily_fact_store(spark, warehouse).loads())
+        for day in days:
+            if _epoch(load_datetime(day)) not in done:
+                lock.renew()
+                load_day(spark, root, day, warehouse)
+    return warehouse
 
 
 def reconcile_versions(history: DataFrame, snapshots: DataFrame, id_col: str, last_index: int) -> DataFrame:
@@ -359,7 +397,7 @@ def build_dimension(spark: SparkSession, root: str, spec: DimensionSpec) -> Data
             rows = _company_snapshots(spec, rows)
         hist = scd2_rebuild(rows, [spec.id], load_time=load_time_sql())
         days = api.api_days(spark, root)
-        keyed = dense_number(hist, spec.key, "_load_index", spec.id)
+        keyed = dense_number(hist, spec.key, "_load_index", spec.id, cuts=id_ranges(rows.select(spec.id), spec.id))
         keyed.write.mode("overwrite").parquet(path)
         stored = spark.read.parquet(path)
         index = spark.createDataFrame([(d, i + 1) for i, d in enumerate(days)], "snapshot_date date, _d int")
@@ -384,7 +422,7 @@ def build_fact(spark: SparkSession, root: str) -> DataFrame:
         index = spark.createDataFrame([(d, i + 1) for i, d in enumerate(days)], "snapshot_date date, _load_index int")
         facts = fact_rows_with(base.join(F.broadcast(index), "snapshot_date"), ["_load_index"])
         first = facts.groupBy(*FactStore.VALUE_COLUMNS).agg(F.min("_load_index").alias("_load_index"))
-        keyed = dense_number(first, "JobPostKey", "_load_index", "JobPostId")
+        keyed = dense_number(first, "JobPostKey", "_load_index", "JobPostId", cuts=id_ranges(base.select(F.col("id")), "id"))
         keyed.select("JobPostKey", *FactStore.VALUE_COLUMNS).write.mode("overwrite").parquet(path)
 
     prepare(spark)
@@ -426,12 +464,11 @@ dim_values = _dim_query("Values")
 def run_fact_loads(spark: SparkSession, root: str) -> FactStore:
     """Append each day's fact rows in order: rows already stored are skipped, new ones get keys.
 
-    Shares its store with the scheduled daily load, so whichever runs first
-    does the work and the other finds the loads committed.
+    The table is apart from the scheduled load's, whose fact waits for its dimensions.
     """
     def run() -> FactStore:
         prepare(spark)
-        store = daily_fact_store(spark, root)
+        store = FactStore(spark, os.path.join(warehouse_root(spark, root), "fact_posts"))
         base = api.api_posts_base(spark, root)
         for day in api.api_days(spark, root):
             store.apply(fact_rows(base.where(F.col("snapshot_date") == F.lit(day))), load_datetime(day))
@@ -547,14 +584,14 @@ def market_overview(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the daily loads in order and report versions opened and closed per day and table."""
-    run_daily_loads(spark, root)
+    warehouse = run_daily_loads(spark, root)
     rows = []
     for day in api.api_days(spark, root):
         load = _epoch(load_datetime(day))
         for spec in DIMENSIONS:
-            opened, closed = daily_store(spark, root, spec).load_stats(load)
+            opened, closed = daily_store(spark, warehouse, spec).load_stats(load)
             rows.append((day, spec.name, opened, closed))
-        rows.append((day, "Fact", daily_fact_store(spark, root).load_count(load), 0))
+        rows.append((day, "Fact", daily_fact_store(spark, warehouse).load_count(load), 0))
     return spark.createDataFrame(rows, "snapshot_date date, TargetTable string, Opened bigint, Closed bigint")
 
 

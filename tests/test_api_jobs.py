@@ -44,6 +44,10 @@ def test_post_change_detection_against_python(spark, small):
     by_day = defaultdict(dict)
     for r in base:
         d = r.asDict()
+        if d["company"]:
+            d["company"] = {k: v if k not in ("awards", "perks", "values") or v is None else
+                            [x and {n: y for n, y in x.asDict().items() if n != "icon"} for x in v]
+                            for k, v in d["company"].asDict().items() if k != "images"}
         by_day[d.pop("snapshot_date")][d["id"]] = d
     days = sorted(by_day)
     want = set()

@@ -5,6 +5,7 @@ import pytest
 
 from hirescope.operators.history import (
     dense_number,
+    id_ranges,
     load_audit,
     scd2_bootstrap,
     scd2_merge,
@@ -146,7 +147,7 @@ def test_store_rejects_repeated_keys(spark, tmp_path):
 def test_dense_number_matches_row_number(spark):
     rows = [(g, i) for g in (1, 2, 3) for i in random.Random(5).sample(range(10_000_000), 50)]
     df = spark.createDataFrame(rows, "g int, id bigint")
-    got = dense_number(df, "n", "g", "id", start=100, bucket_width=1 << 16)
+    got = dense_number(df, "n", "g", "id", start=100, cuts=id_ranges(df, "id", 20))
     want = {(g, i): n for n, (g, i) in enumerate(sorted(rows), start=101)}
     assert {(r.g, r.id): r.n for r in got.collect()} == want
 
@@ -187,3 +188,12 @@ def test_changed_column_type_is_refused(spark):
     b = spark.createDataFrame([(1, 2)], "k bigint, v bigint")
     with pytest.raises(TypeError):
         evolve_schema(a, b)
+
+
+@pytest.mark.parametrize("ids", [range(1, 401), [7 ** k % (1 << 62) for k in range(400)], [5] * 400])
+def test_ranges_hold_few_rows_wherever_ids_lie(spark, ids):
+    df = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    cuts = id_ranges(df, "id", 50)
+    sizes = [sum(a <= i < b for i in set(ids)) for a, b in zip([float("-inf"), *cuts], [*cuts, float("inf")])]
+    assert sum(sizes) == len(set(ids)) and max(sizes) <= 60
+    assert id_ranges(df, "id", 400) == []

@@ -1,5 +1,6 @@
 """The star schema: one-pass builds equal the scheduled daily loads; the report equals its SQL."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirescope.plans import warehouse as W
@@ -16,11 +17,11 @@ def test_rebuilt_tables_equal_daily_loads(spark, small):
     assert report.where(F.col("Opened") < 0).count() == 0
     for spec in W.DIMENSIONS:
         rebuilt = W.dimension_table(spark, small, spec.name)
-        daily = W.daily_store(spark, small, spec).read().select(*rebuilt.columns)
+        daily = W.daily_store(spark, W.daily_root(spark, small), spec).read().select(*rebuilt.columns)
         assert rebuilt.exceptAll(daily).count() == 0, spec.name
         assert daily.exceptAll(rebuilt).count() == 0, spec.name
     fact = W.build_fact(spark, small)
-    daily_fact = W.daily_fact_store(spark, small).read().select(*fact.columns)
+    daily_fact = W.daily_fact_store(spark, W.daily_root(spark, small)).read().select(*fact.columns)
     assert fact.exceptAll(daily_fact).count() == 0 and daily_fact.exceptAll(fact).count() == 0
     opened = {r.TargetTable: r.Opened for r in report.groupBy("TargetTable").agg(F.sum("Opened").alias("Opened")).collect()}
     assert opened["Fact"] == fact.count()
@@ -40,3 +41,21 @@ def test_surrogate_keys_unique(spark, small):
     for spec in W.DIMENSIONS:
         d = W.dimension_table(spark, small, spec.name)
         assert d.select(spec.key).distinct().count() == d.count()
+
+
+def test_new_day_is_loaded_alone_and_a_stale_lock_is_taken_over(spark, small, tmp_path):
+    landed = spark.read.parquet(f"{small}/api_posts.parquet")
+    days = sorted(r[0] for r in landed.select("snapshot_date").distinct().collect())[:2]
+    source, warehouse = tmp_path / "landed", str(tmp_path / "warehouse")
+    landed.where(F.col("snapshot_date") == F.lit(days[0])).write.parquet(f"{source}/api_posts.parquet")
+    W.run_daily_loads(spark, str(source), warehouse)
+    assert len(W.daily_fact_store(spark, warehouse).loads()) == 1
+    landed.where(F.col("snapshot_date") == F.lit(days[1])).write.mode("append").parquet(f"{source}/api_posts.parquet")
+    with W.WarehouseLock(spark, warehouse):
+        with pytest.raises(RuntimeError):
+            W.run_daily_loads(spark, str(source), warehouse)
+        with W.WarehouseLock(spark, warehouse, expires=-1):
+            pass
+    W.run_daily_loads(spark, str(source), warehouse)
+    stores = [W.daily_fact_store(spark, warehouse), *[W.daily_store(spark, warehouse, spec) for spec in W.DIMENSIONS]]
+    assert {len(s.loads()) for s in stores} == {2}
