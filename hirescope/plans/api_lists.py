@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope import workspace
@@ -22,7 +22,9 @@ from hirescope.operators import nested
 from hirescope.operators.history import scd2_rebuild
 from hirescope.operators.quality import raise_if_any
 from hirescope.plans import api
-from hirescope.plans.common import SOURCE_API, load_time, load_time_sql, prepare, run_parallel
+from hirescope.plans.common import SOURCE_API, load_datetime, load_time, load_time_sql, prepare, run_parallel
+from hirescope.plans.store import HistoryStore
+from hirescope.sources.schemas import GEOCODE
 
 # Post lists: entity name, array column, struct fields to keep (None for plain strings).
 JOB_LISTS = {
@@ -249,3 +251,46 @@ def api_company_history(spark: SparkSession, root: str) -> DataFrame:
     bases = {**base_tables(spark, root, "company"), **base_tables(spark, root, "company_lists")}
     hist = {e: list_history(spark, root, e, b, "companyId") for e, b in bases.items()}
     return _history_summary(hist, "companyId")
+
+
+def _offices(locations: str) -> Column:
+    """A post's locations with the address parsed; a broken address, and a location without any value, is NULL."""
+    parsed = F.transform(locations, lambda x: F.struct(
+        x["id"].alias("id"), x["comment"].alias("comment"), x["founded"].alias("founded"), x["teamSize"].alias("teamSize"),
+        nested.parse_geocode(x["address"]).alias("address")))
+
+    def known(value: Column, fields: list[str]) -> Column:
+        return F.coalesce(*[F.when(value[f].isNotNull(), True) for f in fields])
+
+    checked = F.transform(parsed, lambda x: x.withField("address", F.when(known(x["address"], GEOCODE.fieldNames()), x["address"])))
+    return F.transform(checked, lambda x: F.when(known(x, ["id", "comment", "founded", "teamSize", "address"]), x))
+
+
+def api_locations_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of the posts' office locations, one row for each version and office.
+
+    Each day is merged with one column per office slot; a day whose longest
+    list is longer adds columns.  Active ids are checked against the day's.  A
+    version without offices has one row without a slot.
+    """
+    prepare(spark)
+    clean = api.posts_clean(spark, root)
+    widths = {r[0]: max(1, r[1] or 0) for r in clean.groupBy("snapshot_date").agg(F.max(F.size("locations"))).collect()}
+    store = HistoryStore(spark, workspace.table_path(spark, root, "api_locations_history"), ["id"])
+    for day in sorted(widths):
+        posts = clean.where(F.col("snapshot_date") == F.lit(day)).select("id", "companyId", "postedAt", _offices("locations").alias("o"))
+        slots = [F.get("o", F.lit(i)).alias(f"location_{i}") for i in range(widths[day])]
+        store.apply(posts.select("id", "companyId", "postedAt", *slots), load_datetime(day), unique=True)
+    history = store.read()
+    offices = F.array_compact(F.array(*[
+        F.when(F.col(f"location_{i}").isNotNull(), F.struct(F.lit(i).alias("Slot"), F.col(f"location_{i}").alias("o")))
+        for i in range(max(widths.values()))]))
+    rows = history.select("id", "companyId", F.explode_outer(offices).alias("s"), "IsActive", "StartDate", "EndDate")
+    office, address = F.col("s.o"), F.col("s.o.address")
+    return rows.select(
+        "id", "companyId", F.col("s.Slot").alias("Slot"), office["id"].alias("LocationId"), office["comment"].alias("Comment"),
+        office["founded"].alias("Founded"), office["teamSize"].alias("TeamSize"),
+        address["formatted_address"].alias("FormattedAddress"), address["place_id"].alias("PlaceId"),
+        address["geometry"]["location_type"].alias("LocationType"),
+        address["geometry"]["location"]["lat"].try_cast("double").alias("Latitude"),
+        address["geometry"]["location"]["lng"].try_cast("double").alias("Longitude"), "IsActive", "StartDate", "EndDate")

@@ -1,13 +1,16 @@
 """API jobs checked against brute-force computations over the same rows."""
 
 import datetime as dt
+import json
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirescope.operators.history import scd2_rebuild
-from hirescope.plans import api, api_reports
+from hirescope.plans import api, api_lists, api_reports
 from hirescope.plans.common import load_time_sql
+from hirescope.sources.schemas import API_POST_ROW
 
 
 def test_history_daily_merges_equal_one_pass_rebuild(spark, small):
@@ -132,3 +135,34 @@ def test_clean_day_matches_the_all_days_build(spark, small, tmp_path):
     assert spark.read.parquet(f"{target}/api_posts_base").count() == (
         api.api_posts_base(spark, small).where(F.col("snapshot_date").isin(days[:2])).count())
     assert again.count() > 0
+
+
+@pytest.fixture(scope="module")
+def two_days(spark, tmp_path_factory):
+    """Two days of posts, made up for the tests: one gains an office, one has none, one leaves."""
+    address = json.dumps({"formatted_address": "Main St 1", "place_id": "p1", "geometry": {"location": {"lat": 42.5, "lng": 23}}})
+    first = {"id": 5, "address": address, "comment": None, "founded": "1999", "teamSize": "10"}
+    second = {"id": 6, "address": "{broken", "comment": "new", "founded": None, "teamSize": None}
+    empty = {"id": None, "address": "", "comment": None, "founded": None, "teamSize": None}
+    a, b = dt.date(2026, 5, 1), dt.date(2026, 5, 2)
+    company = {"id": 9, "brand": "A &amp; B", "awards": [{"icon": "i", "title": "t"}]}
+    rows = [(1, a, [first]), (1, b, [first, second]), (2, a, None), (2, b, [empty]), (3, a, [first]), (4, a, []), (4, b, [])]
+    posts = [{"id": i, "snapshot_date": d, "companyId": 9, "postedAt": 1, "title": "Cook", "locations": where,
+              "company": {**company, "awards": [{"icon": str(d), "title": "t"}]}} for i, d, where in rows]
+    folder = str(tmp_path_factory.mktemp("posts"))
+    spark.createDataFrame(posts, API_POST_ROW).write.parquet(f"{folder}/api_posts.parquet")
+    return folder
+
+
+def test_locations_history_adds_offices(spark, two_days):
+    got = sorted((r.id, r.StartDate.day, r.Slot is not None and r.Slot, r.LocationId, r.FormattedAddress, r.Latitude, r.IsActive)
+                 for r in api_lists.api_locations_history(spark, two_days).collect())
+    assert got == [(1, 1, 0, 5, "Main St 1", 42.5, False), (1, 2, 0, 5, "Main St 1", 42.5, True), (1, 2, 1, 6, None, None, True),
+                   (2, 1, False, None, None, None, True), (3, 1, 0, 5, "Main St 1", 42.5, False), (4, 1, False, None, None, None, True)]
+
+
+def test_icons_do_not_change_a_post(spark, two_days):
+    got = {r.id: r.Change for r in api_reports.post_change_detection(spark, two_days).collect()}
+    assert got == {1: "changed", 2: "changed", 3: "removed", 4: "unchanged"}
+    flat = api_reports.flatten_api_posts(spark, two_days).where("Family = 'post'")
+    assert [r.title for r in flat.collect()] == ["Cook"] * 7
