@@ -2,8 +2,11 @@
 
 A text's lines are cut into chunks where a rolling hash over the last line
 hashes says so, and around every long line.  The cuts depend on the lines
-alone, so a passage gets the same chunks wherever it stands.  Chunks whose
-hash repeats are compared byte by byte before anything is removed.
+alone, so a passage gets the same chunks wherever it stands.  Besides, the
+shortest run of lines that reaches LONG words is taken from every line onwards
+and from every line backwards.  Whatever its lines, a repeated passage of so
+many words consists of such runs.  Chunks and runs whose hash repeats are
+compared by a digest of their exact text before anything is removed.
 """
 
 from __future__ import annotations
@@ -16,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm.shingles import mixed, slices, word_hashes
+from hirescope.llm.shingles import _powers, distinct, mixed, slices, word_hashes
 from hirescope.llm.storage import sized, stored
 
-#: A line of so many words is a chunk by itself; shorter lines count only in chunks of several.
+#: Every repeated run of lines with so many words is found; a line of so many is a chunk by itself.
 LONG = 50
 #: Chunks of fewer words are left alone: headings, notices and greetings repeat without being copies.
 LEAST = 20
@@ -28,7 +31,7 @@ MEAN = 3
 
 
 def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(row, first line in the row, lines, hash) of each chunk of some texts that may be removed when it repeats."""
+    """(row, first line in the row, lines, hash) of each chunk and run of some texts that may be removed when it repeats."""
     ends = data == 10
     starts = np.zeros(len(data) + 1, bool)
     starts[1:] = ends
@@ -49,19 +52,30 @@ def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     begin = new_row | long | np.append(False, long[:-1]) | np.append(False, cut[:-1])
     first = np.flatnonzero(begin)
     count = np.diff(np.append(first, len(line)))
-    place = (np.arange(len(line)) - np.repeat(first, count)).astype(np.uint64)
-    chunk = np.add.reduceat(mixed(line + place * np.uint64(0x9E3779B97F4A7C15)), first)
-    size = np.add.reduceat(words, first)
+    total = np.append(0, np.cumsum(words))
+    size = total[first + count] - total[first]
     keep = (size >= LEAST) & ((count > 1) | (size >= LONG))
-    line_in_row = np.arange(len(line)) - np.searchsorted(row, row[first])[np.cumsum(begin) - 1]
-    return row[first][keep], line_in_row[first][keep], count[keep], chunk.view(np.int64)[keep]
+    # The shortest runs of LONG words within a row, from each line with words onwards and backwards.
+    at, row_start = np.arange(len(line)), np.searchsorted(row, row)
+    end = np.searchsorted(total, total[:-1] + LONG)
+    onwards = (words > 0) & (end <= np.searchsorted(row, row, "right"))
+    start = np.searchsorted(total, total[1:] - LONG, "right") - 1
+    backwards = (words > 0) & (start >= row_start)
+    first = np.concatenate([first[keep], at[onwards], start[backwards]])
+    count = np.concatenate([count[keep], (end - at)[onwards], (at + 1 - start)[backwards]])
+    spans = distinct((first * (len(line) + 1) + count).astype(np.uint64)).astype(np.int64)
+    first, count = spans // (len(line) + 1), spans % (len(line) + 1)
+    up, down = _powers(len(line))
+    sums = np.append(np.uint64(0), np.cumsum(line * up))
+    h = mixed((sums[first + count] - sums[first]) * down[first])
+    return row[first], first - row_start[first], count, h.view(np.int64)
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` without the chunks of lines that stand elsewhere before, and n_removed, the lines taken.
+    """``documents`` without the runs of lines that stand elsewhere before, and n_removed, the lines taken.
 
     ``documents`` needs doc_id and text; other columns stay, and one called
-    n_removed is replaced.  A chunk stays in the row with the smallest doc_id,
+    n_removed is replaced.  A run stays in the row with the smallest doc_id,
     at its first place there.  Rows repeated with the same id and text keep the
     same lines.  Null and empty texts stay as they are.
     """
@@ -77,32 +91,35 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
                                                  ["row", "doc_id", "line", "lines", "h"])
 
     found = stored(documents.select(row.alias("row"), "doc_id", "text").mapInArrow(
-        chunks, "row long, doc_id long, line long, lines long, h long").distinct(), "line-chunks")
+        chunks, "row long, doc_id long, line long, lines long, h long"), "line-chunks")
     repeated = found.groupBy("h").count().where("count > 1").select("h")
     spots = found.join(sized(stored(repeated, "repeated-chunks")), "h").groupBy("row").agg(
-        F.collect_list(F.struct("line", "lines", "h")).alias("spots"))
+        F.collect_set(F.struct("line", "lines")).alias("spots"))
     text_lines = F.split("text", "\n", -1)
-    texts = F.transform("spots", lambda s: F.struct(s["line"].alias("line"), s["lines"].alias("lines"), s["h"].alias("h"), F.array_join(
-        F.slice(F.col("_lines"), (s["line"] + 1).cast("int"), s["lines"].cast("int")), "\n").alias("bytes")))
+    texts = F.transform("spots", lambda s: F.struct(s["line"].alias("line"), s["lines"].alias("lines"), F.unhex(F.sha2(F.array_join(
+        F.slice(F.col("_lines"), (s["line"] + 1).cast("int"), s["lines"].cast("int")), "\n"), 256)).alias("digest")))
     marked = documents.select("doc_id", "text", row.alias("row")).join(sized(stored(spots, "chunk-spots")), "row")
     whole = stored(marked.withColumn("_lines", text_lines).select("row", "doc_id", texts.alias("spot"))
                    .select("row", "doc_id", F.explode_outer("spot").alias("spot")).select("row", "doc_id", "spot.*").distinct(), "chunk-texts")
     place = F.struct("doc_id", "row", "line")
-    first = whole.groupBy("h", "bytes").agg(F.min(place).alias("first"))
-    taken = (whole.join(first, ["h", "bytes"]).where(~place.eqNullSafe(F.col("first")))
-             .groupBy("row").agg(F.collect_list(F.struct("line", "lines")).alias("_taken")))
+    first = whole.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("places")).where("places > 1").drop("places")
+    # Where a run overlaps its own first place, the lines of that place stay.
+    begin = F.when(F.col("row") == F.col("first.row"), F.greatest(F.col("line"), F.col("first.line") + F.col("lines"))).otherwise(F.col("line"))
+    spans = (whole.join(first, "digest").where(~place.eqNullSafe(F.col("first")))
+             .select("row", begin.alias("begin"), (F.col("line") + F.col("lines") - 1).alias("end")).where("begin <= end"))
+    taken = spans.groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans")).select("row", F.array_distinct(
+        F.flatten(F.transform("spans", lambda s: F.sequence(s["begin"], s["end"])))).alias("_taken"))
 
     @F.pandas_udf("string")
     def without(text: pd.Series, taken: pd.Series) -> pd.Series:
-        def left(t: str, spans: list[dict]) -> str:
-            gone = {k for s in spans for k in range(s["line"], s["line"] + s["lines"])}
+        def left(t: str, lines: np.ndarray) -> str:
+            gone = set(lines.tolist())
             return "\n".join(x for k, x in enumerate(t.split("\n")) if k not in gone)
         return pd.Series([left(t, s) for t, s in zip(text, taken)], dtype=object)
 
     joined = documents.withColumn("row_", row).join(sized(stored(taken.withColumnRenamed("row", "row_"), "taken-lines")), "row_", "left")
-    removed = F.coalesce(F.aggregate("_taken", F.lit(0).cast("long"), lambda a, s: a + s["lines"]), F.lit(0).cast("long"))
     same = joined.where("_taken is null").withColumn("n_removed", F.lit(0).cast("long"))
-    less = joined.where("_taken is not null").withColumn("n_removed", removed).withColumn("text", without("text", "_taken"))
+    less = joined.where("_taken is not null").withColumn("n_removed", F.size("_taken").cast("long")).withColumn("text", without("text", "_taken"))
     return less.unionByName(same).select(*documents.columns, "n_removed")
 
 

@@ -85,6 +85,21 @@ def test_repeated_passages_stay_once(spark, odd, empty):
     assert lines.remove_repeated_lines(empty).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [(30, 30), (49, 1), (18, 18, 18), (5,) * 11, (40, 3, 0, 45, 7)])
+def test_repeated_passages_of_short_lines_stay_once(spark, sizes):
+    passage = "\n".join(prose(700 + k, n) for k, n in enumerate(sizes))
+    docs = spark.createDataFrame([(k, f"{prose(50 + k, 12)}\n{passage}\n{prose(80 + k, 9)}") for k in range(12)], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in lines.remove_repeated_lines(docs).collect()}
+    assert got[0] == (docs.first().text, 0)
+    assert all(got[k] == (f"{prose(50 + k, 12)}\n{prose(80 + k, 9)}", len(sizes)) for k in range(1, 12))
+
+
+def test_a_run_that_overlaps_its_first_place_stays_whole_there(spark):
+    line = prose(9, 10)
+    got = lines.remove_repeated_lines(spark.createDataFrame([(1, "\n".join([line] * 12))], "doc_id long, text string")).first()
+    assert (got.text, got.n_removed) == ("\n".join([line] * 5), 7)
+
+
 def test_license_places(spark, empty):
     docs = spark.createDataFrame([(1, "The MIT License, MIT-license. mit x license"), (2, None), (3, "Apache"), (4, "GNU General Public License")],
                                  "doc_id long, text string")
