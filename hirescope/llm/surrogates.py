@@ -35,7 +35,7 @@ _NAMES = "|".join(n for names in GIVEN.values() for n in names)
 _TITLED = "|".join(t.replace(".", "\\.?") for t in TITLES)
 #: What is detected, in order of precedence; each pattern matches one entity and has no group.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,6}\.[A-Za-z]{2,24}",
+    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,6}\.[A-Za-z]{2,24}",
     "key": r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{32,64})\b",
     "secret": r"(?<![0-9A-Za-z_/+-])(?=[0-9A-Za-z_/+-]{16})(?<=(?:token|key|secret|password)[\"']?\s?[=:]\s?[\"']?)[0-9A-Za-z_/+-]{16,256}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",

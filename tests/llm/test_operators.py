@@ -120,6 +120,13 @@ def test_surrogates_are_consistent_and_distinct(spark, odd, empty):
     assert surrogates.pseudonymize(empty, "key").count() == 0
 
 
+@pytest.mark.parametrize("text, hidden", [
+    ("_bob@corp.example.com_", "bob@"), ("--bob@corp.example.com", "bob@"), ("see %20bob@corp.example.com", "bob@"), ("so .bob@corp.example.com", "bob@")])
+def test_addresses_after_punctuation_are_replaced(spark, text, hidden):
+    got = surrogates.pseudonymize(spark.createDataFrame([(1, text)], "doc_id long, text string"), "key").first()
+    assert hidden not in got.text and "corp" not in got.text and got.kinds == ["email"] and len(got.text) == len(text)
+
+
 def test_context_trees_give_probabilities(odd, empty):
     rows = {r.doc_id: r for r in context_trees.score_texts(odd, odd).collect()}
     assert len(rows) == 12 and all(r.score < 0 for r in rows.values()) and rows[0].n_tokens == 1
