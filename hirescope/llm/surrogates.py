@@ -37,7 +37,7 @@ _TITLED = "|".join(t.replace(".", "\\.?") for t in TITLES)
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,6}\.[A-Za-z]{2,24}",
     "key": r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{32,64})\b",
-    "secret": r"(?<![0-9A-Za-z_/+-])(?=[0-9A-Za-z_/+-]{16})(?<=(?:token|key|secret|password)[\"']?\s?[=:]\s?[\"']?)[0-9A-Za-z_/+-]{16,256}",
+    "secret": r"(?<![0-9A-Za-z_/+-])(?=[0-9A-Za-z_/+-]{16})(?<=(?:token|key|secret|password)[\"']?\s?[=:]\s?[\"']?)[0-9A-Za-z_/+-]{16,}+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<![\d-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?![\d-]*\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ -]?\d{2,4}){3,4}(?!\d)",

@@ -127,6 +127,13 @@ def test_addresses_after_punctuation_are_replaced(spark, text, hidden):
     assert hidden not in got.text and "corp" not in got.text and got.kinds == ["email"] and len(got.text) == len(text)
 
 
+def test_long_secrets_are_replaced_to_their_end(spark):
+    secret = "".join(random.Random(4).choice("abcdefgh01234567") for _ in range(1000))  # made up for the test
+    got = surrogates.pseudonymize(spark.createDataFrame([(1, f"token={secret} end")], "doc_id long, text string"), "key").first()
+    assert got.text.startswith("token=") and got.text.endswith(" end") and len(got.text) == 1010 and got.kinds == ["secret"]
+    assert not any(secret[k:k + 12] in got.text for k in range(989))
+
+
 def test_context_trees_give_probabilities(odd, empty):
     rows = {r.doc_id: r for r in context_trees.score_texts(odd, odd).collect()}
     assert len(rows) == 12 and all(r.score < 0 for r in rows.values()) and rows[0].n_tokens == 1
