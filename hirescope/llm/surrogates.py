@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirescope.llm.given_names import given_names
 from hirescope.llm.storage import sized, stored
 
-#: Given names by gender and script, both to find names and to replace them.
+#: Given names by gender and script that replace others.
 GIVEN = {
     "female_latin": ["Alexandra", "Caroline", "Charlotte", "Christina", "Deborah", "Elizabeth", "Francesca", "Gabriela",
                      "Isabella", "Jennifer", "Margaret", "Michelle", "Patricia", "Stephanie", "Veronica", "Victoria"],
@@ -23,47 +24,85 @@ GIVEN = {
     "female_cyrillic": ["Александра", "Валентина", "Виктория", "Екатерина", "Елена", "Мария", "Надежда", "Татяна"],
     "male_cyrillic": ["Александър", "Борис", "Владимир", "Георги", "Димитър", "Иван", "Николай", "Петър"],
 }
-#: Titles before a family name.
-TITLES = ["Mr.", "Mrs.", "Ms.", "Herr", "Frau", "Señor", "Señora", "Madame", "Monsieur", "г-н", "г-жа"]
+#: Titles before a name; their dots may be missing.
+TITLES = ["Mr.", "Mrs.", "Ms.", "Miss", "Mx.", "Dr.", "Prof.", "Professor", "Doctor", "Sir", "Dame", "Lady", "Lord", "Rev.", "Herr", "Frau", "Señor",
+          "Señora", "Señorita", "Sr.", "Sra.", "Srta.", "Don", "Doña", "Dra.", "Madame", "Monsieur", "Mademoiselle", "Mme", "Mlle", "Signor", "Signora",
+          "Senhor", "Senhora", "Pan", "Pani", "г-н", "г-жа", "г-ца", "д-р", "проф.", "Д-р", "Проф.", "Г-н", "Г-жа", "господин", "госпожа"]
 #: Syllables of made-up family names, sixteen for each script.
 SYLLABLES = {
     "latin": ["ba", "den", "fi", "gor", "ha", "kel", "li", "mar", "no", "per", "ra", "sel", "to", "ven", "wi", "zan"],
     "cyrillic": ["ба", "ве", "го", "дан", "жи", "зо", "ка", "лин", "ма", "не", "пе", "ро", "сто", "та", "фи", "ян"],
 }
 
-_NAMES = "|".join(n for names in GIVEN.values() for n in names)
+_WORD = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+"
+_NEXT = r"(?=\p{Lu}[\p{L}'’])"
+_HEX = "[0-9A-Fa-f]{1,4}"
 _TITLED = "|".join(t.replace(".", "\\.?") for t in TITLES)
 #: What is detected, in order of precedence; each pattern matches one entity and has no group.
+#: The last three match titles and runs of capitalised words, word by word with the space behind; a table tells which are names.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,6}\.[A-Za-z]{2,24}",
     "key": r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{32,64})\b",
     "secret": r"(?<![0-9A-Za-z_/+-])(?=[0-9A-Za-z_/+-]{16})(?<=(?:token|key|secret|password)[\"']?\s?[=:]\s?[\"']?)[0-9A-Za-z_/+-]{16,}+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
-    "card": r"(?<![\d-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?![\d-]*\d)",
+    "ipv6": rf"(?<![\p{{L}}\p{{N}}:.])(?=[A-Fa-f]{{0,4}}[0-9:])(?=[A-Fa-f:]{{0,39}}[0-9])(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}(?::{_HEX}){{0,6}})?::(?:{_HEX}(?::{_HEX}){{0,6}})?)(?![\p{{L}}\p{{N}}:]|\.\d)",
+    "card": r"(?<![\d-])(?:\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?:[ -]?\d{3})?|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}|3[0689]\d{2}[ -]?\d{6}[ -]?\d{4})(?![\d-]*\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ -]?\d{2,4}){3,4}(?!\d)",
     "id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
-    "given": rf"\b(?=\p{{Lu}})(?:{_NAMES})(?= \p{{Lu}}\p{{Ll}})",
-    "family": rf"(?=\p{{Lu}}\p{{Ll}})(?<=(?<!\p{{L}})(?:{_TITLED}|{_NAMES}) )\p{{Lu}}\p{{Ll}}+\b",
+    "title": rf"(?<![\p{{L}}\p{{N}}])(?:{_TITLED}) {_NEXT}",
+    "word": rf"(?<![\p{{L}}\p{{N}}]){_WORD}(?: \p{{Lu}}\.)? {_NEXT}",
+    "last": rf"(?<= )\G{_WORD}",
 }
 ANY = "|".join(PATTERNS.values())
 _PREFIX = "^(AKIA|gh[pousr]_|sk-)"
 
 
-def _kind(entity: Column) -> Column:
-    """The kind of a matched entity; names are told by the lists."""
+def _name(entity: Column) -> Column:
+    """The name in a matched word, without an initial and the space behind it."""
+    return F.regexp_extract(entity, f"^{_WORD}", 0)
+
+
+def _kind(entity: Column, given: Column, named: Column, word: Column) -> Column:
+    """The kind of a matched entity, null for a word that is no name.
+
+    ``given`` is the kind of given name that the word is, ``named`` whether a
+    name or title before makes it a name, ``word`` whether it is one of a run of words.
+    """
     out = F.when(entity.rlike("@"), "email").when(entity.rlike(_PREFIX), "key")
-    out = out.when(entity.rlike(r"^(?=.*[0-9])(?=.*[A-Za-z])[0-9A-Za-z_/+-]{16,}$"), "secret")
-    for group, names in GIVEN.items():
-        out = out.when(entity.isin(names), group)
-    return (out.when(entity.rlike(r"^\p{IsCyrillic}"), "family_cyrillic").when(entity.rlike(r"^\p{L}"), "family_latin")
-            .when(entity.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip").when(F.length(F.regexp_replace(entity, r"\D", "")) == 16, "card")
+    out = out.when(entity.endswith(" ") & given.isNotNull(), given)
+    out = out.when(named & entity.rlike(r"^\p{IsCyrillic}"), "family_cyrillic").when(named, "family_latin").when(word, None)
+    return (out.when(entity.contains(":"), "ipv6").when(entity.rlike("[A-Za-z_/]"), "secret")
+            .when(entity.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip")
+            .when(entity.rlike(r"^\d") & (F.length(F.regexp_replace(entity, r"\D", "")) >= 14), "card")
             .when(entity.rlike(r"^\d{3}-\d{2}-\d{4}$"), "id").otherwise("phone"))
 
 
+def _spots(found: DataFrame, names: DataFrame) -> DataFrame:
+    """(_row, at, entity, kind) of everything matched; kind is null for words that are no names."""
+    title = lambda c: F.coalesce(c.rlike(f"^(?:{_TITLED}) $"), F.lit(False))
+    before = lambda i, k: F.when(i >= k, F.get("_found", i - k))
+    spots = found.select("_row", F.posexplode(F.transform("_found", lambda x, i: F.struct(
+        x.alias("entity"), before(i, 1).alias("before"), before(i, 2).alias("earlier")))).alias("at", "e")).select("_row", "at", "e.*")
+    part = lambda c: F.regexp_extract(c, r"^[\p{L}\p{M}]+", 0)
+    names = names.groupBy("name").agg(F.min("kind").alias("given"))
+    names = sized(stored(names, "given-names"))
+    spots = spots.withColumn("name", part(F.col("entity"))).join(names, "name", "left").drop("name")
+    spots = spots.withColumn("name", part(F.col("before"))).join(names.withColumnRenamed("given", "given_before"), "name", "left")
+    after = F.coalesce(F.col("before").endswith(" "), F.lit(False))
+    named = after & (title(F.col("before")) | F.col("given_before").isNotNull() | title(F.col("earlier")))
+    word = after | F.col("entity").endswith(" ")
+    kind = F.when(~title(F.col("entity")), _kind(F.col("entity"), F.col("given"), named, word))
+    return spots.select("_row", "at", "entity", kind.alias("kind"))
+
+
 def _canonical(entity: Column, kind: Column) -> Column:
     """What makes two spellings one entity: digits of numbers, e-mail without case."""
     return F.when(kind.isin("card", "phone", "id"), F.regexp_replace(entity, r"\D", "")).when(
-        kind == "email", F.lower(entity)).otherwise(entity)
+        kind.isin("email", "ipv6"), F.lower(entity)).when(_is_name(kind), _name(entity)).otherwise(entity)
+
+
+def _is_name(kind: Column) -> Column:
+    return kind.rlike("_(latin|cyrillic)$")
 
 
 def _pick(digest: Column, at, choices: Column, n: int) -> Column:
@@ -99,7 +138,8 @@ def surrogate(canonical: Column, kind: Column, attempt: Column, key: str) -> Col
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, canonical, attempt.cast("string")), 256)
     byte = lambda k: F.conv(F.substr(digest, F.lit(1 + 2 * k), F.lit(2)), 16, 10)
     out = F.when(kind == "ip", F.concat_ws(".", F.lit("10"), byte(0), byte(1), byte(2)))
-    out = out.when(kind == "card", _checked(_shaped(canonical, digest, F.lit(1))))
+    out = out.when(kind == "card", _checked(_shaped(canonical, digest, F.when(F.length(canonical) < 16, 2).otherwise(1))))
+    out = out.when(kind == "ipv6", F.concat_ws(":", F.lit("2001:db8"), *[F.substr(digest, F.lit(1 + 4 * k), F.lit(4)) for k in range(6)]))
     out = out.when(kind == "email", F.concat(_shaped(F.regexp_extract(canonical, r"^(.*)\.[^.]+$", 1), digest, F.lit(0)),
                                              F.regexp_extract(canonical, r"(\.[^.]+)$", 1)))
     for group, names in GIVEN.items():
@@ -144,31 +184,38 @@ def _rendered(entity: Column, kind: Column, replacement: Column) -> Column:
         c.rlike("[0-9]"), F.struct(F.concat(acc["out"], F.substr(replacement, acc["i"] + 1, F.lit(1))).alias("out"), (acc["i"] + 1).alias("i")))
         .otherwise(F.struct(F.concat(acc["out"], c).alias("out"), acc["i"].alias("i"))))["out"]
     return F.when(kind.isin("card", "phone", "id"), digits).when(
-        (kind == "email") & (entity == F.upper(entity)), F.upper(replacement)).otherwise(replacement)
+        (kind == "email") & (entity == F.upper(entity)), F.upper(replacement)).when(
+        _is_name(kind), F.concat(replacement, F.substr(entity, F.length(_name(entity)) + 1))).otherwise(replacement)
 
 
-def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
+def pseudonymize(documents: DataFrame, key: str, names: DataFrame | None = None) -> DataFrame:
     """``documents`` with every detected entity replaced, plus n_replaced and kinds.
 
     ``documents`` needs doc_id and text; its other columns stay, except that
     columns called n_replaced or kinds are replaced.  Null and empty texts stay
-    as they are with nothing replaced; repeated rows are all kept.
+    as they are with nothing replaced; repeated rows are all kept.  ``names``
+    (name, kind) holds the given names by which person names are found, with a
+    kind of GIVEN; without it, ``given_names`` does.
     """
+    names = given_names(documents.sparkSession) if names is None else names
     documents = documents.drop("n_replaced", "kinds")
     row = F.xxhash64("doc_id", "text")
     found = documents.select(row.alias("_row"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("_found"))
     found = stored(found.where(F.size("_found") > 0), "entities-found")
-    spots = found.select("_row", F.posexplode("_found").alias("at", "entity")).withColumn("kind", _kind(F.col("entity")))
-    spots = stored(spots.withColumn("canonical", _canonical(F.col("entity"), F.col("kind"))).distinct(), "entity-spots")
-    names = assign_surrogates(spots, key)
-    new = (spots.join(names, ["kind", "canonical"])
-           .select("_row", "at", "kind", _rendered(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("new"))
+    all_spots = stored(_spots(found, names).distinct(), "entity-spots")
+    spots = all_spots.where("kind is not null").withColumn("canonical", _canonical(F.col("entity"), F.col("kind")))
+    surrogates = assign_surrogates(spots, key)
+    new = spots.join(surrogates, ["kind", "canonical"]).select(
+        "_row", "at", "kind", _rendered(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("new"))
+    # Words that are no names stay as they are, in documents where something else is replaced.
+    others = all_spots.where("kind is null").join(spots.select("_row").distinct(), "_row", "left_semi")
+    new = (new.unionByName(others.select("_row", "at", "kind", F.col("entity").alias("new")))
            .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("_new"),
-                                F.array_sort(F.collect_set("kind")).alias("kinds")))
+                                F.array_sort(F.collect_set("kind")).alias("kinds"), F.count("kind").alias("_n")))
     new = sized(stored(new, "replacements"))
     pieces = F.zip_with(F.split("text", ANY, -1), F.col("_new.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     keyed = documents.withColumn("_row", row)
-    changed = (keyed.join(new, "_row").withColumn("text", F.array_join(pieces, "")).withColumn("n_replaced", F.size("_new").cast("long"))
+    changed = (keyed.join(new, "_row").withColumn("text", F.array_join(pieces, "")).withColumn("n_replaced", F.col("_n"))
                .select(*documents.columns, "n_replaced", "kinds"))
     none = F.array().cast("array<string>")
     clean = keyed.join(new.select("_row"), "_row", "left_anti").select(documents.columns)

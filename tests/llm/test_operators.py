@@ -134,6 +134,21 @@ def test_long_secrets_are_replaced_to_their_end(spark):
     assert not any(secret[k:k + 12] in got.text for k in range(989))
 
 
+def test_people_cards_and_addresses_of_all_forms_are_replaced(spark):
+    # All people and numbers are made up for the test.
+    texts = ["Yesterday John Smith met Maria Garcia.", "Dr. Weaver and Prof. Anders Unknown", "John F. Kennedy-Jones, Sinéad O'Brien and Peter O'Brien's dog",
+             "paid 3782 822463 10005 today", "from 2001:db8:0:1::7f to fe80::1, std::vector at 12:30:45", "New York Times, The Green House", "Иван Петров"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.pseudonymize(rows, "key").collect()}
+    for k, hidden in enumerate(["John Smith Maria Garcia", "Weaver Anders Unknown", "John Kennedy Jones Peter", "3782 822463 10005", "2001:db8:0:1::7f fe80::1", "", "Иван Петров"]):
+        assert not [x for x in hidden.split() if x in got[k].text], got[k].text
+    assert [got[k].n_replaced for k in range(7)] == [4, 3, 4, 1, 2, 0, 2]
+    assert got[0].text.startswith("Yesterday ") and " met " in got[0].text and " F. " in got[2].text and got[2].text.endswith("'s dog")
+    assert got[4].text.endswith(", std::vector at 12:30:45") and got[5].text == texts[5]
+    own = spark.createDataFrame([("Green", "male_latin")], "name string, kind string")
+    assert "House" not in {r.doc_id: r.text for r in surrogates.pseudonymize(rows, "key", own).collect()}[5]
+
+
 def test_context_trees_give_probabilities(odd, empty):
     rows = {r.doc_id: r for r in context_trees.score_texts(odd, odd).collect()}
     assert len(rows) == 12 and all(r.score < 0 for r in rows.values()) and rows[0].n_tokens == 1
