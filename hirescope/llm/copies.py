@@ -1,10 +1,11 @@
-"""Documents that share most of their five-word shingles, joined by multi-match prefixes.
-
-A document's prefix is its smallest shingle hashes.  Documents are compared only
-when they share several prefix tokens at once; how many depends on the expected
-number of candidates, which is estimated from the count of documents of like
-size.  Where more tokens must match, the prefix is drawn upon more often, so that
-a linked pair still meets.  Candidates are then compared by their whole sets.
+"""Documents that share most of their five-word shingles, joined by tokens drawn from their whole sets.
+
+A token is the smallest of a set's shingles in one of many random orders, so two
+sets have the same one with a chance of their Jaccard similarity, however their
+sizes differ.  Documents are compared only when several tokens match at once; how
+many depends on the expected number of candidates, which is estimated from the
+count of documents of like size.  Where more tokens must match, more are drawn, so
+that a linked pair still meets.  Candidates are then compared by their whole sets.
 """
 
 from __future__ import annotations
@@ -23,31 +24,40 @@ from hirescope.llm.storage import sized, stored
 
 #: Documents link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
-PREFIX = 128
-#: For so many tokens that must match at once, so many draws let a pair at the limit slip with a chance under 1e-9.
-DRAWS = {2: 36, 3: 56, 4: 84}
+#: For so many tokens that must match at once, so many draws let a pair at the limit slip with a chance under 1e-12.
+DRAWS = {2: 34, 3: 51, 4: 73}
 #: Documents of one family are compared in rooms of about this many shingles.
 ROOM = 1_000_000
 
 _SEEDS = mixed(np.arange(1, 1 + max(n * k for n, k in DRAWS.items()), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
+def set_tokens(s: np.ndarray) -> np.ndarray:
+    """For each seed, 32 bits of the set's smallest hash in that seed's order."""
+    low = np.full(len(_SEEDS), np.iinfo(np.uint64).max, np.uint64)
+    for k in range(0, len(s), 128):  # a part fits the processor's cache
+        h = s[k: k + 128, None] ^ _SEEDS
+        h *= _SEEDS
+        np.minimum(low, h.min(axis=0), out=low)
+    return mixed(low).astype(np.uint32)
+
+
 def set_digests(documents: DataFrame) -> DataFrame:
-    """(doc_id, n, k1, k2, prefix) of every row: set size, a 128-bit digest of the set, its smallest hashes."""
+    """(doc_id, n, k1, k2, tokens) of every row: set size, a 128-bit digest of the set, its tokens."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            n, k1, k2, prefix = [], [], [], []
+            n, k1, k2, tokens = [], [], [], []
             for _, s in shingle_sets(b.column(1)):
                 n.append(len(s))
                 k1.append(int(mixed(s).sum(dtype=np.uint64).view(np.int64)))
                 k2.append(int(mixed(s ^ _SEEDS[0]).sum(dtype=np.uint64).view(np.int64)))
-                prefix.append(s[:PREFIX].tobytes())
+                tokens.append(set_tokens(s).tobytes() if len(s) else b"")
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(n, pa.int64()), pa.array(k1, pa.int64()),
-                                              pa.array(k2, pa.int64()), pa.array(prefix, pa.binary())],
-                                             ["doc_id", "n", "k1", "k2", "prefix"])
+                                              pa.array(k2, pa.int64()), pa.array(tokens, pa.binary())],
+                                             ["doc_id", "n", "k1", "k2", "tokens"])
 
-    return documents.select("doc_id", "text").mapInArrow(digest, "doc_id long, n long, k1 long, k2 long, prefix binary")
+    return documents.select("doc_id", "text").mapInArrow(digest, "doc_id long, n long, k1 long, k2 long, tokens binary")
 
 
 def size_band(n):
@@ -56,30 +66,29 @@ def size_band(n):
 
 
 def tokens_to_match(counts: dict[int, int]) -> dict[int, int]:
-    """By size band, how many prefix tokens must match: more where more documents are candidates."""
+    """By size band, how many tokens must match: more where more documents are candidates."""
     near = {band: sum(counts.get(band + d, 0) for d in (-1, 0, 1)) for band in counts}
     return {band: min(4, max(2, math.ceil(math.log(n + 1) / math.log(25)))) for band, n in near.items()}
 
 
-def prefix_keys(sets: DataFrame, matches: dict[int, int]) -> DataFrame:
-    """(key, rep): one row for each draw of prefix tokens; neighbouring bands' numbers of tokens are served too."""
+def token_keys(sets: DataFrame, matches: dict[int, int]) -> DataFrame:
+    """(key, rep): one row for each draw of tokens; neighbouring bands' numbers of tokens are served too."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out, reps = [], []
-            for rep, band, prefix in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2)):
-                tokens = np.frombuffer(prefix.as_buffer(), np.uint64)
+            for rep, band, drawn in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2)):
+                tokens = np.frombuffer(drawn.as_buffer(), np.uint32).astype(np.uint64)
                 for k in sorted({matches[x] for x in (band - 1, band, band + 1) if x in matches}):
-                    drawn = ((tokens[:, None] ^ _SEEDS[: k * DRAWS[k]]) * _SEEDS[: k * DRAWS[k]]).min(axis=0).reshape(-1, k)
                     h = np.arange(DRAWS[k], dtype=np.uint64) + np.uint64(k << 32)
-                    for column in drawn.T:
+                    for column in tokens[: k * DRAWS[k]].reshape(-1, k).T:
                         h = mixed(h ^ column)
                     out.append(h.view(np.int64))
                     reps.append(np.full(len(h), rep))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out)), pa.array(np.concatenate(reps))], ["key", "rep"])
 
-    return sets.select("rep", "band", "prefix").mapInArrow(keys, "key long, rep long")
+    return sets.select("rep", "band", "tokens").mapInArrow(keys, "key long, rep long")
 
 
 def links_among(reps: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -145,11 +154,11 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     compared once.  Rows without an id are left out; a repeated row counts once.
     """
     digests = stored(set_digests(documents.where("doc_id is not null")), "set-digests")
-    sets = stored(digests.where("n > 0").groupBy("k1", "k2", "n").agg(F.min(F.struct("doc_id", "prefix")).alias("first"))
-                  .select("k1", "k2", "n", F.col("first.doc_id").alias("rep"), F.col("first.prefix").alias("prefix"),
+    sets = stored(digests.where("n > 0").groupBy("k1", "k2", "n").agg(F.min(F.struct("doc_id", "tokens")).alias("first"))
+                  .select("k1", "k2", "n", F.col("first.doc_id").alias("rep"), F.col("first.tokens").alias("tokens"),
                           size_band(F.col("n")).alias("band")), "distinct-sets")
     counts = {r["band"]: r["count"] for r in sets.groupBy("band").count().collect()}  # at most one band for each power of 4/3
-    keys = prefix_keys(sets, tokens_to_match(counts))
+    keys = token_keys(sets, tokens_to_match(counts))
     # The running minimum of rows in order is their first: one shuffle, and no group is held in memory.
     along = Window.partitionBy("key").orderBy("rep").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     families = components(keys.select(F.min("rep").over(along).alias("a"), F.col("rep").alias("b")).where("a < b").distinct())
@@ -157,7 +166,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         sets.groupBy("rep").agg(F.max("n").alias("n")), "rep"), "families")
     found = components(similar_links(documents, members))
     classes = sets.select("k1", "k2", "n", "rep").join(found.withColumnRenamed("node", "rep"), "rep", "left")
-    return (digests.drop("prefix").distinct().join(sized(stored(classes, "classes")), ["k1", "k2", "n"], "left").select(
+    return (digests.drop("tokens").distinct().join(sized(stored(classes, "classes")), ["k1", "k2", "n"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "rep", "doc_id").alias("component_id")))
 
 

@@ -52,6 +52,19 @@ def test_near_copies_match_all_pairs(odd, empty):
     assert copies.similar_documents(empty).count() == 0
 
 
+def test_nested_sets_meet_as_often_as_their_similarity_says(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for k in range(300):
+        whole = np.sort(rng.integers(0, 1 << 63, 1000, dtype=np.uint64))
+        part = np.sort(rng.permutation(whole)[:750])
+        rows += [(2 * k + i, 0, bytearray(copies.set_tokens(s).tobytes())) for i, s in enumerate((whole, part))]
+    sets = spark.createDataFrame(rows, "rep long, band int, tokens binary")
+    for k, draws in copies.DRAWS.items():
+        met = copies.token_keys(sets, {0: k}).groupBy("key", F.floor(F.col("rep") / 2)).count().where("count = 2").count()
+        assert abs(met / 300 / draws - 0.75**k) < 0.02 and (1 - 0.75**k) ** draws < 1e-12
+
+
 def test_ids_are_those_of_the_tokenizer(odd, empty):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
