@@ -5,11 +5,14 @@ what counts is the share of an item's five-word shingles that a document holds.
 Items are partitioned by size.  Each partition keeps as many of an item's
 smallest shingle hashes as make sure that a document holding the asked share of
 the item holds one of them.  Documents that do are then compared with the item
-shingle by shingle.  All steps are DataFrame functions.
+shingle by shingle.  An item of fewer than five words is one shingle, and
+documents then have their runs of that length too.  All steps are DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,18 +22,30 @@ WORDS = 5
 SHARE = 0.75
 
 
-def _shingles(text, of):
-    """Distinct five-word shingles as ``of`` their words; of shorter texts the whole sequence."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), "[ \\t\\n\\x0B\\f\\r]+"), "")
-    return words, lambda w: F.array_distinct(
-        F.when(F.size(w) >= WORDS, F.transform(F.sequence(F.lit(0), F.size(w) - WORDS),
-                                               lambda i: of(*[F.get(w, i + k) for k in range(WORDS)])))
-        .when(F.size(w) > 0, F.array(of(F.lit("whole"), F.array_join(w, " ")))).otherwise(F.array()))
+def _words(text):
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), "[ \\t\\n\\x0B\\f\\r]+"), "")
+
+
+def _runs(w, n: int, of):
+    """Every run of n words as ``of`` them; none if there are fewer."""
+    return F.when(F.size(w) >= n, F.transform(F.sequence(F.lit(0), F.size(w) - n), lambda i: of(*[F.get(w, i + k) for k in range(n)])))
+
+
+def _with_shingles(table: DataFrame, keep: list[str], of, name: str, short: Sequence[int] = ()) -> DataFrame:
+    """Distinct five-word shingles as ``of`` their words; of shorter texts the whole sequence. Also all runs of the ``short`` lengths."""
+    whole = lambda *words: of(F.lit("whole"), F.concat_ws(" ", *words))
+    w = F.col("_w")
+    shingles = _runs(w, WORDS, of)
+    shingles = F.coalesce(shingles, F.when(F.size(w) > 0, F.array(whole(w))).otherwise(F.array()))
+    if short:
+        shingles = F.concat(shingles, *[F.coalesce(_runs(w, n, whole), F.array()) for n in short])
+    return table.select(*keep, _words(F.col("text")).alias("_w")).select(*keep, F.array_distinct(shingles).alias(name))
 
 
-def _with_shingles(table: DataFrame, keep: list[str], of, name: str) -> DataFrame:
-    words, shingles = _shingles(F.col("text"), of)
-    return table.select(*keep, words.alias("_w")).select(*keep, shingles(F.col("_w")).alias(name))
+def short_lengths(items: DataFrame) -> list[int]:
+    """The numbers of words under five that items have."""
+    sizes = items.select(F.size(_words(F.col("text"))).alias("n")).where((F.col("n") > 0) & (F.col("n") < WORDS))
+    return sorted(r.n for r in sizes.distinct().collect())
 
 
 def item_sketches(items: DataFrame, share: float = SHARE) -> DataFrame:
@@ -52,19 +67,20 @@ def find_leaks(documents: DataFrame, items: DataFrame, share: float = SHARE) ->
 
     ``documents`` needs doc_id and text, ``items`` item_id and text; other
     columns are ignored.  Texts are lower-cased and split at white space.  An
-    item of fewer than five words is found only where it is the whole text.
+    item of fewer than five words is found wherever its words stand in a row.
     Null and empty texts hold nothing and are never found; rows without an id
     aren't reported; repeated rows give one result.
     """
     documents, items = documents.where("doc_id is not null"), items.where("item_id is not null")
+    short = short_lengths(items)
     sketches = sized(stored(item_sketches(items, share), "item-sketches"))
     # explode() would add a filter on the array's size and so compute the array twice; the join drops nulls anyway.
-    hashed = _with_shingles(documents, ["doc_id"], F.xxhash64, "s").select("doc_id", F.explode_outer("s").alias("h"))
+    hashed = _with_shingles(documents, ["doc_id"], F.xxhash64, "s", short).select("doc_id", F.explode_outer("s").alias("h"))
     candidates = hashed.join(sketches, "h").select("doc_id", "item_id").distinct()
     candidates = sized(stored(candidates, "leak-candidates"))
     wanted = items.select("item_id", F.col("text").alias("item_text")).join(candidates, "item_id")
     pairs = documents.select("doc_id", "text").join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    whole = _with_shingles(pairs, ["doc_id"], _joined, "held")
+    whole = _with_shingles(pairs, ["doc_id"], _joined, "held", short)
     parts = _with_shingles(wanted.select("doc_id", "item_id", F.col("item_text").alias("text")), ["doc_id", "item_id"],
                            _joined, "item")
     held = F.size(F.array_intersect("item", "held")) / F.size("item")

@@ -87,6 +87,15 @@ def test_leaks_are_found_inside_long_texts(spark, odd, empty):
     assert decontaminate.find_leaks(empty, items).count() == 0 and decontaminate.find_leaks(odd, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_inside_longer_texts(spark):
+    docs = spark.createDataFrame([(1, "So the answer is Forty  two, they say."), (2, "forty two"), (3, "two, forty"), (4, "blue whale"), (5, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, "forty two,"), (2, "the answer is forty"), (3, "Blue"), (4, "whale blue"), (5, "so the answer is forty two,")],
+                                  "item_id long, text string")
+    got = sorted(map(tuple, decontaminate.find_leaks(docs, items).collect()))
+    assert got == [(1, 1, 1.0), (1, 2, 1.0), (1, 5, 1.0), (4, 3, 1.0)]
+
+
 def test_repeated_passages_stay_once(spark, odd, empty):
     passage = prose(5, 70)
     docs = spark.createDataFrame([(k, f"{prose(50 + k, 12)}\n{passage}\n{prose(80 + k, 9)}") for k in range(4)], "doc_id long, text string")
