@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hirescope.llm.storage import sized, stored
 
 #: A node with more conversations belongs to the top, so a shard has at most so many conversations.
-SHARD = 4096
+SHARD = 512
 #: Messages that a queue holds in memory.
 QUEUE = 1 << 17
 #: The ids of a node's conversations are joined in pieces that span so many ids.
