@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.llm.pieces import Words, flat
 from hirescope.llm.shingles import _powers, mixed, slices
 from hirescope.llm.storage import stored
 
@@ -218,32 +219,33 @@ class Lexicon:
         self.ids = np.concatenate([self.ids, ids])
 
 
-def _ids_of(data: np.ndarray, offsets: np.ndarray, common: Lexicon, ranks: dict[bytes, int]) -> list[bytes]:
-    """The ids of some rows; words that aren't common are merged here, once for each slice of text."""
+def _ids_of(data: np.ndarray, offsets: np.ndarray, common: Lexicon, ranks: dict[bytes, int], rare: Words) -> list[bytes]:
+    """The ids of some rows; words that aren't common are merged here, once for a task unless ``rare`` forgets them."""
     starts, codes = word_codes(data, offsets)
     at, known = common.find(codes)
-    sizes, begins, ids = np.empty(len(codes), np.int64), np.empty(len(codes), np.int64), common.ids
-    sizes[known], begins[known] = common.sizes[at[known]], common.begins[at[known]]
-    if not known.all():
-        rare = np.flatnonzero(~known)
-        first = rare[_first_places(codes[rare])[0]]
-        merged = [merge_word(w, ranks) for w in _cut(data, starts[first], np.append(starts[1:], len(data))[first])]
-        others = Lexicon(codes[first], np.array([len(m) for m in merged]), np.array([i for m in merged for i in m], np.uint32))
-        at, _ = others.find(codes[rare])
-        sizes[rare], begins[rare] = others.sizes[at], others.begins[at] + len(ids)
-        ids = np.concatenate([ids, others.ids])
+    sizes, out = np.zeros(len(codes), np.int64), np.flatnonzero(~known)
+    sizes[known] = common.sizes[at[known]]
+    if len(out):
+        first = out[_first_places(codes[out])[0]]
+        new = first[rare.missing(codes[first])]
+        merged = [merge_word(w, ranks) for w in _cut(data, starts[new], np.append(starts[1:], len(data))[new])]
+        rare.add(codes[new], np.array([len(m) for m in merged], np.int64), np.array([i for m in merged for i in m], np.int64))
+        own = np.searchsorted(rare.codes, codes[out])
+        sizes[out] = rare.sizes[own]
     to = np.append(0, np.cumsum(sizes))
-    out = ids[np.arange(to[-1]) + np.repeat(begins - to[:-1], sizes)].astype("<u4", copy=False)
+    ids = np.empty(to[-1], "<u4")
+    ids[flat(to[:-1][known], sizes[known])] = common.ids[flat(common.begins[at[known]], sizes[known])]
+    if len(out):
+        ids[flat(to[out], sizes[out])] = rare.ids[flat(rare.begins[own], sizes[out])]
     bounds = to[np.searchsorted(starts, offsets)]
-    return [out[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+    return [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
 
 
-def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """(doc_id, ids) of every row: the token ids as little-endian unsigned 32-bit numbers in one binary.
+Batches = Iterator[pa.RecordBatch]
 
-    ``documents`` needs doc_id and text; other columns are ignored.  Null and
-    empty texts have no ids; repeated rows are all kept.
-    """
+
+def encoder(documents: DataFrame, ranks: dict[bytes, int]) -> Callable[[Batches], Batches]:
+    """A map from batches of doc_id and text to batches of doc_id and ids; merges the common words of ``documents`` first."""
     spark, single = documents.sparkSession, F.array(*[F.lit(ranks[bytes([k])]).cast("bigint") for k in range(256)])
     byte_ids = F.transform(F.split(F.decode("word", "ISO-8859-1"), ""), lambda c: F.get(single, F.ascii(c)))
     words = stored(common_words(documents), "common-words").repartition(spark.sparkContext.defaultParallelism * 2)
@@ -256,25 +258,34 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     common.replace(word_codes_of(pa.chunked_array([pa.array(list(ranks), pa.binary())])), np.array(list(ranks.values()), np.uint32))
     shared = spark.sparkContext.broadcast((common, ranks))
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Batches) -> Batches:
+        rare = Words()
         for b in batches:
             for first, data, offsets in slices(b.column(1)):
-                ids = _ids_of(data, offsets, *shared.value)
+                ids = _ids_of(data, offsets, *shared.value, rare)
                 yield pa.RecordBatch.from_arrays([b.column(0).slice(first, len(ids)), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    return documents.select("doc_id", "text").mapInArrow(encoded, "doc_id long, ids binary")
+    return encoded
 
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``encoded`` with the column bytes: the pieces of its ids, concatenated."""
+def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """(doc_id, ids) of every row: the token ids as little-endian unsigned 32-bit numbers in one binary.
+
+    ``documents`` needs doc_id and text; other columns are ignored.  Null and
+    empty texts have no ids; repeated rows are all kept.
+    """
+    return documents.select("doc_id", "text").mapInArrow(encoder(documents, ranks), "doc_id long, ids binary")
+
+
+def decoder(ranks: dict[bytes, int], at: int) -> Callable[[Batches], Batches]:
+    """A map that adds the column bytes to batches whose column ``at`` holds ids."""
     pieces = [b""] * (max(ranks.values(), default=-1) + 1)
     for piece, rank in ranks.items():
         pieces[rank] = piece
-    at = encoded.columns.index("ids")
     data, size = np.frombuffer(b"".join(pieces), np.uint8), np.array([len(p) for p in pieces])
     begin = np.append(0, np.cumsum(size))[:-1]
 
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def joined(batches: Batches) -> Batches:
         for b in batches:
             out = []
             for ids in b.column(at).to_pylist():
@@ -283,13 +294,19 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 out.append(data[np.arange(to[-1]) + np.repeat(begin[ids] - to[:-1], size[ids])].tobytes() if len(ids) else b"")
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(out, pa.binary())], [*b.schema.names, "bytes"])
 
-    return encoded.mapInArrow(joined, encoded.select("*", F.lit(b"").alias("bytes")).schema)
+    return joined
+
+
+def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``encoded`` with the column bytes: the pieces of its ids, concatenated."""
+    return encoded.mapInArrow(decoder(ranks, encoded.columns.index("ids")), encoded.select("*", F.lit(b"").alias("bytes")).schema)
 
 
 def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every document, for a .tiktoken file."""
     ranks = read_ranks(vocabulary)
-    return decode(encode(documents, ranks), ranks).select(
+    there, back = encoder(documents, ranks), decoder(ranks, 1)  # in one Python worker, slice by slice
+    return documents.select("doc_id", "text").mapInArrow(lambda b: back(there(b)), "doc_id long, ids binary, bytes binary").select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"))
 

@@ -181,7 +181,7 @@ def merge_words(sym: np.ndarray, word: np.ndarray, v: Vocabulary) -> tuple[np.nd
     return sym[order], word[order]
 
 
-def _flat(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def flat(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The positions of some runs, one after another."""
     to = np.cumsum(sizes)
     return np.arange(to[-1] if len(to) else 0) + np.repeat(begins - to + sizes, sizes)
@@ -227,7 +227,7 @@ def merge_all(symbols: np.ndarray, sizes: np.ndarray, v: Vocabulary) -> tuple[np
         raw = [chr(c).encode() for c in (sym[strange] - v.size).tolist()]
         times = np.ones(len(sym), np.int64)
         times[strange] = [len(r) for r in raw]
-        at = _flat((np.cumsum(times) - times)[strange], times[strange])
+        at = flat((np.cumsum(times) - times)[strange], times[strange])
         word, sym = np.repeat(word, times), np.repeat(sym, times)
         sym[at] = v.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
     return np.bincount(word, minlength=len(sizes)), sym
@@ -256,10 +256,10 @@ def ids_of(data: np.ndarray, offsets: np.ndarray, v: Vocabulary, known: Words) -
         some = order[fresh]
         new = some[known.missing(h[some])]
         if len(new):
-            known.add(h[new], *merge_all(v.of_code[code[_flat(begins[new], sizes[new])]].astype(np.int64), sizes[new], v))
+            known.add(h[new], *merge_all(v.of_code[code[flat(begins[new], sizes[new])]].astype(np.int64), sizes[new], v))
         at = np.empty(len(h), np.int64)
         at[order] = np.searchsorted(known.codes, h[some])[np.cumsum(fresh) - 1]
-        ids = known.ids[_flat(known.begins[at], known.sizes[at])]
+        ids = known.ids[flat(known.begins[at], known.sizes[at])]
         total = np.append(0, np.cumsum(known.sizes[at]))
         counts[filled] = np.diff(total[np.append(np.searchsorted(begins, row_at), len(begins))])
     bounds = np.append(0, np.cumsum(counts + 1))
@@ -292,7 +292,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def texts_of(ids: np.ndarray, bounds: np.ndarray, v: Vocabulary) -> list[str]:
     """The texts of some rows of ids; the space that encoding puts before a text is left out again."""
     sizes = v.lengths[ids]
-    raw = v.bytes[_flat(v.begins[ids], sizes)].tobytes()
+    raw = v.bytes[flat(v.begins[ids], sizes)].tobytes()
     to = np.append(0, np.cumsum(sizes))[bounds].tolist()
     starts = v.bytes[np.minimum(v.begins[ids[np.minimum(bounds[:-1], max(len(ids) - 1, 0))]], len(v.bytes) - 1)] if len(ids) else []
     plain = v.byte_ids[32]

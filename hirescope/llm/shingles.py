@@ -15,7 +15,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 #: Text is handled in slices of about this many bytes, so a task's memory doesn't follow the batch.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
