@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,16 +109,13 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     taken = spans.groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans")).select("row", F.array_distinct(
         F.flatten(F.transform("spans", lambda s: F.sequence(s["begin"], s["end"])))).alias("_taken"))
 
-    @F.pandas_udf("string")
-    def without(text: pd.Series, taken: pd.Series) -> pd.Series:
-        def left(t: str, lines: np.ndarray) -> str:
-            gone = set(lines.tolist())
-            return "\n".join(x for k, x in enumerate(t.split("\n")) if k not in gone)
-        return pd.Series([left(t, s) for t, s in zip(text, taken)], dtype=object)
-
+    # The lines are split once: a lambda over an array of one holds them.
+    left = F.get(F.transform(F.array(F.split("text", "\n", -1)), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines).cast("long") - 1), F.col("_taken")),
+        lambda k: F.get(lines, k.cast("int"))), "\n")), F.lit(0))
     joined = documents.withColumn("row_", row).join(sized(stored(taken.withColumnRenamed("row", "row_"), "taken-lines")), "row_", "left")
     same = joined.where("_taken is null").withColumn("n_removed", F.lit(0).cast("long"))
-    less = joined.where("_taken is not null").withColumn("n_removed", F.size("_taken").cast("long")).withColumn("text", without("text", "_taken"))
+    less = joined.where("_taken is not null").withColumn("n_removed", F.size("_taken").cast("long")).withColumn("text", left)
     return less.unionByName(same).select(*documents.columns, "n_removed")
 
 
