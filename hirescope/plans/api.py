@@ -5,19 +5,27 @@ a day (a repeated row, or again on the next page) and some pages land a day
 late.  Cleaning keys every row by ``(snapshot_date, id)``: copies collapse,
 late pages count for their snapshot day, and an id with two different rows in
 one day stops the job.
+
+The feed may gain fields.  A new scalar field becomes a column of the base table
+and of the history, where older versions read NULL.  The scheduled load of a day
+first compares the day's fields with the expected ones and stops at a difference
+that nobody has accepted yet.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirescope import workspace
 from hirescope.functions import fill_posted_at, row_fingerprint, strip_html
-from hirescope.operators.quality import DataQualityError
+from hirescope.operators.history import META_COLUMNS
+from hirescope.operators.quality import DataQualityError, check_expected_columns
 from hirescope.plans.common import SOURCE_API, distinct_days, load_datetime, load_time, prepare
 from hirescope.plans.store import HistoryStore
 from hirescope.sources import raw
@@ -26,13 +34,37 @@ from hirescope.sources.schemas import API_POST_ROW, BASE_POST_SCALARS
 IGNORED_FETCH_FIELDS = ("page_no", "fetched_at")
 POST_FIELDS = [f for f in API_POST_ROW.fieldNames() if f not in IGNORED_FETCH_FIELDS]
 BASE_COLUMNS = ["snapshot_date", "id", *BASE_POST_SCALARS, "postedAt_Timestamp", "Source", "IngestionDate"]
+# Fields that some output reads.
+EXPECTED_FIELDS = ["id", "snapshot_date", "page_no", "fetched_at", *BASE_POST_SCALARS, "activities", "benefits", "requirements",
+                   "responsibilities", "hiringProcessSteps", "tools", "locations", "company"]
+#: Fields of the feed that no output needs.
+UNUSED_FIELDS = ("teamLeadImage", "productImages")
+_OWN_COLUMNS = {c.lower() for c in (*API_POST_ROW.fieldNames(), *BASE_COLUMNS, *META_COLUMNS)}
 
 
 def landed_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Landed API rows read with the declared schema (types enforced, columns fixed)."""
+    """Landed API rows: the declared columns with their types, then any new fields as they came."""
     df = raw.api_posts(spark, root)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in df.columns
-                       else F.lit(None).cast(f.dataType).alias(f.name) for f in API_POST_ROW.fields])
+    declared = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in df.columns
+                else F.lit(None).cast(f.dataType).alias(f.name) for f in API_POST_ROW.fields]
+    new = [c for c in df.columns if c not in API_POST_ROW.fieldNames()]
+    clash = [c for c in new if c.lower() in _OWN_COLUMNS]
+    if clash:
+        raise DataQualityError(f"new API fields that have the name of another column: {clash}")
+    return df.select(*declared, *[F.col(f"`{c}`") for c in new])
+
+
+def check_day_fields(day_rows: DataFrame, accepted: Collection[str]) -> list[str]:
+    """The unexpected fields that hold values in a day's landed rows.
+
+    Raises unless every difference from EXPECTED_FIELDS, a field missing or
+    unexpected, is named in ``accepted``.  Only unexpected columns are read.
+    """
+    found = check_expected_columns(day_rows, EXPECTED_FIELDS).where("Status = 'missing' OR NonNullRows > 0").collect()
+    refused = [f"{r.Field} ({r.Status})" for r in found if r.Field not in accepted]
+    if refused:
+        raise DataQualityError(f"API fields changed; accept them to load the day: {sorted(refused)}")
+    return [r.Field for r in found if r.Status == "unexpected"]
 
 
 def clean_snapshots(landed: DataFrame) -> DataFrame:
@@ -43,7 +75,7 @@ def clean_snapshots(landed: DataFrame) -> DataFrame:
     stands for the group.  Map-side partial aggregation collapses copies
     before the shuffle.
     """
-    content = [c for c in POST_FIELDS if c not in ("snapshot_date", "id")]
+    content = [c for c in landed.columns if c not in ("snapshot_date", "id", *IGNORED_FETCH_FIELDS)]
     fp = row_fingerprint(content)
     agg = landed.groupBy("snapshot_date", "id").agg(
         F.min(fp).alias("_fmin"), F.max(fp).alias("_fmax"),
@@ -68,12 +100,16 @@ def posts_clean(spark: SparkSession, root: str) -> DataFrame:
             bad = spark.read.parquet(path).where("_conflict").select("snapshot_date", "id").take(5)
             raise DataQualityError(f"ids with two different rows in one day: {[tuple(r) for r in bad]}")
 
-    df = workspace.materialize(spark, root, "posts_clean", build)
-    return df.select(*POST_FIELDS)
+    return _with_new_fields(workspace.materialize(spark, root, "posts_clean", build), POST_FIELDS)
+
+
+def _with_new_fields(df: DataFrame, known: list[str]) -> DataFrame:
+    """The known columns in order, then those that the feed has gained."""
+    return df.select(*known, *[F.col(f"`{c}`") for c in df.columns if c not in known and c != "_conflict"])
 
 
 def base_api_posts(clean: DataFrame, *more: Column) -> DataFrame:
-    """Flat base rows: scalar fields, readable descriptions, a posting time, lineage, and ``more`` columns."""
+    """Flat base rows: scalar fields, readable descriptions, a posting time, lineage, new scalar fields, and ``more`` columns."""
     ingested = load_time("snapshot_date")
     cols: list[Column] = [F.col("snapshot_date"), F.col("id")]
     for c in BASE_POST_SCALARS:
@@ -83,6 +119,8 @@ def base_api_posts(clean: DataFrame, *more: Column) -> DataFrame:
         F.lit(SOURCE_API).alias("Source"),
         ingested.alias("IngestionDate"),
     ]
+    cols += [F.col(f"`{f.name}`") for f in clean.schema if f.name not in POST_FIELDS
+             and not isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))]
     return clean.select(*cols, *more)
 
 
@@ -93,7 +131,7 @@ def api_posts_base(spark: SparkSession, root: str) -> DataFrame:
     def build(path: str) -> None:
         base_api_posts(clean).write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
 
-    return workspace.materialize(spark, root, "api_posts_base", build).select(*BASE_COLUMNS)
+    return _with_new_fields(workspace.materialize(spark, root, "api_posts_base", build), BASE_COLUMNS)
 
 
 def api_days(spark: SparkSession, root: str) -> list[dt.date]:
@@ -178,32 +216,40 @@ def purge_closed_versions(spark: SparkSession, root: str,
     return workspace.materialize(spark, root, f"api_posts_purged_{int(cutoff.timestamp())}", build).select(*hist.columns)
 
 
+def _stored_day(spark: SparkSession, target: str, table: str, day: dt.date) -> DataFrame:
+    """One stored day with the columns that its own files have."""
+    root = os.path.join(target, table)
+    return spark.read.option("basePath", root).parquet(os.path.join(root, f"snapshot_date={day}"))
+
+
 def cleaned_day(spark: SparkSession, target: str, day: dt.date) -> DataFrame:
     """One day of ``clean_day``'s posts with every nested field."""
-    return (spark.read.parquet(os.path.join(target, "posts_clean"))
-            .where(F.col("snapshot_date") == F.lit(day)).select(*POST_FIELDS))
+    return _with_new_fields(_stored_day(spark, target, "posts_clean", day), POST_FIELDS)
 
 
-def clean_day(spark: SparkSession, root: str, day: dt.date, target: str) -> DataFrame:
+def clean_day(spark: SparkSession, root: str, day: dt.date, target: str, accepted: Collection[str] = UNUSED_FIELDS) -> DataFrame:
     """Clean one landed day into ``target/posts_clean`` and ``target/api_posts_base``.
 
     For the daily schedule: only that day's landed rows are read and only
     that day's partitions are replaced, so a rerun of the day is harmless and
-    other days stay untouched.  Returns the day's base rows.
+    other days stay untouched.  ``accepted`` names the fields that may be missing
+    or new; any other difference stops the load before it writes anything.  A
+    new field becomes a column from the first day that has values for it.
+    Returns the day's base rows.
     """
     from hirescope.sources.io import write_snapshot
 
     prepare(spark)
-    landed = landed_posts(spark, root).where(F.col("snapshot_date") == F.lit(day))
+    of_day = F.col("snapshot_date") == F.lit(day)
+    new = check_day_fields(raw.api_posts(spark, root).where(of_day), accepted)
+    landed = landed_posts(spark, root).where(of_day)
+    landed = landed.drop(*[c for c in landed.columns if c not in API_POST_ROW.fieldNames() and c not in new])
     seen = Observation(f"conflicts_{day:%Y%m%d}")
     clean = clean_snapshots(landed).observe(seen, F.count_if("_conflict").alias("n"))
     checked = workspace.fresh_dir(spark, "clean_day")
     clean.write.parquet(checked)
     if seen.get["n"]:  # the stored day stays as it was
         raise DataQualityError(f"{seen.get['n']} ids with two different rows on {day}")
-    clean_root = os.path.join(target, "posts_clean")
-    write_snapshot(spark.read.parquet(checked), clean_root, "overwrite")
-    stored = cleaned_day(spark, target, day)
-    base_root = os.path.join(target, "api_posts_base")
-    write_snapshot(base_api_posts(stored), base_root, "overwrite")
-    return spark.read.parquet(base_root).where(F.col("snapshot_date") == F.lit(day)).select(*BASE_COLUMNS)
+    write_snapshot(spark.read.parquet(checked), os.path.join(target, "posts_clean"), "overwrite")
+    write_snapshot(base_api_posts(cleaned_day(spark, target, day)), os.path.join(target, "api_posts_base"), "overwrite")
+    return _with_new_fields(_stored_day(spark, target, "api_posts_base", day), BASE_COLUMNS)

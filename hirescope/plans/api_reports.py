@@ -16,7 +16,7 @@ from hirescope.operators.quality import check_expected_columns, check_not_empty,
 from hirescope.plans import api
 from hirescope.plans.common import load_time, prepare, utc_date
 from hirescope.sources import io, raw
-from hirescope.sources.schemas import API_POST, API_POST_ROW, BASE_POST_SCALARS
+from hirescope.sources.schemas import API_POST, API_POST_ROW
 
 # Output name and path of every list field whose longest length is reported.
 LIST_FIELDS = {
@@ -307,18 +307,11 @@ def raw_snapshot_check(spark: SparkSession, root: str, fail: bool = False) -> Da
     return out
 
 
-# Top-level fields the jobs consume, besides the scalar post fields.
-EXPECTED_TOP_FIELDS = ["id", "snapshot_date", "page_no", "fetched_at"]
-EXPECTED_LIST_FIELDS = ["activities", "benefits", "requirements", "responsibilities", "hiringProcessSteps",
-                        "tools", "locations", "company"]
-
-
 def api_schema_drift(spark: SparkSession, root: str, fail: bool = False) -> DataFrame:
     """API fields nothing consumes (with non-NULL counts) and expected fields that are missing."""
     prepare(spark)
     landed = raw.api_posts(spark, root)
-    expected = EXPECTED_TOP_FIELDS + BASE_POST_SCALARS + EXPECTED_LIST_FIELDS
-    out = check_expected_columns(landed, expected)
+    out = check_expected_columns(landed, api.EXPECTED_FIELDS)
     if fail:
         raise_if_any(out, "API schema drift")
     return out

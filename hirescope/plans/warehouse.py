@@ -11,9 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import time
-import uuid
-from collections.abc import Callable
+import secrets
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirescope import workspace
-from hirescope.functions import address_tail, date_key, strip_html, team_size_bucket
+from hirescope.functions import address_tail, date_key, row_fingerprint, strip_html, team_size_bucket
 from hirescope.operators import nested
 from hirescope.operators.history import dense_number, id_ranges, scd2_rebuild
 from hirescope.operators.quality import DataQualityError, check_not_null, raise_if_any
@@ -37,7 +36,7 @@ from hirescope.plans.common import (
     run_parallel,
 )
 from hirescope.plans.store import HistoryStore, _epoch
-from hirescope.sources.io import path_exists, save_table
+from hirescope.sources.io import bucketed_table, path_exists, save_table
 
 CALENDAR_START = dt.date(2020, 1, 1)
 CALENDAR_END = dt.date(2050, 12, 31)
@@ -160,7 +159,13 @@ def warehouse_root(spark: SparkSession, root: str) -> str:
 
 
 class FactStore:
-    """Append-only fact table, one folder per load, committed by ``_SUCCESS``."""
+    """Append-only fact table, one folder per load, committed by the load's counts.
+
+    Beside it lies a narrow table with a hash of every stored row, bucketed by
+    post id.  A load finds out which of its rows are new from that table alone
+    and never reads the fact.  The hashes carry the number of the run that wrote
+    them; those of a run that was stopped before its commit don't count.
+    """
 
     VALUE_COLUMNS = ["JobPostId", "DatePosted", "SourceSystemId", "ActivitiesId", "BenefitsId", "HiringProcessId",
                      "LocationId", "RequirementsId", "ResponsibilitiesId", "ToolsId", "JunkId", "AwardsId",
@@ -201,10 +206,12 @@ class FactStore:
             return False
         if loads and load < loads[-1]:
             raise ValueError(f"run time {run_ts} is earlier than the last fact load")
-        stored = self.read()
+        earlier = [self.loads_store.read_stats(x) for x in loads]
+        buckets = earlier[-1]["buckets"] if earlier else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        hashes = self.hash_table(buckets)
         current = current.select(*self.VALUE_COLUMNS).distinct()
-        new = current if stored is None else current.subtract(stored.select(*self.VALUE_COLUMNS))
-        start = self._last_stats(loads).get("max_key") or 0
+        new = self.unknown_rows(current, hashes, [stats["run"] for stats in earlier])
+        start = (earlier[-1]["max_key"] or 0) if earlier else 0
         keyed = dense_number(new.withColumn("_load", F.lit(load)), "JobPostKey", "_load", "JobPostId", start,
                              id_ranges(current.select("JobPostId"), "JobPostId"))
         seen = Observation(f"fact_{load}")
@@ -214,18 +221,25 @@ class FactStore:
         stats = {k: (None if v is None else int(v)) for k, v in seen.get.items()}
         if stats["max_key"] is None:
             stats["max_key"] = start
-        self.loads_store.write_stats(load, stats)
+        run = secrets.randbits(62)
+        if stats["rows"]:
+            added = self.spark.read.parquet(os.path.join(self.root, f"load={load}"))
+            added.select("JobPostId", self.row_hash(), F.lit(run)).write.insertInto(hashes)
+        self.loads_store.write_stats(load, {**stats, "run": run, "buckets": buckets})
         return True
 
-    def _last_stats(self, loads: list[int]) -> dict:
-        if not loads:
-            return {}
-        stats = self.loads_store.read_stats(loads[-1])
-        if stats is None:
-            stored = self.read()
-            m = None if stored is None else stored.agg(F.max("JobPostKey")).first()[0]
-            return {"max_key": m}
-        return stats
+    def hash_table(self, buckets: int) -> str:
+        return bucketed_table(self.spark, f"{self.root}_hashes", "JobPostId bigint, RowHash bigint, Run bigint", "JobPostId", buckets)
+
+    def row_hash(self) -> Column:
+        return row_fingerprint(self.VALUE_COLUMNS).alias("RowHash")
+
+    def unknown_rows(self, current: DataFrame, hashes: str, runs: list[int]) -> DataFrame:
+        """The rows of ``current`` whose hash none of these runs has stored."""
+        known = self.spark.table(hashes).where(F.col("Run").isin(runs)).select(F.col("JobPostId").alias("_post"), F.col("RowHash").alias("_hash"))
+        # The post id is the only join key, as the table is bucketed by it alone; the hashes are compared within a post.
+        same = (F.col("JobPostId") == F.col("_post")) & (F.col("RowHash").bitwiseXOR(F.col("_hash")) == 0)
+        return current.withColumn("RowHash", self.row_hash()).join(known, same, "left_anti").drop("RowHash")
 
     def load_count(self, load: int) -> int:
         stats = self.loads_store.read_stats(load)
@@ -255,52 +269,6 @@ def fact_rows_with(base_day: DataFrame, extra: list[str]) -> DataFrame:
     )
 
 
-class WarehouseLock:
-    """One warehouse load at a time: a file, created atomically, that names its owner.
-
-    The owner renews it with every day it loads.  A file that nobody renewed for
-    ``expires`` seconds is left from a run that was stopped, and is taken over.
-    """
-
-    def __init__(self, spark: SparkSession, warehouse: str, expires: float = 6 * 3600):
-        jvm = spark.sparkContext._jvm
-        self.path = jvm.org.apache.hadoop.fs.Path(os.path.join(warehouse, "_load.lock"))
-        self.fs = self.path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self.owner, self.expires = uuid.uuid4().hex, expires
-
-    def _write(self, overwrite: bool) -> None:
-        out = self.fs.create(self.path, overwrite)
-        out.writeBytes(self.owner)
-        out.close()
-
-    def _is_mine(self) -> bool:
-        if not self.fs.exists(self.path):
-            return False
-        file = self.fs.open(self.path)
-        try:
-            return bytes(file.readNBytes(len(self.owner))).decode() == self.owner
-        finally:
-            file.close()
-
-    def renew(self) -> None:
-        if not self._is_mine():
-            raise RuntimeError(f"another warehouse load took over {self.path}")
-        self._write(True)
-
-    def __enter__(self):
-        self.fs.mkdirs(self.path.getParent())
-        age = time.time() - self.fs.getFileStatus(self.path).getModificationTime() / 1000 if self.fs.exists(self.path) else None
-        if age is not None and age <= self.expires:
-            raise RuntimeError(f"another warehouse load holds {self.path}")
-        self._write(age is not None)
-        return self
-
-    def __exit__(self, *exc):
-        if self._is_mine():
-            self.fs.delete(self.path, False)
-        return False
-
-
 def daily_root(spark: SparkSession, root: str) -> str:
     """Where the scheduled loads go when no warehouse folder is given."""
     return os.path.join(warehouse_root(spark, root), "daily")
@@ -318,8 +286,8 @@ def _parallel(fns: list[Callable[[], object]], workers: int = 6) -> list:
     return run_parallel(fns, workers)
 
 
-def load_day(spark: SparkSession, root: str, day: dt.date, warehouse: str) -> None:
-    """The scheduled load of one day: clean it, load the twelve dimensions, then the fact.
+def load_day(spark: SparkSession, root: str, day: dt.date, warehouse: str, accepted: Collection[str] = api.UNUSED_FIELDS) -> None:
+    """The scheduled load of one day: check its fields, clean it, load the twelve dimensions, then the fact.
 
     Only that day's landed rows are read.  Dimensions are independent and load
     side by side; the fact waits for all of them.  Each table's load commits on
@@ -328,7 +296,7 @@ def load_day(spark: SparkSession, root: str, day: dt.date, warehouse: str) -> No
     """
     run_ts = load_datetime(day)
     cleaned = os.path.join(warehouse, "clean")
-    base = api.clean_day(spark, root, day, cleaned)
+    base = api.clean_day(spark, root, day, cleaned, accepted)
     clean = api.cleaned_day(spark, cleaned, day)
 
     def one(spec: DimensionSpec):
@@ -339,21 +307,23 @@ def load_day(spark: SparkSession, root: str, day: dt.date, warehouse: str) -> No
     daily_fact_store(spark, warehouse).apply(fact_rows(base), run_ts)
 
 
-def run_daily_loads(spark: SparkSession, root: str, warehouse: str | None = None) -> str:
-    """Load every landed day that ``warehouse`` lacks, in order, one run at a time; returns the folder.
+def run_daily_loads(spark: SparkSession, root: str, warehouse: str | None = None,
+                    accepted: Collection[str] = api.UNUSED_FIELDS) -> str:
+    """Load every landed day that ``warehouse`` lacks, in order; returns the folder.
+
+    The scheduler must not start a second run on the same folder.
 
     The folder alone says what is done, so a new process given the same one
-    loads only new days and resumes a day that was stopped halfway.
+    loads only new days and resumes a day that was stopped halfway.  A field that is
+    missing or new stops the loads until ``accepted`` names it.
     """
     prepare(spark)
     warehouse = warehouse or daily_root(spark, root)
     days = sorted(r[0] for r in api.landed_posts(spark, root).select("snapshot_date").distinct().collect())
-    with WarehouseLock(spark, warehouse) as lock:
-        done = set(daily_fact_store(spark, warehouse).loads())
-        for day in days:
-            if _epoch(load_datetime(day)) not in done:
-                lock.renew()
-                load_day(spark, root, day, warehouse)
+    done = set(daily_fact_store(spark, warehouse).loads())
+    for day in days:
+        if _epoch(load_datetime(day)) not in done:
+            load_day(spark, root, day, warehouse, accepted)
     return warehouse
 
 

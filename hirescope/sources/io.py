@@ -8,11 +8,11 @@ touch other days.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -42,29 +42,6 @@ def scan_json(spark: SparkSession, root: str, day: dt.date, schema: T.StructType
     return reader.json(day_folder(root, day))
 
 
-def scan_snapshot(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
-    """Read a snapshot table; with ``day``, only that partition is scanned."""
-    df = spark.read.parquet(root)
-    if day is not None:
-        df = df.where(F.col("snapshot_date") == F.lit(day))
-    return df
-
-
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a raw CSV file with a header, typed by ``schema`` when given."""
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
-
-
-def scan_table(spark: SparkSession, name_or_path: str, fmt: str = "parquet") -> DataFrame:
-    """A stored table by catalog name, or by path."""
-    if "/" in name_or_path or ":" in name_or_path:
-        return spark.read.format(fmt).load(name_or_path)
-    return spark.table(name_or_path)
-
-
 def write_snapshot(df: DataFrame, root: str, mode: str = "overwrite", day_col: str = "snapshot_date") -> None:
     """Write rows as Parquet partitioned by day.
 
@@ -80,13 +57,8 @@ def write_snapshot(df: DataFrame, root: str, mode: str = "overwrite", day_col: s
         taken = [d for d in days if path_exists(spark, os.path.join(root, f"{day_col}={d}"))]
         if taken:
             raise FileExistsError(f"snapshot days already written under {root}: {sorted(taken)}")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.write.mode("overwrite" if mode == "overwrite" else "append")
-           .partitionBy(day_col).parquet(root))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.write.mode("overwrite" if mode == "overwrite" else "append").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(day_col).parquet(root))
 
 
 def write_raw_json(df: DataFrame, root: str, day: dt.date, overwrite: bool = False) -> str:
@@ -108,13 +80,6 @@ def save_table(df: DataFrame, name: str, path: str | None = None) -> None:
     writer.saveAsTable(name)
 
 
-def append_rows(df: DataFrame, table: str) -> None:
-    """Insert rows into an existing table, matching columns by name."""
-    spark = df.sparkSession
-    target_cols = spark.table(table).columns
-    df.select(*target_cols).write.insertInto(table)
-
-
 def define_tables(
     spark: SparkSession,
     db: str,
@@ -146,13 +111,22 @@ def define_tables(
     return names
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
-    """Append rows to a relational table through JDBC."""
-    df.write.jdbc(url, table, mode="append", properties=properties or {})
-
-
 def days_between(first: dt.date, last: dt.date) -> Iterable[dt.date]:
     d = first
     while d <= last:
         yield d
         d += dt.timedelta(days=1)
+
+
+def bucketed_table(spark: SparkSession, path: str, columns: str, key: str, buckets: int) -> str:
+    """The name of a Parquet table at ``path`` whose files are bucketed by ``key``; it is created if need be.
+
+    A join on the key reads such a table without shuffling it.  A session that
+    doesn't know the table yet registers what lies at ``path``, so ``buckets``
+    must be the number it was written with.
+    """
+    name = "hirescope_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+              f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+    return name

@@ -18,8 +18,8 @@ def _path(root: str, name: str) -> str:
 
 
 def api_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Landed job API posts: one row per post per page fetched."""
-    return spark.read.parquet(_path(root, "api_posts"))
+    """Landed job API posts: one row per post per page fetched; columns are those of all files together."""
+    return spark.read.option("mergeSchema", True).parquet(_path(root, "api_posts"))
 
 
 def board_pages(spark: SparkSession, root: str) -> DataFrame:

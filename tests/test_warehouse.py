@@ -1,9 +1,14 @@
 """The star schema: one-pass builds equal the scheduled daily loads; the report equals its SQL."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from hirescope.operators.quality import DataQualityError
+from hirescope.plans import api
 from hirescope.plans import warehouse as W
+from hirescope.plans.common import load_datetime
 from hirescope.plans.sql import statement
 from tests.oracle import assert_same
 
@@ -43,19 +48,90 @@ def test_surrogate_keys_unique(spark, small):
         assert d.select(spec.key).distinct().count() == d.count()
 
 
-def test_new_day_is_loaded_alone_and_a_stale_lock_is_taken_over(spark, small, tmp_path):
+def land(spark, small, folder, days, **columns):
+    """Two days' posts, landed one after another; ``columns`` are made up and stand in the last day only."""
     landed = spark.read.parquet(f"{small}/api_posts.parquet")
-    days = sorted(r[0] for r in landed.select("snapshot_date").distinct().collect())[:2]
-    source, warehouse = tmp_path / "landed", str(tmp_path / "warehouse")
-    landed.where(F.col("snapshot_date") == F.lit(days[0])).write.parquet(f"{source}/api_posts.parquet")
-    W.run_daily_loads(spark, str(source), warehouse)
+    all_days = sorted(r[0] for r in landed.select("snapshot_date").distinct().collect())
+    for k in days:
+        landed.where(F.col("snapshot_date") == F.lit(all_days[k])).withColumns(columns if k == days[-1] else {}).write.mode(
+            "append").parquet(f"{folder}/api_posts.parquet")
+    return [all_days[k] for k in days]
+
+
+def test_new_day_is_loaded_alone(spark, small, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    land(spark, small, tmp_path, [0])
+    W.run_daily_loads(spark, str(tmp_path), warehouse)
     assert len(W.daily_fact_store(spark, warehouse).loads()) == 1
-    landed.where(F.col("snapshot_date") == F.lit(days[1])).write.mode("append").parquet(f"{source}/api_posts.parquet")
-    with W.WarehouseLock(spark, warehouse):
-        with pytest.raises(RuntimeError):
-            W.run_daily_loads(spark, str(source), warehouse)
-        with W.WarehouseLock(spark, warehouse, expires=-1):
-            pass
-    W.run_daily_loads(spark, str(source), warehouse)
+    land(spark, small, tmp_path, [1])
+    W.run_daily_loads(spark, str(tmp_path), warehouse)
     stores = [W.daily_fact_store(spark, warehouse), *[W.daily_store(spark, warehouse, spec) for spec in W.DIMENSIONS]]
     assert {len(s.loads()) for s in stores} == {2}
+
+
+def test_fields_stop_a_load_until_they_are_accepted(spark, small, tmp_path):
+    target = str(tmp_path / "clean")
+    first, last = land(spark, small, tmp_path, [0, 1], remoteScore=F.col("id") % 3, mood=F.lit(None).cast("string"))
+    assert "remoteScore" not in api.clean_day(spark, str(tmp_path), first, target).columns
+    with pytest.raises(DataQualityError, match="remoteScore"):
+        api.clean_day(spark, str(tmp_path), last, target)
+    base = api.clean_day(spark, str(tmp_path), last, target, [*api.UNUSED_FIELDS, "remoteScore"])
+    assert base.columns == [*api.BASE_COLUMNS, "remoteScore"]
+    assert base.where("remoteScore IS DISTINCT FROM id % 3").count() == 0 < base.count()
+    landed = spark.read.parquet(f"{tmp_path}/api_posts.parquet")
+    with pytest.raises(DataQualityError, match="tools .missing"):
+        api.check_day_fields(landed.drop("tools"), [*api.UNUSED_FIELDS, "remoteScore"])
+
+
+def test_a_new_field_reaches_the_history(spark, small, tmp_path):
+    first, last = land(spark, small, tmp_path, [0, 1], remoteScore=F.when(F.col("id") % 3 > 0, F.col("id") % 3))
+    history = api.api_posts_history(spark, str(tmp_path))
+    assert "remoteScore" in history.columns and "remoteScore" in api.api_posts_base(spark, str(tmp_path)).columns
+    old = history.where(F.to_date("StartDate") == F.lit(first))
+    assert old.where("remoteScore IS NOT NULL").count() == 0 < old.count()
+    assert history.where("IsActive AND remoteScore IS DISTINCT FROM nullif(id % 3, 0)").count() == 0
+    plain = api.api_posts_history(spark, small).where(F.col("StartDate") <= F.lit(load_datetime(last)))
+    kept = plain.where((F.to_date("StartDate") == F.lit(first)) & F.col("id").isin([r.id for r in old.where("IsActive").collect()]))
+    assert kept.where("id % 3 > 0").count() == 0  # only posts without a value kept their first version
+
+
+def fact_frame(spark, rows):
+    """Rows of the fact, made up for the tests: (post, date, company)."""
+    posts = ["ActivitiesId", "BenefitsId", "HiringProcessId", "LocationId", "RequirementsId", "ResponsibilitiesId", "ToolsId", "JunkId"]
+    return spark.createDataFrame(rows, "JobPostId long, DatePosted int, CompanyId long").select(
+        "JobPostId", "DatePosted", F.lit(3).alias("SourceSystemId"), *[F.col("JobPostId").alias(c) for c in posts],
+        *[F.col("CompanyId").alias(c) for c in ("AwardsId", "PerksId", "ValuesId")], "CompanyId")
+
+
+def test_fact_appends_only_unknown_rows_without_reading_the_fact(spark, tmp_path, monkeypatch):
+    store = W.FactStore(spark, str(tmp_path / "fact"))
+    times = [dt.datetime(2026, 5, d, 5, tzinfo=dt.timezone.utc) for d in range(1, 5)]
+    assert store.apply(fact_frame(spark, [(1, 20260501, 7), (2, 20260501, None)]), times[0])
+    monkeypatch.setattr(store, "read", lambda *a: pytest.fail("a load read the fact"))
+    write = store.loads_store.write_stats
+    monkeypatch.setattr(store.loads_store, "write_stats", lambda *a: (_ for _ in ()).throw(OSError("stopped before the commit")))
+    with pytest.raises(OSError):
+        store.apply(fact_frame(spark, [(1, 20260501, 7), (3, 20260502, 7)]), times[1])
+    monkeypatch.setattr(store.loads_store, "write_stats", write)
+    assert store.apply(fact_frame(spark, [(1, 20260501, 7), (1, 20260501, 8), (3, 20260502, 7), (2, 20260501, None)]), times[1])
+    assert not store.apply(fact_frame(spark, [(9, 20260502, 7)]), times[1])
+    assert store.apply(fact_frame(spark, [(1, 20260501, 7), (2, 20260501, None)]), times[2])
+    assert store.apply(fact_frame(spark, [(2, None, None), (4, 20260501, 7)]), times[3])
+    rows = W.FactStore(spark, store.root).read().select("JobPostKey", "JobPostId", "DatePosted", "CompanyId").collect()
+    assert sorted(map(tuple, rows), key=lambda r: r[0]) == [
+        (1, 1, 20260501, 7), (2, 2, 20260501, None), *sorted([(3, 1, 20260501, 8), (4, 3, 20260502, 7)]), (5, 2, None, None), (6, 4, 20260501, 7)]
+
+
+def test_stored_hashes_are_joined_where_they_lie(spark, tmp_path):
+    store = W.FactStore(spark, str(tmp_path / "fact"))
+    day = fact_frame(spark, [(k, 20260501, 7) for k in range(100)])
+    store.apply(day, dt.datetime(2026, 5, 1, 5, tzinfo=dt.timezone.utc))
+    stats = store.loads_store.read_stats(store.loads()[0])
+    table = store.hash_table(stats["buckets"])
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = store.unknown_rows(day, table, [stats["run"]])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
