@@ -16,7 +16,9 @@ from __future__ import annotations
 import datetime as dt
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -188,6 +190,63 @@ def scd2_merge(
     return spark.sql(sql)
 
 
+def scd2_set_day(
+    history: DataFrame,
+    snapshot: DataFrame,
+    keys: Sequence[str],
+    run_ts: dt.datetime,
+    loads: Sequence[dt.datetime],
+    ignore: Sequence[str] = (INGESTION,),
+) -> DataFrame:
+    """The history that would be there had the load at ``run_ts`` seen ``snapshot``.
+
+    ``loads`` are the times of all loads so far.  The day may be one that no load
+    has seen, or one whose rows have changed since, as pages landed late.  A key's
+    state on the day before, the day and the day after decides its versions
+    around the day; only keys whose state on the day changes get new versions,
+    and versions that end before or begin after these three days aren't joined.
+    Keys missing from ``snapshot`` count as gone that day.
+    """
+    before = max((t for t in loads if t < run_ts), default=None)
+    after = min((t for t in loads if t > run_ts), default=None)
+    history, snapshot = evolve_schema(history, snapshot)
+    values = [c for c in history.columns if c not in keys and c not in META_COLUMNS]
+    tracked = [c for c in values if c not in ignore]
+
+    def holds(t: dt.datetime | None) -> Column:
+        return (F.col("StartDate") <= _ts(t)) & (F.col("EndDate").isNull() | (F.col("EndDate") > _ts(t))) if t else F.lit(False)
+
+    def version(of: Callable[[str], Column], start: Column, end: Column, ingested: Column | None = None) -> Column:
+        """One row without its keys; ``of`` gives its values."""
+        cells = [ingested.alias(c) if ingested is not None and c == INGESTION else of(c).alias(c) for c in values]
+        return F.struct(*cells, end.isNull().alias("IsActive"), start.alias("StartDate"), end.alias("EndDate"))
+
+    near = history.where(holds(before) | holds(run_ts) | holds(after))
+    row = F.struct(*values, *META_COLUMNS)
+    states = near.groupBy(*keys).agg(*[F.first(F.when(holds(t), row), ignorenulls=True).alias(name)
+                                       for name, t in (("_before", before), ("_now", run_ts), ("_after", after))])
+    both = states.join(snapshot.select(*keys, F.struct(*values).alias("_day")), list(keys), "full")
+
+    def same(a: str, b: str) -> Column:
+        """Whether two states exist and have equal tracked values, NULLs equal."""
+        equal = [F.col(f"{a}.`{c}`").eqNullSafe(F.col(f"{b}.`{c}`")) for c in tracked]
+        return reduce(and_, equal, F.col(a).isNotNull() & F.col(b).isNotNull())
+
+    now, later = _ts(run_ts), _ts(after) if after else F.lit(None).cast("timestamp")
+    as_was = same("_now", "_day") | (F.col("_now").isNull() & F.col("_day").isNull())
+    end = F.when(same("_day", "_after"), F.col("_after.EndDate")).otherwise(later)
+    field = lambda state: lambda c: F.col(f"{state}.`{c}`")
+    rewritten = F.array(
+        F.when(F.col("_before").isNotNull(), version(
+            field("_before"), F.col("_before.StartDate"), F.when(same("_before", "_day"), end).otherwise(now))),
+        F.when(F.col("_day").isNotNull() & ~same("_before", "_day"), version(field("_day"), now, end, now)),
+        F.when(F.col("_after").isNotNull() & ~same("_day", "_after"), version(field("_after"), later, F.col("_after.EndDate"), later)))
+    kept = F.array_distinct(F.array("_before", "_now", "_after"))
+    corrected = both.select(*keys, F.explode(F.filter(F.when(as_was, kept).otherwise(rewritten), lambda v: v.isNotNull())).alias("_v"))
+    far = history.where(~F.coalesce(holds(before) | holds(run_ts) | holds(after), F.lit(False)))
+    return far.unionByName(corrected.select(*keys, "_v.*"))
+
+
 def scd2_upsert(history: DataFrame, changes: DataFrame, keys: Sequence[str], run_ts, **kw) -> DataFrame:
     """As ``scd2_merge``, but keys missing from ``changes`` stay active."""
     return scd2_merge(history, changes, keys, run_ts, close_missing=False, **kw)

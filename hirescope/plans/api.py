@@ -16,7 +16,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import defaultdict
 from collections.abc import Collection
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +27,7 @@ from pyspark.sql import types as T
 
 from hirescope import workspace
 from hirescope.functions import fill_posted_at, row_fingerprint, strip_html
-from hirescope.operators.history import META_COLUMNS
+from hirescope.operators.history import META_COLUMNS, scd2_bootstrap, scd2_set_day
 from hirescope.operators.quality import DataQualityError, check_expected_columns
 from hirescope.plans.common import SOURCE_API, distinct_days, load_datetime, load_time, prepare
 from hirescope.plans.store import HistoryStore
@@ -162,6 +165,71 @@ def api_posts_history(spark: SparkSession, root: str) -> DataFrame:
     return api_posts_history_store(spark, root).read()
 
 
+def backfill_missed_day(spark: SparkSession, root: str, missed: dt.date = dt.date(2026, 5, 8)) -> DataFrame:
+    """The post history after a day that was missed is merged in its place, between days already loaded.
+
+    All other days are loaded first, as if the crawl of ``missed`` had failed.
+    """
+    base = api_posts_base(spark, root)
+    store = HistoryStore(spark, workspace.fresh_dir(spark, "history_with_gap"), ["id"])
+
+    def rows(day: dt.date) -> DataFrame:
+        return base.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
+
+    days = api_days(spark, root)
+    for day in days:
+        if day != missed:
+            store.apply(rows(day), load_datetime(day), unique=True)
+    if missed in days:
+        store = store.correct_day(rows(missed), load_datetime(missed), workspace.fresh_dir(spark, "history_filled"))
+    return store.read()
+
+
+def api_posts_bitemporal(spark: SparkSession, root: str) -> DataFrame:
+    """What each daily load believed about every post: versions with the time from and to which they were known.
+
+    A load sees the rows fetched by the end of its day.  It merges its own day and
+    corrects earlier days whose pages landed since the last load; a version that
+    the load changes stops being known, and what replaces it starts.
+    """
+    prepare(spark)
+    # Copies of a row are equal, so a post's row of a day is known from its first copy on.
+    landing = landed_posts(spark, root).groupBy("snapshot_date", "id").agg(F.min(F.to_date("fetched_at")).alias("landed_on"))
+    path = workspace.fresh_dir(spark, "posts_by_landing")
+    api_posts_base(spark, root).join(landing, ["snapshot_date", "id"]).write.partitionBy("snapshot_date").parquet(path)
+    posts = spark.read.parquet(path)
+    days = defaultdict(list)  # each load day, with the days of which it brought pages
+    for r in posts.select("landed_on", "snapshot_date").distinct().collect():
+        days[r.landed_on].append(r.snapshot_date)
+    span, shown = ["id", "StartDate", "EndDate"], ["title", "seniority", "salaryMin", "salaryMax"]
+    history, known, loads = None, None, set()
+    for today in sorted(days):
+        for day in sorted(days[today]):
+            base = posts.where((F.col("snapshot_date") == F.lit(day)) & (F.col("landed_on") <= F.lit(today))).drop("snapshot_date", "landed_on")
+            at = load_datetime(day)
+            history = scd2_bootstrap(base, at) if history is None else scd2_set_day(history, base, ["id"], at, sorted(loads))
+            loads.add(at)
+        path = workspace.fresh_dir(spark, "history_known")
+        history.write.parquet(path)
+        history = spark.read.parquet(path)
+        seen = history.select(*span, *shown)
+        now, never = F.lit(load_datetime(today)).cast("timestamp"), F.lit(None).cast("timestamp")
+        if known is None:
+            known = seen.select(*span, now.alias("KnownFrom"), never.alias("KnownTo"), *shown)
+        else:
+            same = [F.col(f"k.{c}").eqNullSafe(F.col(f"s.{c}")) for c in [*span, *shown]]
+            pairs = known.where("KnownTo IS NULL").alias("k").join(seen.alias("s"), reduce(and_, same), "full")
+            here, there = F.col("s.id").isNotNull(), F.col("k.id").isNotNull()
+            open_now = pairs.select(
+                *[F.coalesce(f"k.{c}", f"s.{c}").alias(c) for c in span], F.coalesce("k.KnownFrom", now).alias("KnownFrom"),
+                F.when(there & ~here, now).alias("KnownTo"), *[F.coalesce(f"k.{c}", f"s.{c}").alias(c) for c in shown])
+            known = known.where("KnownTo IS NOT NULL").unionByName(open_now)
+        path = workspace.fresh_dir(spark, "versions_known")
+        known.write.parquet(path)
+        known = spark.read.parquet(path)
+    return known
+
+
 def api_posts_upsert_history(spark: SparkSession, root: str) -> DataFrame:
     """As ``api_posts_history``, but posts missing from a day stay active."""
     store = workspace.memo_value(spark, root, "store:api_posts_upsert_history",

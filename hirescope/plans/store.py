@@ -262,6 +262,37 @@ class HistoryStore:
         self.write_stats(load, stats)
         return LoadReport(run_ts, skipped=False)
 
+    def correct_day(self, snapshot: DataFrame, run_ts: dt.datetime, target: str) -> HistoryStore:
+        """This history with the load at ``run_ts`` as ``snapshot`` says, written as a new store at ``target``.
+
+        For a day that was missed, or whose rows changed after its load.  The
+        keys valid that day must then be the snapshot's.  This store stays as it
+        is, so a stopped correction is simply started again with a new ``target``.
+        """
+        if self.surrogate_key or not self.close_missing:
+            raise ValueError("only histories without surrogate keys that close missing keys can be corrected")
+        loads = self.loads()
+        times = sorted({*loads, _epoch(run_ts)})
+        whole = H.scd2_set_day(self.read(), snapshot, self.keys, run_ts, [_from_epoch(x) for x in loads])
+        # Each load's folder holds the versions that it closed, the last one's the active versions too.
+        whole.withColumn("load", F.coalesce(F.unix_timestamp("EndDate"), F.lit(times[-1]))).write.partitionBy("load", "IsActive").parquet(target)
+        new = HistoryStore(self.spark, target, self.keys)
+        rows = self.spark.read.parquet(target)
+        at = F.lit(run_ts).cast("timestamp")
+        then = rows.where((F.col("StartDate") <= at) & (F.col("EndDate").isNull() | (F.col("EndDate") > at)))
+        differ = then.select(*self.keys).exceptAll(snapshot.select(*self.keys)).unionByName(
+            snapshot.select(*self.keys).exceptAll(then.select(*self.keys)))
+        raise_if_any(differ, f"keys valid at {run_ts} that aren't the snapshot's, or the reverse")
+        audit = H.load_audit(rows).select(F.unix_timestamp("LoadTime").alias("load"), "Opened", "Closed")
+        counts = {r.load: r for r in audit.collect()}  # a row for each load
+        active = 0
+        for load in times:
+            opened, closed = (counts[load].Opened, counts[load].Closed) if load in counts else (0, 0)
+            active += opened - closed
+            new.write_stats(load, {"opened": opened, "closed": closed, "active": active, "snapshot": active, "missing": 0,
+                                   "extra": 0, "max_key": None})
+        return new
+
     def _reconcile(self, load: int, snapshot: DataFrame) -> dict:
         """Active keys after a load against the snapshot's keys, as multisets, in one grouped pass."""
         active = self._read_parts([self._part(load, True)])

@@ -29,6 +29,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_numbers(spark: SparkSession, path: str) -> list[int]:
+    """The folders in ``path`` that are named by a number, in order; none if it doesn't exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted(int(n) for n in names if n.isdigit())
+
+
 def day_folder(root: str, day: dt.date) -> str:
     """``root/yyyy/MM/dd`` for a landed day."""
     return os.path.join(root, f"{day:%Y}", f"{day:%m}", f"{day:%d}")

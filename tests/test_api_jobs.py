@@ -166,3 +166,25 @@ def test_icons_do_not_change_a_post(spark, two_days):
     assert got == {1: "changed", 2: "changed", 3: "removed", 4: "unchanged"}
     flat = api_reports.flatten_api_posts(spark, two_days).where("Family = 'post'")
     assert [r.title for r in flat.collect()] == ["Cook"] * 7
+
+
+def test_backfilled_history_equals_the_plain_one(spark, small):
+    want, got = api.api_posts_history(spark, small), api.backfill_missed_day(spark, small)
+    got = got.select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    absent = api.backfill_missed_day(spark, small, dt.date(2020, 1, 1)).select(*want.columns)
+    assert absent.exceptAll(want).count() == 0 and want.exceptAll(absent).count() == 0
+
+
+def test_bitemporal_history_against_one_rebuild_for_each_load(spark, small):
+    """Every load's belief, from a history built anew of the rows fetched so far."""
+    got = [tuple(r) for r in api.api_posts_bitemporal(spark, small).select("id", "StartDate", "EndDate", "title", "KnownFrom", "KnownTo").collect()]
+    landed = api.landed_posts(spark, small)
+    days = sorted(r[0] for r in landed.select(F.to_date("fetched_at")).distinct().collect())
+    for day in (days[0], days[4], days[-2], days[-1]):
+        rows = landed.where(F.to_date("fetched_at") <= F.lit(day))
+        base = api.base_api_posts(api.clean_snapshots(rows).drop("_conflict"))
+        want = scd2_rebuild(base, ["id"], load_time=load_time_sql()).select("id", "StartDate", "EndDate", "title")
+        now = dt.datetime(day.year, day.month, day.day, 5)
+        held = [r[:4] for r in got if r[4] <= now and (r[5] is None or r[5] > now)]
+        assert sorted(map(repr, held)) == sorted(repr(tuple(r)) for r in want.collect()), day

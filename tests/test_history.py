@@ -10,6 +10,7 @@ from hirescope.operators.history import (
     scd2_bootstrap,
     scd2_merge,
     scd2_rebuild,
+    scd2_set_day,
 )
 from hirescope.plans.store import HistoryStore
 
@@ -197,3 +198,43 @@ def test_ranges_hold_few_rows_wherever_ids_lie(spark, ids):
     sizes = [sum(a <= i < b for i in set(ids)) for a, b in zip([float("-inf"), *cuts], [*cuts, float("inf")])]
     assert sum(sizes) == len(set(ids)) and max(sizes) <= 60
     assert id_ranges(df, "id", 400) == []
+
+
+def frame(spark, snap, day):
+    return spark.createDataFrame([(k, v, naive(t(day))) for k, v in snap.items()], SCHEMA)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_a_corrected_day_gives_the_history_of_all_days(spark, seed):
+    rng = random.Random(seed)
+    loads = [{k: rng.choice(["a", "b", None]) for k in range(60) if rng.random() < 0.7} for _ in range(5)]
+    day = rng.choice([1, 2, 3, 4, 5])
+    for known in (None, {k: rng.choice(["a", "b", None]) for k in range(60) if rng.random() < 0.5}):  # the day was missed, or other rows came first
+        hist, times = None, []
+        for i, snap in enumerate(loads, start=1):
+            snap = known if i == day else snap
+            if snap is None:
+                continue
+            df = frame(spark, snap, i)
+            hist = scd2_bootstrap(df, t(i)) if hist is None else scd2_merge(hist, df, ["k"], t(i))
+            hist = spark.createDataFrame(hist.collect(), hist.schema)
+            times.append(t(i))
+        fixed = scd2_set_day(hist, frame(spark, loads[day - 1], day), ["k"], t(day), times)
+        rows = fixed.collect()
+        assert ordered((r.k, r.v, r.StartDate, r.EndDate) for r in rows) == model(loads)
+        assert all(r.IngestionDate == r.StartDate and r.IsActive == (r.EndDate is None) for r in rows)
+        again = scd2_set_day(spark.createDataFrame(rows, fixed.schema), frame(spark, loads[day - 1], day), ["k"], t(day), sorted({*times, t(day)}))
+        assert sorted(map(repr, again.collect())) == sorted(map(repr, rows))
+
+
+def test_store_with_a_corrected_day_goes_on(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "gap"), ["k"])
+    for i in (1, 3):
+        store.apply(frame(spark, FOUR_LOADS[i - 1], i), t(i))
+    fixed = store.correct_day(frame(spark, FOUR_LOADS[1], 2), t(2), str(tmp_path / "whole"))
+    fixed.apply(frame(spark, FOUR_LOADS[3], 4), t(4))
+    assert ordered((r.k, r.v, r.StartDate, r.EndDate) for r in fixed.read().collect()) == model(FOUR_LOADS)
+    plain = HistoryStore(spark, str(tmp_path / "plain"), ["k"])
+    for i, snap in enumerate(FOUR_LOADS, start=1):
+        plain.apply(frame(spark, snap, i), t(i))
+    assert [fixed.load_stats(x) for x in fixed.loads()] == [plain.load_stats(x) for x in plain.loads()]

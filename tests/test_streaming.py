@@ -2,11 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirescope.plans import market
 from hirescope.sources import raw
-from hirescope.streaming import quotes
+from hirescope.streaming import jdbc, quotes
 
 
 def _land_in_chunks(spark, root, folder, chunks=3):
@@ -69,23 +70,38 @@ def test_snapshot_stream_equals_history_and_restarts_cleanly(spark, small, tmp_p
     assert again.read().select(*cols).exceptAll(want).count() == 0
 
 
+def test_late_rows_correct_merged_days(spark, small, tmp_path):
+    """Some posts of two early days land after everything else, when their days are merged."""
+    from hirescope.plans import api
+    from hirescope.streaming.snapshots import run_snapshot_stream
+
+    landing, rows = str(tmp_path / "landing"), api.landed_posts(spark, small)
+    days = sorted(r[0] for r in rows.select("snapshot_date").distinct().collect())
+    late = F.col("snapshot_date").isin(days[1], days[3]) & (F.col("id") % 4 == 0)
+    for part in (rows.where(~late), rows.where(late)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        store = run_snapshot_stream(spark, landing, str(tmp_path / "work"), close=True)
+    cols = ["id", "StartDate", "EndDate", "IsActive", "IngestionDate"]
+    streamed, want = store.read().select(*cols), api.api_posts_history(spark, small).select(*cols)
+    assert streamed.exceptAll(want).count() == 0 and want.exceptAll(streamed).count() == 0
+
+
 def test_late_pages_count_however_they_land(spark, small, tmp_path):
-    """Newest pages first, then older ones under a restarted checkpoint, then copies of all."""
+    """Newest pages first, then older ones, then copies of all."""
     from pyspark.sql import Window
 
-    from hirescope.plans.market import quote_records
-    from hirescope.sources import raw
-
     pages = raw.market_pages(spark, small)
     parts = pages.withColumn("_n", F.ntile(3).over(Window.orderBy(F.desc("fetched_at"), "page_id")))
-    landing, sink = str(tmp_path / "landing"), str(tmp_path / "sink")
-    for i in (1, 2, 3):
-        parts.where(F.col("_n") == i).drop("_n").coalesce(1).write.mode("append").parquet(landing)
-        got = quotes.distinct_quotes(spark, landing, sink)
-    pages.coalesce(1).write.mode("append").parquet(landing)
-    got = quotes.distinct_quotes(spark, landing, sink).drop("QuoteDate")
-    want = quote_records(pages.dropDuplicates(["page_id"])).select(*got.columns)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    landing = str(tmp_path / "landing")
+    for i in (1, 2, 3, 4):
+        part = parts.where(F.col("_n") == i).drop("_n") if i < 4 else pages
+        part.coalesce(1).write.mode("append").parquet(landing)
+        windows = quotes.update_windows(spark, landing, str(tmp_path / "windows"))
+        latest = quotes.update_latest(spark, landing, str(tmp_path / "latest"))
+    every = market.quote_records(pages.dropDuplicates(["page_id"]))
+    for got, want in ((windows, quotes.ohlc_windows(every)), (latest, quotes.latest_quotes(every))):
+        want = want.select(*got.columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 < got.count()
     quotes.start_quote_stream(spark, landing, str(tmp_path / "watched"), str(tmp_path / "checkpoint")).awaitTermination()
     held = spark.read.parquet(str(tmp_path / "watched")).count()
     quotes.start_quote_stream(spark, landing, str(tmp_path / "watched"), str(tmp_path / "new-checkpoint")).awaitTermination()
@@ -93,8 +109,33 @@ def test_late_pages_count_however_they_land(spark, small, tmp_path):
 
 
 def test_a_stream_without_quotes_gives_no_rows(spark, small, tmp_path):
-    from hirescope.sources import raw
-
     landing = str(tmp_path / "landing")
     raw.market_pages(spark, small).where(F.col("url").contains("coinboard")).coalesce(1).write.parquet(landing)
-    assert quotes.distinct_quotes(spark, landing, str(tmp_path / "sink")).count() == 0
+    assert quotes.update_windows(spark, landing, str(tmp_path / "windows")).count() == 0
+    assert quotes.update_latest(spark, landing, str(tmp_path / "latest")).count() == 0
+
+
+def test_database_holds_each_quote_once_wherever_a_batch_stops(spark, small, tmp_path, monkeypatch):
+    landing, url = str(tmp_path / "landing"), "jdbc:derby:memory:stops;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    _land_in_chunks(spark, small, landing)
+    run = lambda: jdbc.stream_to_table(spark, landing, str(tmp_path / "work"), url, props, max_files=1)
+    execute = jdbc._execute
+    for stop in ("INSERT INTO StockMarket", "INSERT INTO QuoteBatches", "DROP TABLE"):
+
+        def stopped(connection, sql, *values, stop=stop):
+            if sql.startswith(stop):
+                raise OSError("stopped")
+            execute(connection, sql, *values)
+
+        monkeypatch.setattr(jdbc, "_execute", stopped)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    monkeypatch.setattr(jdbc, "_execute", execute)
+    run()
+    run()
+    got = spark.read.jdbc(url, "StockMarket", properties=props)
+    want = quotes.watched_quotes(market.distinct_pages(raw.market_pages(spark, small))).select(
+        "Symbol", "Price", "Change", F.col("QuotedAt").alias("Date"))
+    got = got.select("Symbol", "Price", "Change", F.col("Date").cast("timestamp"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 < got.count()
