@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 META_COLUMNS = ("IsActive", "StartDate", "EndDate")
 INGESTION = "IngestionDate"
-TARGET_PREFIX = "target_"
 
 
 def _ts(run_ts: dt.datetime | Column) -> Column:
@@ -68,45 +67,6 @@ def evolve_schema(history: DataFrame, snapshot: DataFrame) -> tuple[DataFrame, D
     return history, snapshot
 
 
-def align_snapshot(source: DataFrame, target: DataFrame, keys: Sequence[str], how: str = "full") -> DataFrame:
-    """Join a snapshot with active history rows on the keys.
-
-    History columns are renamed with the prefix ``target_``.  ``how`` is
-    ``full`` (keys missing on either side are kept) or ``left`` (only keys of
-    the snapshot).
-    """
-    t = target.select(*[F.col(c).alias(TARGET_PREFIX + c) for c in target.columns])
-    cond = [F.col(k) == F.col(TARGET_PREFIX + k) for k in keys]
-    return source.join(t, cond, how)
-
-
-def detect_changes(
-    snapshot: DataFrame,
-    history: DataFrame,
-    keys: Sequence[str],
-    ignore: Sequence[str] = (INGESTION,),
-) -> DataFrame:
-    """Classify each key of the snapshot or the active history.
-
-    Adds ``Change``: ``new``, ``changed``, ``unchanged`` or ``removed``.
-    Values compare with NULLs equal; ``ignore`` columns do not count.
-    """
-    active = history.where(F.col("IsActive")) if "IsActive" in history.columns else history
-    active = active.drop(*[c for c in META_COLUMNS if c in active.columns])
-    active, snapshot = evolve_schema(active, snapshot)
-    tracked = [c for c in snapshot.columns if c not in keys and c not in ignore]
-    j = align_snapshot(snapshot, active, keys, "full")
-    s_here = F.col(keys[0]).isNotNull()
-    t_here = F.col(TARGET_PREFIX + keys[0]).isNotNull()
-    same = F.lit(True)
-    for c in tracked:
-        same = same & F.col(c).eqNullSafe(F.col(TARGET_PREFIX + c))
-    change = (F.when(s_here & ~t_here, "new").when(~s_here & t_here, "removed")
-              .when(same, "unchanged").otherwise("changed"))
-    key_out = [F.coalesce(F.col(k), F.col(TARGET_PREFIX + k)).alias(k) for k in keys]
-    return j.select(*key_out, change.alias("Change"))
-
-
 def q(name: str) -> str:
     """A column name quoted for Spark SQL."""
     return "`" + name.replace("`", "``") + "`"
@@ -247,11 +207,6 @@ def scd2_set_day(
     return far.unionByName(corrected.select(*keys, "_v.*"))
 
 
-def scd2_upsert(history: DataFrame, changes: DataFrame, keys: Sequence[str], run_ts, **kw) -> DataFrame:
-    """As ``scd2_merge``, but keys missing from ``changes`` stay active."""
-    return scd2_merge(history, changes, keys, run_ts, close_missing=False, **kw)
-
-
 #: Surrogate keys are numbered in ranges of natural ids that hold about this many rows each.
 RANGE_ROWS = 1_000_000
 

@@ -103,16 +103,6 @@ def max_array_sizes(df: DataFrame, cols: dict[str, str], by: Sequence[str] = ())
     return df.agg(*aggs)
 
 
-def extract_json_fields(df: DataFrame, col: str, keys: Sequence[str], prefix: str = "") -> DataFrame:
-    """Pull top-level keys from a JSON string column as strings."""
-    return df.select("*", F.json_tuple(F.col(col), *keys).alias(*[prefix + k for k in keys]))
-
-
-def parse_json_array(df: DataFrame, col: str, schema: T.DataType, name: str | None = None) -> DataFrame:
-    """Parse a JSON string into an array (or any declared type); broken JSON gives NULL."""
-    return df.withColumn(name or col, F.from_json(F.col(col), schema))
-
-
 def parse_geocode(c: Column | str) -> Column:
     """A geocoder answer as a struct; empty, NULL or broken JSON gives NULL."""
     col = F.col(c) if isinstance(c, str) else c

@@ -32,18 +32,6 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "Count")
               .where(F.col(count_col) > 1))
 
 
-def check_unique(df: DataFrame, keys: Sequence[str], what: str = "key") -> DataFrame:
-    """Fail when a key repeats after whole-row deduplication, or is NULL."""
-    distinct = df.distinct()
-    dup = duplicate_keys(distinct, keys)
-    raise_if_any(dup, f"repeated {what} {list(keys)}")
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    raise_if_any(distinct.where(null_key).select(*keys), f"NULL {what} {list(keys)}")
-    return distinct
-
-
 def check_not_null(df: DataFrame, cols: Sequence[str], table: str = "") -> DataFrame:
     """One row per required column with its NULL count and a verdict (one scan)."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
@@ -82,24 +70,6 @@ def check_expected_columns(df: DataFrame, expected: Sequence[str]) -> DataFrame:
     return out
 
 
-def reconcile_active(history: DataFrame, snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Active history keys against snapshot keys, as multisets, in one row.
-
-    ``Missing`` counts snapshot keys without an active version and ``Extra``
-    active keys absent from the snapshot.  One grouped pass over the keys of
-    both sides, with no driver-side set logic.
-    """
-    a = history.where(F.col("IsActive")).select(*keys, F.lit(1).alias("_a"), F.lit(0).alias("_s"))
-    s = snapshot.select(*keys, F.lit(0).alias("_a"), F.lit(1).alias("_s"))
-    per_key = a.unionByName(s).groupBy(*keys).agg(F.sum("_a").alias("na"), F.sum("_s").alias("ns"))
-    return per_key.agg(
-        F.coalesce(F.sum("na"), F.lit(0)).cast("bigint").alias("ActiveKeys"),
-        F.coalesce(F.sum("ns"), F.lit(0)).cast("bigint").alias("SnapshotKeys"),
-        F.coalesce(F.sum(F.greatest(F.col("ns") - F.col("na"), F.lit(0))), F.lit(0)).cast("bigint").alias("Missing"),
-        F.coalesce(F.sum(F.greatest(F.col("na") - F.col("ns"), F.lit(0))), F.lit(0)).cast("bigint").alias("Extra"),
-    ).withColumn("Passed", (F.col("Missing") == 0) & (F.col("Extra") == 0))
-
-
 def check_not_empty(spark: SparkSession, root: str, days: Sequence[dt.date], day_col: str = "snapshot_date") -> DataFrame:
     """Per day: whether the landed snapshot has that day, its rows, and the verdict.
 

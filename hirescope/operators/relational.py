@@ -41,14 +41,6 @@ def normalize_names(df: DataFrame, style: str = "title", prefix: str | None = No
     return df.toDF(*names)
 
 
-def filter_trailing_months(df: DataFrame, col: str, as_of: Column, months: int = 11,
-                           include_today: bool = False) -> DataFrame:
-    """Dates strictly after the same day ``months`` before ``as_of`` and before it."""
-    d = F.col(col)
-    upper = d <= as_of if include_today else d < as_of
-    return df.where((d > F.add_months(as_of, -months)) & upper)
-
-
 def filter_trading_hours(df: DataFrame, ts: str, hours: tuple[int, int] = (16, 23),
                          weekdays: tuple[int, int] = (0, 5), tz: str = "Europe/Sofia") -> DataFrame:
     """Rows whose local time falls in the hour range and weekday range (Monday 0).
