@@ -135,16 +135,45 @@ def _geo_columns(g: Column, prefix: str, sep: str, types_width: int, comp_width:
     return cols
 
 
-def unpack_geocode(df: DataFrame, col: str, prefix: str, sep: str = "_", types_width: int = 2,
-                   comp_width: int = 6, comp_types_width: int = 3, keep_source: bool = False) -> DataFrame:
-    """Unpack a geocoder JSON column into typed columns with one ``from_json``.
+def _text_key(text: Column) -> Column:
+    return F.unhex(F.md5(text.cast("binary")))
+
+
+def geocode_dictionary(addresses: DataFrame, col: str = "address") -> DataFrame:
+    """(AddressKey, Geocode): every distinct geocoder answer, parsed once."""
+    distinct = addresses.where(F.col(col).isNotNull()).groupBy(_text_key(F.col(col)).alias("AddressKey")).agg(F.any_value(col).alias("text"))
+    return distinct.select("AddressKey", parse_geocode("text").alias("Geocode"))
+
+
+def join_geocode(df: DataFrame, address: Column, dictionary: DataFrame) -> DataFrame:
+    """``df`` with the column Geocode, its address as the dictionary has it; NULL where there is none."""
+    return df.withColumn("AddressKey", _text_key(address)).join(dictionary, "AddressKey", "left").drop("AddressKey")
+
+
+def join_list_geocodes(df: DataFrame, col: str, dictionary: DataFrame) -> DataFrame:
+    """``df`` with the address of every location in the list ``col`` parsed.
+
+    The same list stands in many rows, so each distinct one is put together once
+    and joined back by its digest; no other column takes part.
+    """
+    fields = [f.name for f in df.schema[col].dataType.elementType if f.name != "address"]
+    keyed = df.withColumn("_list", _text_key(F.to_json(col, {"ignoreNullFields": "false"})))
+    lists = keyed.groupBy("_list").agg(F.any_value(col).alias("_items")).select("_list", F.posexplode("_items").alias("_at", "_item"))
+    located = join_geocode(lists, F.col("_item.address"), dictionary)
+    item = F.struct("_at", *[F.col(f"_item.{f}").alias(f) for f in fields], F.col("Geocode").alias("address"))
+    # Positions differ, so the address, which holds no order, never decides one.
+    items = located.groupBy("_list").agg(F.array_sort(F.collect_list(item)).alias(col))
+    return keyed.drop(col).join(items, "_list", "left").drop("_list").select(*df.columns)
+
+
+def geocode_columns(df: DataFrame, answer: Column, prefix: str, sep: str = "_", types_width: int = 2,
+                    comp_width: int = 6, comp_types_width: int = 3) -> DataFrame:
+    """Unpack a parsed geocoder answer into typed columns.
 
     Formatted address, place id, location type, coordinates, viewport and
     bounds corners, widened types, and widened components with their own types.
     """
-    g = parse_geocode(col)
-    out = df.select("*", *_geo_columns(g, prefix, sep, types_width, comp_width, comp_types_width))
-    return out if keep_source else out.drop(col)
+    return df.select("*", *_geo_columns(answer, prefix, sep, types_width, comp_width, comp_types_width))
 
 
 def without_fields(value: Column, kind: T.DataType, names: Collection[str]) -> Column:

@@ -46,6 +46,15 @@ COMPANY_LISTS = {
 LOCATION_FIELDS = ["comment", "founded", "id", "teamSize"]
 
 
+def geocodes(spark: SparkSession, root: str) -> DataFrame:
+    """The dictionary of all office addresses in the feed, parsed once and stored."""
+    def build(path: str) -> None:
+        clean = api.posts_clean(spark, root)
+        offices = [clean.select(F.explode(c).alias("l")).select("l.address") for c in ("locations", "company.locations")]
+        nested.geocode_dictionary(offices[0].unionByName(offices[1])).write.mode("overwrite").parquet(path)
+    return workspace.materialize(spark, root, "geocodes", build)
+
+
 def _widths(spark: SparkSession, root: str) -> dict[str, int]:
     """Longest list of every list field over all days, found in one aggregate."""
     def compute() -> dict[str, int]:
@@ -54,10 +63,7 @@ def _widths(spark: SparkSession, root: str) -> dict[str, int]:
         cols["locations"] = "locations"
         cols["company.locations"] = "company.locations"
         row = nested.max_array_sizes(clean, cols).first().asDict()
-        geo = clean.select(F.explode(F.concat(F.coalesce("locations", F.array()),
-                                              F.coalesce("company.locations", F.array()))).alias("l"))
-        g = nested.parse_geocode(F.col("l.address"))
-        parsed = geo.select(g.alias("g"))
+        parsed = geocodes(spark, root).select(F.col("Geocode").alias("g"))
         sizes = parsed.agg(
             F.coalesce(F.max(F.size("g.types")), F.lit(0)).alias("types"),
             F.coalesce(F.max(F.size("g.address_components")), F.lit(0)).alias("components"),
@@ -95,17 +101,16 @@ def company_list_table(clean: DataFrame, entity: str, width: int) -> DataFrame:
     return _lineage(wide).distinct()
 
 
-def _geocoded_slots(df: DataFrame, col: str, name: str, width: int, w: dict[str, int]) -> DataFrame:
-    """Widen a list of locations and unpack each slot's geocoder answer into columns."""
-    out = nested.widen_array(df, col, width, name=name, fields=LOCATION_FIELDS + ["address"])
+def _geocoded_slots(df: DataFrame, col: str, width: int, w: dict[str, int]) -> DataFrame:
+    """Widen a list of locations with parsed addresses; every slot's address becomes columns too."""
+    out = nested.widen_array(df, col, width, fields=LOCATION_FIELDS)
     for i in range(width):
-        out = nested.unpack_geocode(out, f"{name}_{i}_address", f"{name}_{i}_address",
-                                    types_width=w["geo_types"], comp_width=w["geo_components"],
-                                    comp_types_width=w["geo_component_types"])
+        out = nested.geocode_columns(out, F.get(F.col(col), i)["address"], f"{col}_{i}_address", types_width=w["geo_types"],
+                                     comp_width=w["geo_components"], comp_types_width=w["geo_component_types"])
     return out.drop(col)
 
 
-def company_table(clean: DataFrame, w: dict[str, int], width: int | None = None) -> DataFrame:
+def company_table(clean: DataFrame, w: dict[str, int], addresses: DataFrame, width: int | None = None) -> DataFrame:
     """Distinct companies per day: brand, overview, product, public flag, slug and geocoded offices."""
     companies = clean.select(
         "snapshot_date", F.col("company.id").alias("companyId"), F.col("company.brand").alias("brand"),
@@ -113,14 +118,14 @@ def company_table(clean: DataFrame, w: dict[str, int], width: int | None = None)
         F.col("company.public").alias("public"), F.col("company.slug").alias("slug"),
         F.col("company.locations").alias("company_locations")).distinct()
     slots = w["company.locations"] if width is None else width
-    return _lineage(_geocoded_slots(companies, "company_locations", "company_locations", slots, w))
+    return _lineage(_geocoded_slots(nested.join_list_geocodes(companies, "company_locations", addresses), "company_locations", slots, w))
 
 
-def locations_table(clean: DataFrame, w: dict[str, int], width: int | None = None) -> DataFrame:
+def locations_table(clean: DataFrame, w: dict[str, int], addresses: DataFrame, width: int | None = None) -> DataFrame:
     """Every post's office locations per day, widened per slot and geocoded."""
     df = clean.select("snapshot_date", "id", "companyId", _posted_at(), "locations")
     slots = w["locations"] if width is None else width
-    return _lineage(_geocoded_slots(df, "locations", "locations", slots, w))
+    return _lineage(_geocoded_slots(nested.join_list_geocodes(df, "locations", addresses), "locations", slots, w))
 
 
 def _check_one_row(df: DataFrame, key: str, what: str) -> DataFrame:
@@ -176,10 +181,10 @@ def base_tables(spark: SparkSession, root: str, group: str) -> dict[str, DataFra
         return dict(zip(builders, run_parallel(list(builders.values()), workers=3)))
     if group == "company":
         return {"companyGeneral": _stored_by_day(spark, root, "companyGeneral", lambda rows, width: _check_one_row(
-            company_table(rows, w, width), "companyId", "companyGeneral"))}
+            company_table(rows, w, geocodes(spark, root), width), "companyId", "companyGeneral"))}
     if group == "locations":
         return {"companyLocations": _stored_by_day(spark, root, "companyLocations",
-                                                   lambda rows, width: locations_table(rows, w, width))}
+                                                   lambda rows, width: locations_table(rows, w, geocodes(spark, root), width))}
     raise ValueError(group)
 
 
@@ -254,10 +259,8 @@ def api_company_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _offices(locations: str) -> Column:
-    """A post's locations with the address parsed; a broken address, and a location without any value, is NULL."""
-    parsed = F.transform(locations, lambda x: F.struct(
-        x["id"].alias("id"), x["comment"].alias("comment"), x["founded"].alias("founded"), x["teamSize"].alias("teamSize"),
-        nested.parse_geocode(x["address"]).alias("address")))
+    """A post's locations, whose addresses are parsed; a broken address, and a location without any value, is NULL."""
+    parsed = F.transform(locations, lambda x: F.struct(*[x[f].alias(f) for f in ("id", "comment", "founded", "teamSize", "address")]))
 
     def known(value: Column, fields: list[str]) -> Column:
         return F.coalesce(*[F.when(value[f].isNotNull(), True) for f in fields])
@@ -278,7 +281,8 @@ def api_locations_history(spark: SparkSession, root: str) -> DataFrame:
     widths = {r[0]: max(1, r[1] or 0) for r in clean.groupBy("snapshot_date").agg(F.max(F.size("locations"))).collect()}
     store = HistoryStore(spark, workspace.table_path(spark, root, "api_locations_history"), ["id"])
     for day in sorted(widths):
-        posts = clean.where(F.col("snapshot_date") == F.lit(day)).select("id", "companyId", "postedAt", _offices("locations").alias("o"))
+        posts = clean.where(F.col("snapshot_date") == F.lit(day)).select("id", "companyId", "postedAt", "locations")
+        posts = nested.join_list_geocodes(posts, "locations", geocodes(spark, root)).withColumn("o", _offices("locations"))
         slots = [F.get("o", F.lit(i)).alias(f"location_{i}") for i in range(widths[day])]
         store.apply(posts.select("id", "companyId", "postedAt", *slots), load_datetime(day), unique=True)
     history = store.read()

@@ -14,6 +14,7 @@ from hirescope.operators import nested
 from hirescope.operators.history import INGESTION, load_audit
 from hirescope.operators.quality import check_expected_columns, check_not_empty, raise_if_any
 from hirescope.plans import api
+from hirescope.plans.api_lists import geocodes
 from hirescope.plans.common import load_time, prepare, utc_date
 from hirescope.sources import io, raw
 from hirescope.sources.schemas import API_POST, API_POST_ROW
@@ -210,8 +211,8 @@ def geocode_fields(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     clean = api.posts_clean(spark, root).select("snapshot_date", "id", "locations")
     slots = clean.select("snapshot_date", "id", F.posexplode("locations").alias("Slot", "loc"))
-    g = nested.parse_geocode(F.col("loc.address"))
-    parsed = slots.select("snapshot_date", "id", F.col("Slot").cast("int"), g.alias("g"))
+    located = nested.join_geocode(slots, F.col("loc.address"), geocodes(spark, root))
+    parsed = located.select("snapshot_date", "id", F.col("Slot").cast("int"), F.col("Geocode").alias("g"))
     valid = F.col("g").isNotNull() & (
         F.col("g.address_components").isNotNull() | F.col("g.formatted_address").isNotNull()
         | F.col("g.geometry").isNotNull() | F.col("g.place_id").isNotNull() | F.col("g.types").isNotNull())

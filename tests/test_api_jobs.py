@@ -188,3 +188,28 @@ def test_bitemporal_history_against_one_rebuild_for_each_load(spark, small):
         now = dt.datetime(day.year, day.month, day.day, 5)
         held = [r[:4] for r in got if r[4] <= now and (r[5] is None or r[5] > now)]
         assert sorted(map(repr, held)) == sorted(repr(tuple(r)) for r in want.collect()), day
+
+
+def test_each_distinct_address_is_parsed_once(spark, small):
+    import pyarrow.parquet as pq
+
+    texts = {loc["address"] for p in pq.read_table(f"{small}/api_posts.parquet").to_pylist()
+             for loc in [*(p["locations"] or []), *(p["company"]["locations"] or [])] if loc and loc["address"] is not None}
+    assert api_lists.geocodes(spark, small).count() == len(texts)
+    for table in (api_reports.geocode_fields(spark, small), api_lists.locations_table(api.posts_clean(spark, small), api_lists._widths(spark, small),
+                                                                                      api_lists.geocodes(spark, small))):
+        assert "from_json" not in table._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lists_keep_their_gaps_when_addresses_join(spark):
+    from hirescope.operators import nested
+
+    kind = "k int, locations array<struct<address string, comment string>>"  # made up for the test
+    good = '{"place_id": "p"}'
+    rows = [(1, [(good, "a"), None, ("{broken", "b"), (None, "c")]), (2, None), (3, []), (4, [(good, "a"), None, ("{broken", "b"), (None, "c")])]
+    df = spark.createDataFrame(rows, kind)
+    words = nested.geocode_dictionary(df.select(F.explode("locations").alias("l")).select("l.address"))
+    got = {r.k: r.locations and [(x.comment, x.address and x.address.place_id) for x in r.locations]
+           for r in nested.join_list_geocodes(df, "locations", words).collect()}
+    full = [("a", "p"), (None, None), ("b", None), ("c", None)]
+    assert got == {1: full, 2: None, 3: None, 4: full}
