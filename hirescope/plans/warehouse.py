@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirescope import workspace
-from hirescope.functions import address_tail, date_key, row_fingerprint, strip_html, team_size_bucket
+from hirescope.functions import address_tail, date_key, strip_html, team_size_bucket
 from hirescope.operators import nested
 from hirescope.operators.history import dense_number, id_ranges, scd2_rebuild
 from hirescope.operators.quality import DataQualityError, check_not_null, raise_if_any
@@ -209,13 +209,13 @@ class FactStore:
         earlier = [self.loads_store.read_stats(x) for x in loads]
         buckets = earlier[-1]["buckets"] if earlier else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         hashes = self.hash_table(buckets)
-        current = current.select(*self.VALUE_COLUMNS).distinct()
+        current = current.select(*self.VALUE_COLUMNS, self.row_hash()).distinct()
         new = self.unknown_rows(current, hashes, [stats["run"] for stats in earlier])
         start = (earlier[-1]["max_key"] or 0) if earlier else 0
         keyed = dense_number(new.withColumn("_load", F.lit(load)), "JobPostKey", "_load", "JobPostId", start,
                              id_ranges(current.select("JobPostId"), "JobPostId"))
         seen = Observation(f"fact_{load}")
-        keyed = keyed.select("JobPostKey", *self.VALUE_COLUMNS).observe(
+        keyed = keyed.select("JobPostKey", *self.VALUE_COLUMNS, "RowHash").observe(
             seen, F.count(F.lit(1)).alias("rows"), F.max("JobPostKey").alias("max_key"))
         keyed.write.mode("overwrite").parquet(os.path.join(self.root, f"load={load}"))
         stats = {k: (None if v is None else int(v)) for k, v in seen.get.items()}
@@ -224,7 +224,7 @@ class FactStore:
         run = secrets.randbits(62)
         if stats["rows"]:
             added = self.spark.read.parquet(os.path.join(self.root, f"load={load}"))
-            added.select("JobPostId", self.row_hash(), F.lit(run)).write.insertInto(hashes)
+            added.select("JobPostId", "RowHash", F.lit(run)).write.insertInto(hashes)
         self.loads_store.write_stats(load, {**stats, "run": run, "buckets": buckets})
         return True
 
@@ -232,14 +232,15 @@ class FactStore:
         return bucketed_table(self.spark, f"{self.root}_hashes", "JobPostId bigint, RowHash bigint, Run bigint", "JobPostId", buckets)
 
     def row_hash(self) -> Column:
-        return row_fingerprint(self.VALUE_COLUMNS).alias("RowHash")
+        """A hash of the row's numbers in which a NULL differs from any number."""
+        return F.expr(f"xxhash64(concat_ws(',', {', '.join(f'nvl(string({c}), \"-\")' for c in self.VALUE_COLUMNS)}))").alias("RowHash")
 
     def unknown_rows(self, current: DataFrame, hashes: str, runs: list[int]) -> DataFrame:
-        """The rows of ``current`` whose hash none of these runs has stored."""
+        """The rows of ``current``, which has their hashes, that none of these runs has stored."""
         known = self.spark.table(hashes).where(F.col("Run").isin(runs)).select(F.col("JobPostId").alias("_post"), F.col("RowHash").alias("_hash"))
         # The post id is the only join key, as the table is bucketed by it alone; the hashes are compared within a post.
         same = (F.col("JobPostId") == F.col("_post")) & (F.col("RowHash").bitwiseXOR(F.col("_hash")) == 0)
-        return current.withColumn("RowHash", self.row_hash()).join(known, same, "left_anti").drop("RowHash")
+        return current.join(known, same, "left_anti")
 
     def load_count(self, load: int) -> int:
         stats = self.loads_store.read_stats(load)

@@ -131,7 +131,7 @@ def test_stored_hashes_are_joined_where_they_lie(spark, tmp_path):
     broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = store.unknown_rows(day, table, [stats["run"]])._jdf.queryExecution().executedPlan().toString()
+        plan = store.unknown_rows(day.withColumn("RowHash", store.row_hash()), table, [stats["run"]])._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1
