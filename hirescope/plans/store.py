@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from hirescope.operators import history as H
 from hirescope.operators.quality import DataQualityError, raise_if_any
+from hirescope.sources.io import bucketed_table
 
 
 @dataclass
@@ -110,11 +112,35 @@ class HistoryStore:
         return None if df is None else self._order(df)
 
     def active(self) -> DataFrame | None:
+        """The active versions; where their files are bucketed by key, a join on the keys doesn't shuffle them."""
         loads = self.loads()
         if not loads:
             return None
         df = self._read_parts([self._part(loads[-1], True)])
-        return None if df is None else self._order(df)
+        if df is None:
+            return None
+        buckets = (self.read_stats(loads[-1]) or {}).get("buckets")
+        if buckets:
+            columns = ", ".join(f"{H.q(f.name)} {f.dataType.simpleString()}" for f in df.schema if f.name != "IsActive")
+            table = bucketed_table(self.spark, self._part(loads[-1], True), columns, ", ".join(map(H.q, self.keys)), buckets)
+            df = self.spark.table(table).withColumn("IsActive", F.lit(True))
+        return self._order(df)
+
+    def _write_load(self, rows: DataFrame, load: int) -> int | None:
+        """Write a load's versions; returns the number of buckets of its files, if they have any.
+
+        Versions with surrogate keys are numbered in ranges of ids, which needs a
+        shuffle anyway, so they aren't bucketed.
+        """
+        path, writer = os.path.join(self.root, f"load={load}"), rows.write.mode("overwrite").partitionBy("IsActive")
+        if self.surrogate_key:
+            writer.parquet(path)
+            return None
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        table = f"hirescope_load_{uuid.uuid4().hex}"  # only tables can be written in buckets; the files stay when it goes
+        writer.bucketBy(buckets, *self.keys).option("path", path).saveAsTable(table)
+        self.spark.sql(f"DROP TABLE {table}")
+        return buckets
 
     # --- per-load counts ----------------------------------------------
     def _stats_path(self, load: int):
@@ -249,8 +275,8 @@ class HistoryStore:
             F.count_if(F.col("IsActive")).alias("active"),
             (F.max(self.surrogate_key) if self.surrogate_key else F.lit(None).cast("bigint")).alias("max_key"),
         )
-        nxt.write.mode("overwrite").partitionBy("IsActive").parquet(os.path.join(self.root, f"load={load}"))
-        stats = {k: (None if v is None else int(v)) for k, v in seen.get.items()}
+        buckets = self._write_load(nxt, load)
+        stats = {k: (None if v is None else int(v)) for k, v in seen.get.items()} | {"buckets": buckets}
         if self.close_missing:
             stats.update(self._reconcile(load, snapshot))
             if stats["missing"] or stats["extra"]:

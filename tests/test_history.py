@@ -238,3 +238,12 @@ def test_store_with_a_corrected_day_goes_on(spark, tmp_path):
     for i, snap in enumerate(FOUR_LOADS, start=1):
         plain.apply(frame(spark, snap, i), t(i))
     assert [fixed.load_stats(x) for x in fixed.loads()] == [plain.load_stats(x) for x in plain.loads()]
+
+
+def test_active_versions_are_joined_where_they_lie(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "bucketed"), ["k"])
+    store.apply(frame(spark, {k: "a" for k in range(100)}, 1), t(1))
+    store.apply(frame(spark, {k: "a" for k in range(50, 120)}, 2), t(2))
+    merge = scd2_merge(HistoryStore(spark, store.root, ["k"]).active(), frame(spark, {1: "b"}, 3), ["k"], t(3))
+    plan = merge._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1  # the day's rows alone are shuffled
