@@ -35,7 +35,7 @@ from hirescope.plans.common import (
     prepare,
     run_parallel,
 )
-from hirescope.plans.store import HistoryStore, _epoch
+from hirescope.plans.store import HistoryStore, _epoch, _from_epoch
 from hirescope.sources.io import bucketed_table, path_exists, save_table
 
 CALENDAR_START = dt.date(2020, 1, 1)
@@ -557,8 +557,8 @@ def daily_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the daily loads in order and report versions opened and closed per day and table."""
     warehouse = run_daily_loads(spark, root)
     rows = []
-    for day in api.api_days(spark, root):
-        load = _epoch(load_datetime(day))
+    for load in daily_fact_store(spark, warehouse).loads():
+        day = _from_epoch(load).date()
         for spec in DIMENSIONS:
             opened, closed = daily_store(spark, warehouse, spec).load_stats(load)
             rows.append((day, spec.name, opened, closed))
