@@ -43,14 +43,14 @@ def fold_events(events: DataFrame) -> DataFrame:
     """
     event = F.struct("seq", "kind", "role", F.coalesce("text", F.lit("")).alias("text"))
     log = F.array_sort(F.collect_set(event))
-    started = F.struct(F.lit("").alias("text"), F.lit(None).cast("string").alias("role"))
-    folded = F.aggregate("log", started, lambda message, e: F.struct(
-        F.when(e["kind"] == "delta", F.concat(message["text"], e["text"])).otherwise(e["text"]).alias("text"),
-        F.coalesce(e["role"], message["role"]).alias("role")))
+    # Only the parts from the last new beginning on count; they are joined once, however many there are.
+    begun = F.coalesce(F.array_max(F.transform("log", lambda e, i: F.when(e["kind"] != "delta", i))), F.lit(0))
+    text = F.array_join(F.slice(F.col("log.text"), begun + 1, F.size("log")), "")
+    roles = F.filter(F.col("log.role"), lambda r: r.isNotNull())
     return (events.where("kind in ('delta', 'edit', 'regenerate') and message_id is not null")
             .groupBy("conv_id", "message_id").agg(log.alias("log")).select(
-                "conv_id", "message_id", F.get("log", F.lit(0))["seq"].alias("position"), folded.alias("m"))
-            .select("conv_id", "message_id", "position", "m.role", "m.text"))
+                "conv_id", "message_id", F.get("log", F.lit(0))["seq"].alias("position"),
+                F.get(roles, F.size(roles) - 1).alias("role"), text.alias("text")))
 
 
 def render(messages: DataFrame) -> DataFrame:
