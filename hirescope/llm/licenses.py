@@ -4,7 +4,8 @@ Every run of two words of a document is joined by hash with the same runs of
 the license templates.  A template that stands in a document leaves hits with
 one offset between document and template position: a diagonal.  Hits are
 counted by diagonal, neighbouring diagonals (a few words added or left out) are
-merged into a span, and a span counts when it holds enough of its template.
+merged into a span, and a span counts when it holds enough of its template's
+words in the template's order.
 All steps are DataFrame functions.
 """
 
@@ -44,6 +45,14 @@ def _words(text):
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), GAP), "")
 
 
+def _in_order(votes):
+    """How many template positions the sorted (at, pos) of a span hold, each once and after those before it."""
+    start = F.struct(F.lit(-1).alias("at"), F.lit(-1).alias("pos"), F.lit(0).alias("n"))
+    return F.aggregate(votes, start, lambda last, v: F.when(
+        (v["at"] > last["at"]) & (v["pos"] > last["pos"]),
+        F.struct(v["at"].alias("at"), v["pos"].alias("pos"), (last["n"] + 1).alias("n"))).otherwise(last), lambda last: last["n"])
+
+
 def template_pairs(spark: SparkSession, phrases=PHRASES, notices=NOTICES) -> DataFrame:
     """One row per template position: its two words and their hash; as small as the templates given."""
     rows = [(k, label, k < len(phrases), text) for k, (label, text) in enumerate([*phrases, *notices])]
@@ -59,8 +68,8 @@ def scan_licenses(documents: DataFrame, phrases=PHRASES, notices=NOTICES, slack:
 
     ``documents`` needs doc_id and text; other columns are ignored.  A phrase
     counts at each place where its words follow each other.  A notice counts
-    when at least ``share`` of its word pairs stand on diagonals at most
-    ``slack`` words apart.  Returns doc_id, n_words, n_base (places of phrases),
+    when at least ``share`` of its word pairs stand, each once and in order, on
+    diagonals at most ``slack`` words apart.  Returns doc_id, n_words, n_base (places of phrases),
     first_word and last_word (their smallest and largest start), base_labels (of
     phrases), labels (of notices too) and score (the best share of a template
     that was found).  Null or empty text
@@ -80,13 +89,14 @@ def scan_licenses(documents: DataFrame, phrases=PHRASES, notices=NOTICES, slack:
                     "template", "label", "phrase", "size", "pos", "at").distinct())
     key = ["doc_id", "text_key", "count", "template", "label", "phrase", "size"]
     diagonals = hits.groupBy(*key, (F.col("pos") - F.col("at")).alias("diagonal")).agg(
-        F.count("template").alias("votes"))
+        F.collect_list(F.when(F.col("template").isNotNull(), F.struct("at", "pos"))).alias("votes"))
     along = Window.partitionBy(*key).orderBy("diagonal")
     apart = F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(along) > slack)
     spans = (diagonals.withColumn("fresh", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("fresh").over(along))
-             .groupBy(*key, "span").agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start")))
-    held = F.least(F.col("votes") / F.col("size"), F.lit(1.0))
+             .groupBy(*key, "span").agg(F.array_sort(F.flatten(F.collect_list("votes"))).alias("votes"), F.min("diagonal").alias("start"))
+             .withColumn("votes", _in_order(F.col("votes"))))
+    held = F.col("votes") / F.col("size")
     whole, likely = F.col("phrase") & (held == 1), (F.col("phrase") & (held == 1)) | (~F.col("phrase") & (held >= share))
     joined = lambda when: F.array_join(F.array_sort(F.collect_set(F.when(when, F.col("label")))), ",")
     return spans.groupBy("doc_id", "text_key").agg(
