@@ -8,6 +8,7 @@ table documents in a folder and stores every stage's result before the next.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +32,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest doc_id."""
-    other = stored(copies.similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct(), "copies")
-    return docs.join(other, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, that with the smallest doc_id.
+
+    Rows are told apart by a number of their own, so a repeated row goes, and
+    different texts under one doc_id all stay.  Texts without words have no copies.
+    """
+    row = "row_" + uuid.uuid4().hex
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = copies.similar_documents(rows.select(F.col(row).alias("doc_id"), "text")).where("n_shingles > 0")
+    members = stored(groups.select(F.col("doc_id").alias(row), "component_id").join(rows.select(row, "doc_id"), row), "copies")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = members.groupBy("component_id").agg(F.min(rank)[row].alias(row))
+    others = members.join(first, row, "left_anti").select(row)
+    return rows.join(others, row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

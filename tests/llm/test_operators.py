@@ -130,6 +130,15 @@ def test_license_places(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("equal pay for all rights, all rights to strike", ""), ("rights reserved; all rights", ""), ("All rights reserved.", "reserved"),
+    ("may not use this file except when in full compliance with the license: you may not use this file except in compliance with the license", "apache"),
+    ("you may not use this nice file except in compliance with the license", "apache")])
+def test_notices_need_their_words_in_order(spark, text, labels):
+    got = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert got.labels == labels and (got.score >= 0.75) == bool(labels)
+
+
 def test_surrogates_are_consistent_and_distinct(spark, odd, empty):
     docs = spark.createDataFrame([(1, "mail ann.lee@corp.example.com or +1 (212) 555-0188"), (2, "ANN.LEE@CORP.EXAMPLE.COM 4111 1111 1111 1111"),
                                   (3, "Mrs. Weaver met Victoria Weaver at 10.1.2.3")], "doc_id long, text string")
@@ -213,6 +222,22 @@ def test_events_fold_into_messages(spark):
     assert digest.loss_sha256 == hashlib.sha256(b"Hello").hexdigest() and digest.n_turns == 2
 
 
+def test_messages_of_very_many_parts(spark):
+    n = 60_000  # made-up events: a draft, a new beginning, then many parts
+    log = spark.range(n).select(F.lit(1).alias("conv_id"), F.lit(1).alias("message_id"), F.col("id").alias("seq"),
+                                F.when(F.col("id") == 9, "edit").otherwise("delta").alias("kind"), F.lit("user").alias("role"),
+                                F.concat(F.col("id").cast("string"), F.lit(" ")).alias("text"))
+    assert chat.fold_events(log).first().text == "".join(f"{k} " for k in range(9, n))
+
+
+def test_one_row_stays_of_repeated_rows_and_all_texts_of_an_id(spark):
+    rows = [(1, prose(1, 50), 5), (1, prose(1, 50), 5), (2, prose(2, 50), 5), (2, prose(3, 50), 5), (3, prose(1, 50), 6), (4, None, 0), (None, prose(2, 50), 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component_id long")
+    left = corpus_pipeline.keep_one_copy(spark, docs, "")
+    assert left.columns == docs.columns and sorted(map(tuple, left.collect()), key=str) == sorted([rows[0], rows[2], rows[3], rows[5]], key=str)
+    assert corpus_pipeline.keep_one_copy(spark, docs.limit(0), "").count() == 0
+
+
 def test_pipeline_stages_keep_the_columns(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
