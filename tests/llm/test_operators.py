@@ -1,9 +1,13 @@
 """Each operator on small odd tables, against plain Python. All texts, names and secrets here are made up for the tests."""
 
+import collections
+import functools
 import hashlib
 import itertools
+import math
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -180,13 +184,68 @@ def test_people_cards_and_addresses_of_all_forms_are_replaced(spark):
     assert "House" not in {r.doc_id: r.text for r in surrogates.pseudonymize(rows, "key", own).collect()}[5]
 
 
-def test_context_trees_give_probabilities(odd, empty):
-    rows = {r.doc_id: r for r in context_trees.score_texts(odd, odd).collect()}
-    assert len(rows) == 12 and all(r.score < 0 for r in rows.values()) and rows[0].n_tokens == 1
-    tree = context_trees.fit_tree(context_trees.count_corpus(odd.select("text")))
-    codes = (np.frombuffer(b"\0talmi", np.uint8)[1:6].astype(np.int64) << np.arange(40, 0, -8)).sum() | np.arange(256)
-    assert abs((10 ** tree._by_bits(codes)).sum() - 1) < 1e-4
-    assert context_trees.score_texts(empty, empty).count() == 0 and context_trees.score_texts(odd, empty).count() == odd.count()
+def weighted(texts, text):
+    """Log10-probability of a text by context-tree weighting, node by node in plain Python."""
+    depth, least = context_trees.DEPTH, context_trees.LEAST
+    normal = lambda t: b"".join(w + b" " for w in (t or "").encode().lower().split()) + b"\xff"
+    decisions = lambda t: [(bytes(depth) + normal(t)[:k], normal(t)[k]) for k in range(len(normal(t)))]
+    counts, seen = collections.defaultdict(lambda: [0, 0]), collections.Counter()
+    for before, byte in itertools.chain.from_iterable(map(decisions, texts)):
+        for d in range(depth + 1):
+            context = before[len(before) - d:]
+            seen[context] += 1
+            for t in range(8):
+                counts[context, t, byte >> (8 - t)][byte >> (7 - t) & 1] += 1
+    below = collections.defaultdict(list)
+    for context, t, bits in counts:
+        if context and (seen[context] >= least or len(context) < context_trees.SPLIT):
+            below[context[1:], t, bits].append((context, t, bits))
+    kt = lambda a, b: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    @functools.cache
+    def node(key):
+        """(log-probability of the node's counts, weight of its own estimate, chance of a one in rare contexts)."""
+        own, rest = kt(*counts[key]), [n - sum(counts[k][i] for k in below[key]) for i, n in enumerate(counts[key])]
+        if len(key[0]) == depth:
+            return own, 1.0, 0.5
+        total = np.logaddexp(own, sum(node(k)[0] for k in below[key]) + kt(*rest)) - math.log(2)
+        return total, math.exp(own - math.log(2) - total), (rest[1] + 0.5) / (sum(rest) + 1)
+
+    score = 0.0
+    for before, byte in decisions(text):
+        for t in range(8):
+            one, sure, left, last = 0.5, 0.0, 1.0, None
+            for d in range(depth + 1):
+                key = (before[len(before) - d:], t, byte >> (8 - t))
+                if key not in counts or (last and key not in below[last]):
+                    break
+                _, own, other = node(key)
+                chance = (counts[key][1] + 0.5) / (sum(counts[key]) + 1)
+                one, sure, left, last = sure + left * (own * chance + (1 - own) * other), sure + left * own * chance, left * (1 - own), key
+            score += math.log10(one if byte >> (7 - t) & 1 else 1 - one)
+    return score
+
+
+@pytest.mark.parametrize("common", [0, 1 << 20])
+def test_context_trees_against_plain_python(spark, monkeypatch, common):
+    monkeypatch.setattr(context_trees, "COMMON", common)
+    texts = [prose(1, 150), prose(2, 150), "a\0b \0 c", "Été\u2003x\u00a0y \x1c z", None, "", "a\0b new", prose(3, 40), "zzz \0"]
+    docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, n long")
+    got = {r.doc_id: r for r in context_trees.score_texts(docs, F.col("doc_id") < 6).collect()}
+    tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for t in texts]
+    known = collections.Counter(itertools.chain.from_iterable(tokens[:6]))
+    size = sum(known.values())
+    for k, own in enumerate(tokens):
+        base = sum(math.log10((known[w] + 0.1) / (size + 0.1 * (len(known) + 1))) for w in own)
+        assert (got[k].n_tokens, got[k].n_known, got[k].train_tokens) == (len(own), sum(known[w] > 0 for w in own), size)
+        assert got[k].base_score == pytest.approx(base) and got[k].score == pytest.approx(weighted(texts[:6], texts[k]), rel=1e-4)
+
+
+def test_context_trees_on_odd_tables(odd, empty):
+    rows = context_trees.score_texts(odd, F.lit(True)).collect()
+    assert len(rows) == odd.count() and all(r.score < 0 for r in rows)
+    assert context_trees.score_texts(empty, F.lit(True)).count() == 0
+    assert {round(r.bits_per_byte, 6) for r in context_trees.score_texts(odd, F.lit(False)).collect()} == {8.0}
 
 
 def test_nearest_vectors_against_all(spark):
