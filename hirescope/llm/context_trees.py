@@ -34,7 +34,7 @@ COMMON = 1 << 20
 #: About so many distinct runs are weighted at a time.
 GROUP = 1 << 19
 #: Bytes of text counted or scored at a time.
-_PIECE = 3 << 20
+_PIECE = 1 << 20
 #: Ends a text; no UTF-8 text holds this byte.
 _END = 255
 
@@ -90,9 +90,13 @@ def count_corpus(documents: DataFrame, learn: Column) -> DataFrame:
             learned = b.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
             for first, data, offsets, n in _texts(b.column(0)):
                 words, bounds = _words(data, offsets)
-                for kind, codes, sizes in ((0, grams(data, offsets), np.diff(offsets)), (1, words, np.diff(bounds))):
-                    if len(codes):
-                        held[kind].append(_summed(codes, np.repeat(learned[first: first + len(n)], sizes)))
+                flags = learned[first: first + len(n)]
+                runs = np.sort(grams(data, offsets) << 1 | np.repeat(flags, np.diff(offsets)))  # sorts faster than an order is found
+                fresh = np.flatnonzero(np.append(True, runs[1:] >> 1 != runs[:-1] >> 1))
+                held[0].append((runs[fresh] >> 1, np.add.reduceat(runs & 1, fresh)))
+                if len(words):
+                    held[1].append(_summed(words, np.repeat(flags, np.diff(bounds))))
+                for kind in (0, 1):
                     if sum(len(c) for c, _ in held[kind]) > 1_500_000:
                         held[kind] = [_summed(*(np.concatenate(x) for x in zip(*held[kind])))]
                         if len(held[kind][0][0]) > 1_000_000:
@@ -259,8 +263,31 @@ def score_runs(runs: DataFrame) -> DataFrame:
     return found.where("chances is not null").select("code", "n", "chances").mapInArrow(finished, "code long, n long, value double")
 
 
-def _most_frequent(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """(codes in order, values) of the most frequent rows of (code, n, value), at most COMMON of them."""
+class FrequentValues:
+    """Values of frequent codes in a table with one slot for each hash; where several codes share one, the most frequent has it."""
+
+    SLOTS = 22
+
+    def __init__(self, codes: np.ndarray, n: np.ndarray, values: np.ndarray):
+        order = np.argsort(n, kind="stable")
+        slots = self._slots(codes[order])
+        # An empty slot holds a code that belongs to another one.
+        self.codes, self.values = np.zeros(1 << self.SLOTS, np.int64), np.zeros(1 << self.SLOTS)
+        self.codes[0] = 1
+        self.codes[slots], self.values[slots] = codes[order], values[order]
+
+    def _slots(self, codes: np.ndarray) -> np.ndarray:
+        return (codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.SLOTS)).view(np.int64)
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(which codes are in the table, their values)."""
+        slots = self._slots(codes)
+        hit = self.codes[slots] == codes
+        return hit, self.values[slots[hit]]
+
+
+def _most_frequent(values: DataFrame) -> FrequentValues:
+    """The most frequent rows of (code, n, value), at most COMMON of them."""
     band = F.floor(F.log2("n") * 8)
     size, least = 0, None
     for r in values.where("n > 0").groupBy(band.alias("band")).count().orderBy(F.desc("band")).collect():  # 8 bands for each doubling
@@ -268,10 +295,8 @@ def _most_frequent(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         if size > COMMON:
             break
         least = r["band"]
-    table = values.where(F.lit(False) if least is None else (F.col("n") > 0) & (band >= least)).select("code", "value").toArrow()
-    codes, value = table["code"].to_numpy(), table["value"].to_numpy()
-    order = np.argsort(codes)
-    return codes[order], value[order]
+    table = values.where(F.lit(False) if least is None else (F.col("n") > 0) & (band >= least)).select("code", "n", "value").toArrow()
+    return FrequentValues(*(table[c].to_numpy() for c in table.column_names))
 
 
 def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
@@ -298,13 +323,13 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
             for first, data, offsets, n in _texts(b.column(1)):
                 row_of = lambda bounds: np.repeat(np.arange(len(n)), np.diff(bounds))
                 columns = [b.column(0).slice(first, len(n)), pa.array(n + 1), pa.array(np.diff(offsets))]
-                for (codes, values), own, row in zip(shared.value, (grams(data, offsets), None), (row_of(offsets), None)):
+                for frequent, own, row in zip(shared.value, (grams(data, offsets), None), (row_of(offsets), None)):
                     if own is None:
                         own, bounds = _words(data, offsets)
                         row = row_of(bounds)
-                    hit, at = _found(codes, own)
+                    hit, values = frequent.find(own)
                     rare = np.append(0, np.cumsum(np.bincount(row[~hit], minlength=len(n))))
-                    columns += [pa.array(np.bincount(row[hit], values[at], len(n)).astype(float)), pa.array(np.bincount(row[hit], minlength=len(n))),
+                    columns += [pa.array(np.bincount(row[hit], values, len(n)).astype(float)), pa.array(np.bincount(row[hit], minlength=len(n))),
                                 pa.LargeListArray.from_arrays(rare, own[~hit]).cast(pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "size", "score", "runs", "rare_runs", "base", "known", "rare_words"])
 
