@@ -4,11 +4,14 @@ Every detected entity gets a replacement of its own kind and format, derived
 from a secret key and the entity alone.  So one entity has one surrogate in all
 documents, and texts stay readable and linkable without the real value.  The
 distinct entities are checked together: no two share a surrogate, and no
-surrogate is itself an entity of the corpus.  All steps are DataFrame functions.
+surrogate is itself an entity of the corpus.  A person found once in a document
+is replaced wherever the name stands in it.  All steps are DataFrame functions.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -96,9 +99,10 @@ def _spots(found: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _canonical(entity: Column, kind: Column) -> Column:
-    """What makes two spellings one entity: digits of numbers, e-mail without case."""
-    return F.when(kind.isin("card", "phone", "id"), F.regexp_replace(entity, r"\D", "")).when(
-        kind.isin("email", "ipv6"), F.lower(entity)).when(_is_name(kind), _name(entity)).otherwise(entity)
+    """What makes two spellings one entity: digits of numbers, without a phone's country code; e-mail and names without case."""
+    digits = F.regexp_replace(entity, r"\D", "")
+    return F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind.isin("card", "id"), digits).when(
+        kind.isin("email", "ipv6"), F.lower(entity)).when(_is_name(kind), F.lower(_name(entity))).otherwise(entity)
 
 
 def _is_name(kind: Column) -> Column:
@@ -137,7 +141,9 @@ def surrogate(canonical: Column, kind: Column, attempt: Column, key: str) -> Col
     """The replacement of one entity; another one for each attempt."""
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, canonical, attempt.cast("string")), 256)
     byte = lambda k: F.conv(F.substr(digest, F.lit(1 + 2 * k), F.lit(2)), 16, 10)
-    out = F.when(kind == "ip", F.concat_ws(".", F.lit("10"), byte(0), byte(1), byte(2)))
+    # Private addresses first, then reserved ones, then all, so that retries end for any number of addresses.
+    network = F.when(attempt == 0, 10).when(attempt == 1, 240 + byte(3).cast("int") % 15).otherwise(1 + byte(3).cast("int") % 254)
+    out = F.when(kind == "ip", F.concat_ws(".", network.cast("string"), byte(0), byte(1), byte(2)))
     out = out.when(kind == "card", _checked(_shaped(canonical, digest, F.when(F.length(canonical) < 16, 2).otherwise(1))))
     out = out.when(kind == "ipv6", F.concat_ws(":", F.lit("2001:db8"), *[F.substr(digest, F.lit(1 + 4 * k), F.lit(4)) for k in range(6)]))
     out = out.when(kind == "email", F.concat(_shaped(F.regexp_extract(canonical, r"^(.*)\.[^.]+$", 1), digest, F.lit(0)),
@@ -147,7 +153,7 @@ def surrogate(canonical: Column, kind: Column, attempt: Column, key: str) -> Col
         out = out.when(kind == group, F.concat(_pick(digest, 0, F.array(*map(F.lit, names)), len(names)), more))
     for script in SYLLABLES:
         out = out.when(kind == f"family_{script}", _family(digest, script, attempt))
-    return out.otherwise(_shaped(canonical, digest, F.when(kind == "key", 4).when(kind == "phone", F.length(canonical) - 10).otherwise(0)))
+    return out.otherwise(_shaped(canonical, digest, F.when(kind == "key", 4).otherwise(0)))
 
 
 def _family(digest: Column, script: str, attempt: Column) -> Column:
@@ -178,14 +184,38 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         taken, attempt = taken.unionByName(good.select("s")), attempt + 1
 
 
+def _cased(replacement: Column, like: Column) -> Column:
+    """A name in capitals or small letters where the other one is."""
+    return F.when((F.length(like) > 1) & (like == F.upper(like)), F.upper(replacement)).when(
+        like == F.lower(like), F.lower(replacement)).otherwise(replacement)
+
+
 def _rendered(entity: Column, kind: Column, replacement: Column) -> Column:
-    """The surrogate in the entity's own spelling: separators between digits, upper case."""
+    """The surrogate in the entity's own spelling: country code, separators between digits, upper case."""
+    own = F.regexp_replace(entity, r"\D", "")
+    replacement = F.when(kind == "phone", F.concat(F.left(own, F.greatest(F.length(own) - 10, F.lit(0))), replacement)).otherwise(replacement)
     digits = F.aggregate(F.split(entity, ""), F.struct(F.lit("").alias("out"), F.lit(0).alias("i")), lambda acc, c: F.when(
         c.rlike("[0-9]"), F.struct(F.concat(acc["out"], F.substr(replacement, acc["i"] + 1, F.lit(1))).alias("out"), (acc["i"] + 1).alias("i")))
         .otherwise(F.struct(F.concat(acc["out"], c).alias("out"), acc["i"].alias("i"))))["out"]
     return F.when(kind.isin("card", "phone", "id"), digits).when(
         (kind == "email") & (entity == F.upper(entity)), F.upper(replacement)).when(
-        _is_name(kind), F.concat(replacement, F.substr(entity, F.length(_name(entity)) + 1))).otherwise(replacement)
+        _is_name(kind), F.concat(_cased(replacement, _name(entity)), F.substr(entity, F.length(_name(entity)) + 1))).otherwise(replacement)
+
+
+def _mentions(people: Column) -> Column:
+    """A pattern for other mentions of people (name, family, surrogate): family names in any case, given names with a capital or in capitals."""
+    names = F.transform(people, lambda p: F.when(p["family"], F.concat(F.lit("(?iu:"), p["name"], F.lit(")"))).otherwise(
+        F.concat(F.initcap(p["name"]), F.lit("|"), F.upper(p["name"]))))
+    return F.concat(F.lit(r"(?<![\p{L}\p{N}])(?=\p{L})(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+
+
+def _with_mentions(text: Column, pattern: Column, people: Column) -> Column:
+    """(text, n): a piece of text with its n mentions of people replaced."""
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    other = lambda m: _cased(F.get(F.filter(people, lambda p: p["name"] == F.lower(m)), F.lit(0))["surrogate"], m)
+    joined = F.array_join(F.zip_with(F.split(text, pattern, -1), found, lambda a, m: F.concat(a, F.coalesce(other(m), m, F.lit("")))), "")
+    some = F.size(people) > 0
+    return F.struct(F.when(some, joined).otherwise(text).alias("text"), F.when(some, F.size(found)).otherwise(0).alias("n"))
 
 
 def pseudonymize(documents: DataFrame, key: str, names: DataFrame | None = None) -> DataFrame:
@@ -205,24 +235,35 @@ def pseudonymize(documents: DataFrame, key: str, names: DataFrame | None = None)
     all_spots = stored(_spots(found, names).distinct(), "entity-spots")
     spots = all_spots.where("kind is not null").withColumn("canonical", _canonical(F.col("entity"), F.col("kind")))
     surrogates = assign_surrogates(spots, key)
+    person = F.when(_is_name(F.col("kind")), F.struct(
+        F.col("canonical").alias("name"), F.col("kind").startswith("family").alias("family"), "surrogate"))
     new = spots.join(surrogates, ["kind", "canonical"]).select(
-        "_row", "at", "kind", _rendered(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("new"))
-    # Words that are no names stay as they are, in documents where something else is replaced.
+        "_row", "at", "kind", _rendered(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("new"), person.alias("person"))
+    # Words that are no names by themselves are searched for mentions, in documents where something else is replaced.
     others = all_spots.where("kind is null").join(spots.select("_row").distinct(), "_row", "left_semi")
-    new = (new.unionByName(others.select("_row", "at", "kind", F.col("entity").alias("new")))
-           .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("_new"),
-                                F.array_sort(F.collect_set("kind")).alias("kinds"), F.count("kind").alias("_n")))
-    new = sized(stored(new, "replacements"))
-    pieces = F.zip_with(F.split("text", ANY, -1), F.col("_new.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    keyed = documents.withColumn("_row", row)
-    changed = (keyed.join(new, "_row").withColumn("text", F.array_join(pieces, "")).withColumn("n_replaced", F.col("_n"))
-               .select(*documents.columns, "n_replaced", "kinds"))
-    none = F.array().cast("array<string>")
-    clean = keyed.join(new.select("_row"), "_row", "left_anti").select(documents.columns)
-    return changed.unionByName(clean.withColumn("n_replaced", F.lit(0).cast("long")).withColumn("kinds", none))
+    new = (new.unionByName(others.select("_row", "at", "kind", F.col("entity").alias("new")), allowMissingColumns=True)
+           .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("at", "new", F.col("kind").isNull().alias("open")))).alias("new"),
+                                F.sort_array(F.collect_set("person"), asc=False).alias("people"),  # a longer name before its beginning
+                                F.array_sort(F.collect_set("kind")).alias("kinds"), F.count("kind").alias("n")))
+    new = sized(stored(new.withColumn("mentions", _mentions(F.col("people"))), "replacements"))
+    searched = lambda text: _with_mentions(text, F.col("mentions"), F.col("people"))
+    pieces = F.flatten(F.zip_with(F.split("doc.text", ANY, -1), "new", lambda a, b: F.array(searched(a), F.when(
+        b["open"], searched(b["new"])).otherwise(F.struct(F.coalesce(b["new"], F.lit("")).alias("text"), F.lit(0).alias("n"))))))
+    # The documents' own columns stay in one, so that none can clash with those of the replacements.
+    keyed = documents.select(F.struct(*documents.columns).alias("doc"), row.alias("_row"))
+    own = lambda text: [text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in documents.columns]
+    changed = keyed.join(new, "_row").withColumn("pieces", pieces).select(
+        *own(F.array_join("pieces.text", "")), (F.col("n") + F.aggregate("pieces.n", F.lit(0), lambda a, n: a + n)).alias("n_replaced"), "kinds")
+    clean = keyed.join(new.select("_row"), "_row", "left_anti").select(
+        *own(F.col("doc.text")), F.lit(0).cast("long").alias("n_replaced"), F.array().cast("array<string>").alias("kinds"))
+    return changed.unionByName(clean)
 
 
 def surrogate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with their personal data and secrets replaced; the key comes from the session's settings."""
-    key = spark.conf.get("spark.hirescope.surrogate.key", "hirescope")
+    """All documents with their personal data and secrets replaced.
+
+    The key is the session's setting spark.hirescope.surrogate.key.  Without it,
+    each call draws a random one, so surrogates agree within a result only.
+    """
+    key = spark.conf.get("spark.hirescope.surrogate.key", None) or secrets.token_hex(32)
     return pseudonymize(spark.read.parquet(f"{folder}/documents.parquet"), key).select("doc_id", "text", "n_replaced", "kinds")

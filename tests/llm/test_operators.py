@@ -177,7 +177,7 @@ def test_people_cards_and_addresses_of_all_forms_are_replaced(spark):
     got = {r.doc_id: r for r in surrogates.pseudonymize(rows, "key").collect()}
     for k, hidden in enumerate(["John Smith Maria Garcia", "Weaver Anders Unknown", "John Kennedy Jones Peter", "3782 822463 10005", "2001:db8:0:1::7f fe80::1", "", "Иван Петров"]):
         assert not [x for x in hidden.split() if x in got[k].text], got[k].text
-    assert [got[k].n_replaced for k in range(7)] == [4, 3, 4, 1, 2, 0, 2]
+    assert [got[k].n_replaced for k in range(7)] == [4, 3, 5, 1, 2, 0, 2]
     assert got[0].text.startswith("Yesterday ") and " met " in got[0].text and " F. " in got[2].text and got[2].text.endswith("'s dog")
     assert got[4].text.endswith(", std::vector at 12:30:45") and got[5].text == texts[5]
     own = spark.createDataFrame([("Green", "male_latin")], "name string, kind string")
@@ -226,6 +226,21 @@ def weighted(texts, text):
     return score
 
 
+def test_people_and_numbers_keep_one_surrogate_in_all_spellings(spark):
+    # All people and numbers are made up for the test.
+    texts = ["John Smith resigned. Smith had led the firm, said SMITH; smith's smithy. John will go. Smith Had Gone.",
+             "+1 212-555-0188 or 212-555-0188", "Smith alone"]
+    docs = spark.createDataFrame([(k, t, k, "x", "y") for k, t in enumerate(texts)], "doc_id long, text string, _row long, new string, people string")
+    got = {r.doc_id: r for r in surrogates.pseudonymize(docs, "key").collect()}
+    given, family = got[0].text.split()[:2]
+    assert got[0].text == texts[0].replace("smithy", "#").replace("Smith", family).replace("SMITH", family.upper()).replace(
+        "smith", family.lower()).replace("#", "smithy").replace("John", given) and "Smith" not in got[0].text
+    assert got[0].n_replaced == 7 and got[2].text == texts[2]
+    first, second = got[1].text.split(" or ")
+    assert first == "+1 " + second != "+1 212-555-0188"
+    assert [(got[k]._row, got[k].new, got[k].people) for k in range(3)] == [(k, "x", "y") for k in range(3)]
+
+
 @pytest.mark.parametrize("common", [0, 1 << 20])
 def test_context_trees_against_plain_python(spark, monkeypatch, common):
     monkeypatch.setattr(context_trees, "COMMON", common)
