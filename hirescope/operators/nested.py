@@ -141,7 +141,8 @@ def _text_key(text: Column) -> Column:
 
 def geocode_dictionary(addresses: DataFrame, col: str = "address") -> DataFrame:
     """(AddressKey, Geocode): every distinct geocoder answer, parsed once."""
-    distinct = addresses.where(F.col(col).isNotNull()).groupBy(_text_key(F.col(col)).alias("AddressKey")).agg(F.any_value(col).alias("text"))
+    # Distinct texts are found by hashing, which keeps each once; any_value would sort every repeated text.
+    distinct = addresses.where(F.col(col).isNotNull()).select(_text_key(F.col(col)).alias("AddressKey"), F.col(col).alias("text")).distinct()
     return distinct.select("AddressKey", parse_geocode("text").alias("Geocode"))
 
 
@@ -158,7 +159,8 @@ def join_list_geocodes(df: DataFrame, col: str, dictionary: DataFrame) -> DataFr
     """
     fields = [f.name for f in df.schema[col].dataType.elementType if f.name != "address"]
     keyed = df.withColumn("_list", _text_key(F.to_json(col, {"ignoreNullFields": "false"})))
-    lists = keyed.groupBy("_list").agg(F.any_value(col).alias("_items")).select("_list", F.posexplode("_items").alias("_at", "_item"))
+    # Repeated lists go by hashing before any_value, which sorts its input.
+    lists = keyed.select("_list", col).distinct().groupBy("_list").agg(F.any_value(col).alias("_items")).select("_list", F.posexplode("_items").alias("_at", "_item"))
     located = join_geocode(lists, F.col("_item.address"), dictionary)
     item = F.struct("_at", *[F.col(f"_item.{f}").alias(f) for f in fields], F.col("Geocode").alias("address"))
     # Positions differ, so the address, which holds no order, never decides one.
