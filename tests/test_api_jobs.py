@@ -213,3 +213,25 @@ def test_lists_keep_their_gaps_when_addresses_join(spark):
            for r in nested.join_list_geocodes(df, "locations", words).collect()}
     full = [("a", "p"), (None, None), ("b", None), ("c", None)]
     assert got == {1: full, 2: None, 3: None, 4: full}
+
+
+def test_repeated_addresses_and_lists_are_not_sorted(spark):
+    from hirescope.operators import nested
+
+    df = spark.createDataFrame([(1, "{}"), (2, "{}")], "k int, address string")
+    assert "SortAggregate" not in nested.geocode_dictionary(df)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_repeated_posts_are_shuffled(spark, tmp_path):
+    day, other = dt.date(2026, 5, 4), dt.date(2026, 5, 5)
+    rows = [(day, 1, 1, "a"), (day, 2, 1, "b"), (day, 2, 2, "b"), (day, 3, 1, "c"), (day, 3, 2, "d"), (other, 1, 1, "e"),
+            (day, None, 1, "f"), (day, None, 2, "f"), (other, None, 1, None)]
+    path = str(tmp_path / "landed")
+    spark.createDataFrame(rows, "snapshot_date date, id long, page_no int, title string").coalesce(1).write.parquet(path)
+    clean = api.clean_snapshots(spark.read.parquet(path)).withColumn("part", F.spark_partition_id())
+    got = {(r.snapshot_date, r.id): (r.title, r._conflict, r.part == 0) for r in clean.collect()}
+    assert got.pop((day, 3))[1:] == (True, False)
+    # The file is read as one partition; rows that are shuffled come in others after it.
+    assert got == {(day, 1): ("a", False, True), (day, 2): ("b", False, False), (other, 1): ("e", False, True),
+                   (day, None): ("f", False, False), (other, None): (None, False, True)}
+    assert clean.count() == 6
