@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope import workspace
 from hirescope.operators import history as H
 from hirescope.operators.quality import DataQualityError, raise_if_any
 from hirescope.sources.io import bucketed_table
@@ -224,11 +225,11 @@ class HistoryStore:
         return int(m or 0)
 
     def check_keys(self, snapshot: DataFrame) -> None:
-        """Reject a snapshot with a NULL key or a key on two different rows (one grouped pass)."""
+        """Reject a snapshot of distinct rows with a NULL key or a key on two of them (one grouped pass)."""
         null_key = F.lit(False)
         for k in self.keys:
             null_key = null_key | F.col(k).isNull()
-        bad = (snapshot.distinct().groupBy(*self.keys).agg(F.count(F.lit(1)).alias("Count"))
+        bad = (snapshot.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("Count"))
                .where((F.col("Count") > 1) | null_key))
         raise_if_any(bad, f"NULL or repeated merge key {self.keys} in the snapshot for {self.root}")
 
@@ -248,9 +249,11 @@ class HistoryStore:
             return LoadReport(run_ts, skipped=True)
         if loads and load < loads[-1]:
             raise ValueError(f"run time {run_ts} is earlier than the last load {_from_epoch(loads[-1])}")
-        if not unique:
+        if not unique:  # stored, as the check, the merge and the counts each read it
+            path = workspace.fresh_dir(self.spark, "distinct_snapshot")
+            snapshot.distinct().write.parquet(path)
+            snapshot = self.spark.read.schema(snapshot.schema).parquet(path)
             self.check_keys(snapshot)
-            snapshot = snapshot.distinct()
         prev = self.active()
         if prev is not None and edit is not None:
             prev = edit(prev)

@@ -247,3 +247,22 @@ def test_active_versions_are_joined_where_they_lie(spark, tmp_path):
     merge = scd2_merge(HistoryStore(spark, store.root, ["k"]).active(), frame(spark, {1: "b"}, 3), ["k"], t(3))
     plan = merge._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1  # the day's rows alone are shuffled
+
+
+def test_ids_of_a_large_day_lie_in_several_ranges(spark):
+    cuts = id_ranges(spark.range(200_000), "id")
+    assert len(cuts) == 3 and all(abs(c - 50_000 * k) < 1_000 for k, c in enumerate(cuts, 1))
+
+
+def test_a_snapshot_is_computed_once_for_a_load(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            seen.add(b.num_rows)
+            yield b
+
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "k bigint, v string").mapInArrow(counted, "k bigint, v string")
+    store = HistoryStore(spark, str(tmp_path / "h"), ["k"], surrogate_key="n")
+    store.apply(rows, t(1))
+    assert seen.value == 3 and sorted(r.k for r in store.read().collect()) == [1, 2]
