@@ -266,3 +266,10 @@ def test_a_snapshot_is_computed_once_for_a_load(spark, tmp_path):
     store = HistoryStore(spark, str(tmp_path / "h"), ["k"], surrogate_key="n")
     store.apply(rows, t(1))
     assert seen.value == 3 and sorted(r.k for r in store.read().collect()) == [1, 2]
+
+
+def test_merge_compares_the_values_of_a_key_once(spark):
+    """A merge builds each key's versions once: wide or nested values are neither compared nor copied again."""
+    day = spark.createDataFrame([(1, "a", naive(t(1)))], SCHEMA)
+    plan = scd2_merge(scd2_bootstrap(day, t(1)), day, ["k"], t(2))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("<=>") == 1
