@@ -346,9 +346,16 @@ def reconcile_versions(history: DataFrame, snapshots: DataFrame, id_col: str, la
         F.sum(F.greatest(F.col("na") - F.col("ns"), F.lit(0))).alias("Extra"))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Rows that several steps read, computed once."""
+    path = workspace.fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _company_snapshots(spec: DimensionSpec, rows: DataFrame) -> DataFrame:
     """One row per company and day; a company with two different rows on a day stops the load."""
-    distinct = rows.distinct()
+    distinct = _written(rows.distinct(), f"{spec.name}_snapshots")
     bad = distinct.groupBy("snapshot_date", spec.id).count().where("count > 1")
     raise_if_any(bad, f"company ids with two different {spec.name} rows on one day")
     return distinct
@@ -366,7 +373,8 @@ def build_dimension(spark: SparkSession, root: str, spec: DimensionSpec) -> Data
         rows = dimension_snapshot(spec, clean, keep_day=True)
         if spec.by_company:
             rows = _company_snapshots(spec, rows)
-        hist = scd2_rebuild(rows, [spec.id], load_time=load_time_sql())
+        # Numbering reads the versions twice; without this, every post would be projected and shuffled twice.
+        hist = _written(scd2_rebuild(rows, [spec.id], load_time=load_time_sql()), f"{spec.name}_versions")
         days = api.api_days(spark, root)
         keyed = dense_number(hist, spec.key, "_load_index", spec.id, cuts=id_ranges(rows.select(spec.id), spec.id))
         keyed.write.mode("overwrite").parquet(path)

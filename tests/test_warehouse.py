@@ -10,6 +10,7 @@ from hirescope.plans import api
 from hirescope.plans import warehouse as W
 from hirescope.plans.common import load_datetime
 from hirescope.plans.sql import statement
+from hirescope.sources.schemas import API_POST_ROW
 from tests.oracle import assert_same
 
 
@@ -135,3 +136,21 @@ def test_stored_hashes_are_joined_where_they_lie(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
+def test_dimension_numbers_stored_versions(spark, tmp_path, monkeypatch):
+    """Numbering reads the versions twice, so they must be stored: posts are else compared twice as well."""
+    posts = [{"id": i, "snapshot_date": dt.date(2026, 5, d), "companyId": 9, "postedAt": 1, "title": f"Cook {i}",
+              "company": {"id": 9, "brand": "B"}} for i in (1, 2) for d in (4, 5)]
+    spark.createDataFrame(posts, API_POST_ROW).write.parquet(str(tmp_path / "api_posts.parquet"))
+    plans, number = [], W.dense_number
+
+    def numbered(df, *args, **more):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return number(df, *args, **more)
+
+    monkeypatch.setattr(W, "dense_number", numbered)
+    rows = {name: W.dimension_table(spark, str(tmp_path), name) for name in ("Junk", "Company")}
+    assert [(r.JunkKey, r.JunkId, r.Title) for r in rows["Junk"].orderBy("JunkKey").collect()] == [(1, 1, "Cook 1"), (2, 2, "Cook 2")]
+    assert [(r.CompanyKey, r.CompanyId, r.CompanyName) for r in rows["Company"].collect()] == [(1, 9, "B")]
+    assert len(plans) == 2 and not any("Window" in p or "Join" in p for p in plans)
