@@ -258,15 +258,28 @@ def api_company_history(spark: SparkSession, root: str) -> DataFrame:
     return _history_summary(hist, "companyId")
 
 
-def _offices(locations: str) -> Column:
-    """A post's locations, whose addresses are parsed; a broken address, and a location without any value, is NULL."""
-    parsed = F.transform(locations, lambda x: F.struct(*[x[f].alias(f) for f in ("id", "comment", "founded", "teamSize", "address")]))
+def places(spark: SparkSession, root: str) -> DataFrame:
+    """Every address of the feed with the key of its place, a digest of all parts of the parsed address, and the parts that reports show.
 
-    def known(value: Column, fields: list[str]) -> Column:
-        return F.coalesce(*[F.when(value[f].isNotNull(), True) for f in fields])
+    The key is NULL for an address without any part; differently written addresses with equal parts have one.
+    """
+    def build(path: str) -> None:
+        g = F.col("Geocode")
+        known = F.coalesce(*[F.when(g[f].isNotNull(), True) for f in GEOCODE.fieldNames()])
+        geocodes(spark, root).select(
+            "AddressKey", F.when(known, F.unhex(F.md5(F.to_json(g, {"ignoreNullFields": "false"})))).alias("PlaceKey"),
+            g["formatted_address"].alias("FormattedAddress"), g["place_id"].alias("PlaceId"),
+            g["geometry"]["location_type"].alias("LocationType"),
+            g["geometry"]["location"]["lat"].try_cast("double").alias("Latitude"),
+            g["geometry"]["location"]["lng"].try_cast("double").alias("Longitude")).write.mode("overwrite").parquet(path)
+    return workspace.materialize(spark, root, "places", build)
 
-    checked = F.transform(parsed, lambda x: x.withField("address", F.when(known(x["address"], GEOCODE.fieldNames()), x["address"])))
-    return F.transform(checked, lambda x: F.when(known(x, ["id", "comment", "founded", "teamSize", "address"]), x))
+
+def _offices(locations: str) -> Column:
+    """A post's locations; one without any value is NULL."""
+    fields = ["id", "comment", "founded", "teamSize", "address"]
+    return F.transform(locations, lambda x: F.when(
+        F.coalesce(*[F.when(x[f].isNotNull(), True) for f in fields]), F.struct(*[x[f].alias(f) for f in fields])))
 
 
 def api_locations_history(spark: SparkSession, root: str) -> DataFrame:
@@ -274,15 +287,19 @@ def api_locations_history(spark: SparkSession, root: str) -> DataFrame:
 
     Each day is merged with one column per office slot; a day whose longest
     list is longer adds columns.  Active ids are checked against the day's.  A
-    version without offices has one row without a slot.
+    version without offices has one row without a slot.  The merges compare and
+    store the keys of places, which stand for all parts of an address; the parts
+    are joined at the end.
     """
     prepare(spark)
     clean = api.posts_clean(spark, root)
     widths = {r[0]: max(1, r[1] or 0) for r in clean.groupBy("snapshot_date").agg(F.max(F.size("locations"))).collect()}
+    known = places(spark, root)
+    keys = known.select("AddressKey", F.col("PlaceKey").alias("Geocode"))
     store = HistoryStore(spark, workspace.table_path(spark, root, "api_locations_history"), ["id"])
     for day in sorted(widths):
         posts = clean.where(F.col("snapshot_date") == F.lit(day)).select("id", "companyId", "postedAt", "locations")
-        posts = nested.join_list_geocodes(posts, "locations", geocodes(spark, root)).withColumn("o", _offices("locations"))
+        posts = nested.join_list_geocodes(posts, "locations", keys).withColumn("o", _offices("locations"))
         slots = [F.get("o", F.lit(i)).alias(f"location_{i}") for i in range(widths[day])]
         store.apply(posts.select("id", "companyId", "postedAt", *slots), load_datetime(day), unique=True)
     history = store.read()
@@ -290,11 +307,9 @@ def api_locations_history(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col(f"location_{i}").isNotNull(), F.struct(F.lit(i).alias("Slot"), F.col(f"location_{i}").alias("o")))
         for i in range(max(widths.values()))]))
     rows = history.select("id", "companyId", F.explode_outer(offices).alias("s"), "IsActive", "StartDate", "EndDate")
-    office, address = F.col("s.o"), F.col("s.o.address")
-    return rows.select(
+    office, shown = F.col("s.o"), ["FormattedAddress", "PlaceId", "LocationType", "Latitude", "Longitude"]
+    located = rows.withColumn("PlaceKey", office["address"]).join(
+        known.where("PlaceKey IS NOT NULL").select("PlaceKey", *shown).distinct(), "PlaceKey", "left")
+    return located.select(
         "id", "companyId", F.col("s.Slot").alias("Slot"), office["id"].alias("LocationId"), office["comment"].alias("Comment"),
-        office["founded"].alias("Founded"), office["teamSize"].alias("TeamSize"),
-        address["formatted_address"].alias("FormattedAddress"), address["place_id"].alias("PlaceId"),
-        address["geometry"]["location_type"].alias("LocationType"),
-        address["geometry"]["location"]["lat"].try_cast("double").alias("Latitude"),
-        address["geometry"]["location"]["lng"].try_cast("double").alias("Longitude"), "IsActive", "StartDate", "EndDate")
+        office["founded"].alias("Founded"), office["teamSize"].alias("TeamSize"), *shown, "IsActive", "StartDate", "EndDate")

@@ -3,10 +3,13 @@
 import datetime as dt
 import json
 from collections import defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from hirescope import workspace
+from hirescope.operators import nested
 from hirescope.operators.history import scd2_rebuild
 from hirescope.plans import api, api_lists, api_reports
 from hirescope.plans.common import load_time_sql
@@ -161,6 +164,25 @@ def test_locations_history_adds_offices(spark, two_days):
                    (2, 1, False, None, None, None, True), (3, 1, 0, 5, "Main St 1", 42.5, False), (4, 1, False, None, None, None, True)]
 
 
+def test_locations_history_keeps_addresses_apart(spark, two_days):
+    """Merges handle a key for each address, not its dozens of parts."""
+    api_lists.api_locations_history(spark, two_days)
+    stored = spark.read.option("mergeSchema", "true").parquet(workspace.table_path(spark, two_days, "api_locations_history"))
+    assert stored.schema["location_0"].dataType["address"].dataType.simpleString() == "binary"
+
+
+def test_places_are_told_apart_by_all_parts(spark, tmp_path):
+    """Made-up addresses: two spellings of one answer, one that differs in a part no report shows, and broken ones."""
+    texts = ['{"place_id": "a", "types": ["x"]}', '{"types":["x"],"place_id":"a"}', '{"place_id": "a", "types": ["y"]}', "{}", "{broken", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "address string")
+    nested.geocode_dictionary(rows).write.parquet(str(tmp_path / "g"))
+    with patch.object(api_lists, "geocodes", lambda *_: spark.read.parquet(str(tmp_path / "g"))):
+        found = api_lists.places(spark, str(tmp_path))
+        keys = {t: found.where(F.col("AddressKey") == F.unhex(F.md5(F.lit(t)))).first().PlaceKey for t in texts}
+    assert keys[texts[0]] == keys[texts[1]] != keys[texts[2]] and None not in (keys[texts[0]], keys[texts[2]])
+    assert [keys[t] for t in texts[3:]] == [None] * 3
+
+
 def test_icons_do_not_change_a_post(spark, two_days):
     got = {r.id: r.Change for r in api_reports.post_change_detection(spark, two_days).collect()}
     assert got == {1: "changed", 2: "changed", 3: "removed", 4: "unchanged"}
