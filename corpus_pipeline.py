@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.llm import bpe, copies, decontaminate, lines, quality
-from hirescope.llm.storage import stored
+from hirescope.llm.storage import sized, stored
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -43,7 +43,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     members = stored(groups.select(F.col("doc_id").alias(row), "component_id").join(rows.select(row, "doc_id"), row), "copies")
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", row)
     first = members.groupBy("component_id").agg(F.min(rank)[row].alias(row))
-    others = members.join(first, row, "left_anti").select(row)
+    # Few rows go as a rule; joined by their numbers alone, the texts that stay aren't shuffled.
+    others = sized(stored(members.join(first, row, "left_anti").select(row), "other-copies"))
     return rows.join(others, row, "left_anti").select(docs.columns)
 
 

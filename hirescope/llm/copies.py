@@ -153,12 +153,15 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     component_id is the smallest doc_id that links lead to.  Equal sets are
     compared once.  Rows without an id are left out; a repeated row counts once.
     """
-    digests = stored(set_digests(documents.where("doc_id is not null")), "set-digests")
-    sets = stored(digests.where("n > 0").groupBy("k1", "k2", "n").agg(F.min(F.struct("doc_id", "tokens")).alias("first"))
-                  .select("k1", "k2", "n", F.col("first.doc_id").alias("rep"), F.col("first.tokens").alias("tokens"),
-                          size_band(F.col("n")).alias("band")), "distinct-sets")
-    counts = {r["band"]: r["count"] for r in sets.groupBy("band").count().collect()}  # at most one band for each power of 4/3
-    keys = token_keys(sets, tokens_to_match(counts))
+    digests = stored(set_digests(documents.where("doc_id is not null")).withColumn("row", F.monotonically_increasing_id()), "set-digests")
+    filled = digests.where("n > 0")
+    sets = stored(filled.groupBy("k1", "k2", "n").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+                  .select("k1", "k2", "n", F.col("first.doc_id").alias("rep"), F.col("first.row").alias("row")), "distinct-sets")
+    # Tokens are as large as the texts, so they aren't grouped: the rows that repeat a set are left out where they stand.
+    repeats = sized(stored(filled.select("row").join(sets.select("row"), "row", "left_anti"), "repeated-sets"))
+    drawn = filled.join(repeats, "row", "left_anti").select(F.col("doc_id").alias("rep"), size_band(F.col("n")).alias("band"), "tokens")
+    counts = {r["band"]: r["count"] for r in sets.groupBy(size_band(F.col("n")).alias("band")).count().collect()}  # at most one band for each power of 4/3
+    keys = token_keys(drawn, tokens_to_match(counts))
     # The running minimum of rows in order is their first: one shuffle, and no group is held in memory.
     along = Window.partitionBy("key").orderBy("rep").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     families = components(keys.select(F.min("rep").over(along).alias("a"), F.col("rep").alias("b")).where("a < b").distinct())
@@ -166,7 +169,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         sets.groupBy("rep").agg(F.max("n").alias("n")), "rep"), "families")
     found = components(similar_links(documents, members))
     classes = sets.select("k1", "k2", "n", "rep").join(found.withColumnRenamed("node", "rep"), "rep", "left")
-    return (digests.drop("tokens").distinct().join(sized(stored(classes, "classes")), ["k1", "k2", "n"], "left").select(
+    return (digests.drop("tokens", "row").distinct().join(sized(stored(classes, "classes")), ["k1", "k2", "n"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "rep", "doc_id").alias("component_id")))
 
 

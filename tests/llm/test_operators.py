@@ -312,6 +312,17 @@ def test_one_row_stays_of_repeated_rows_and_all_texts_of_an_id(spark):
     assert corpus_pipeline.keep_one_copy(spark, docs.limit(0), "").count() == 0
 
 
+def test_dropping_copies_shuffles_no_texts(spark, odd):
+    """Whatever size Spark expects the list of dropped rows to have."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = corpus_pipeline.keep_one_copy(spark, odd.select("doc_id", "text"), "")
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_pipeline_stages_keep_the_columns(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
