@@ -212,6 +212,18 @@ def test_bitemporal_history_against_one_rebuild_for_each_load(spark, small):
         assert sorted(map(repr, held)) == sorted(repr(tuple(r)) for r in want.collect()), day
 
 
+def test_bitemporal_corrections_leave_out_texts_but_see_their_changes(spark, tmp_path):
+    """Two days of posts, made up for the test: only the description of the first post changes."""
+    posts = [{"id": i, "snapshot_date": dt.date(2026, 5, day), "fetched_at": dt.datetime(2026, 5, day, 4), "postedAt": 1, "title": "Cook",
+              "description": text} for i, day, text in ((1, 1, "old"), (1, 2, "new"), (2, 1, "same"), (2, 2, "same"))]
+    spark.createDataFrame(posts, API_POST_ROW).write.parquet(str(tmp_path / "api_posts.parquet"))
+    with patch.object(api, "scd2_set_day", wraps=api.scd2_set_day) as corrected:
+        got = api.api_posts_bitemporal(spark, str(tmp_path)).where("KnownTo IS NULL").collect()
+    assert sorted((r.id, r.StartDate.day, r.EndDate and r.EndDate.day) for r in got) == [(1, 1, 2), (1, 2, None), (2, 1, None)]
+    history, snapshot = corrected.call_args.args[:2]
+    assert "title" in history.columns and "description" not in [*history.columns, *snapshot.columns]
+
+
 def test_each_distinct_address_is_parsed_once(spark, small):
     import pyarrow.parquet as pq
 
