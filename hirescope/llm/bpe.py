@@ -2,7 +2,7 @@
 
 Texts are split as the vocabulary's pattern says.  The merges of the distinct
 frequent words are folded by Spark's higher-order functions over their bytes,
-with the ranks as a literal; all texts then look them up.  The many words that
+with the ranks in a broadcast table; all texts then look them up.  The many words that
 stand in a few places only are merged where they stand.
 """
 
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-import json
 import os
 import sys
 import unicodedata
@@ -31,6 +30,8 @@ COMMON = 1 << 18
 #: Words of more bytes never are: the fold's time grows with the square of the length.
 LONGEST = 48
 _BUCKETS = 1 << 16
+#: Common words are folded in so many lists; each is joined to the merges once.
+_LISTS = 1 << 9
 #: More than any id; and a number that tells pairs of ids from ids.
 _IDS, _PAIR = 1 << 20, 1 << 42
 _SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -127,11 +128,12 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[k: ends[k]]] for k in range(len(word)) if alive[k]]
 
 
-def merge_table(ranks: dict[bytes, int]) -> Column:
-    """The ranks as one literal: for each pair of ids that merges, the id it becomes.
+def merge_table(spark: SparkSession, ranks: dict[bytes, int]) -> DataFrame:
+    """The ranks as one row with the column merges: for each pair of ids that merges, the id it becomes.
 
     Pairs are spread over short lists [null, pair, id, pair, id, ...], since a
-    lookup reads through a list.
+    lookup reads through a list.  As a literal, the megabytes of this value would
+    be copied and printed with every plan that holds it.
     """
     table: list[list] = [[] for _ in range(_BUCKETS)]
     for piece, rank in ranks.items():
@@ -140,7 +142,7 @@ def merge_table(ranks: dict[bytes, int]) -> Column:
             if a is not None and b is not None:
                 own = table[(a * 40503 + b) % _BUCKETS]
                 own += [*([] if own else [None]), _PAIR + a * _IDS + b, rank]
-    return F.from_json(F.lit(json.dumps(table)), "array<array<bigint>>")
+    return spark.createDataFrame(pa.table({"merges": pa.array([table], pa.list_(pa.list_(pa.int64())))}))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -168,6 +170,20 @@ def folded(word: Column, table: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(2), F.greatest(F.size(word), F.lit(2))), start, step)["ids"]
 
 
+def folded_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """(word, ids) of distinct words that aren't empty."""
+    spark, single = words.sparkSession, F.array(*[F.lit(ranks[bytes([k])]).cast("bigint") for k in range(256)])
+
+    def ids(word: Column) -> Column:
+        of_bytes = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda c: F.get(single, F.ascii(c)))
+        return folded(of_bytes, F.col("merges")).cast("array<int>")
+
+    lists = words.select("word", F.pmod(F.xxhash64("word"), F.lit(_LISTS)).alias("list")).repartition(
+        spark.sparkContext.defaultParallelism * 2, "list").groupBy("list").agg(F.collect_list("word").alias("words"))
+    pairs = F.transform("words", lambda word: F.struct(word.alias("word"), ids(word).alias("ids")))
+    return lists.crossJoin(F.broadcast(merge_table(spark, ranks))).select(F.inline(pairs))
+
+
 def common_words(documents: DataFrame) -> DataFrame:
     """(word, n) of the most frequent words, COMMON at most; words that no slice of text holds twice don't count."""
 
@@ -246,11 +262,8 @@ Batches = Iterator[pa.RecordBatch]
 
 def encoder(documents: DataFrame, ranks: dict[bytes, int]) -> Callable[[Batches], Batches]:
     """A map from batches of doc_id and text to batches of doc_id and ids; merges the common words of ``documents`` first."""
-    spark, single = documents.sparkSession, F.array(*[F.lit(ranks[bytes([k])]).cast("bigint") for k in range(256)])
-    byte_ids = F.transform(F.split(F.decode("word", "ISO-8859-1"), ""), lambda c: F.get(single, F.ascii(c)))
-    words = stored(common_words(documents), "common-words").repartition(spark.sparkContext.defaultParallelism * 2)
-    known = words.select("word", folded(byte_ids, merge_table(ranks)).cast("array<int>").alias("ids"))
-    known = stored(known, "common-ids").toArrow()
+    spark = documents.sparkSession
+    known = stored(folded_words(stored(common_words(documents), "common-words"), ranks), "common-ids").toArrow()
     codes = [word_codes_of(known["word"].slice(k, 20_000)) for k in range(0, len(known), 20_000)]
     lists = known["ids"].combine_chunks() if len(known) else pa.array([], pa.list_(pa.int32()))
     common = Lexicon(np.concatenate([np.empty(0, np.uint64), *codes]), np.diff(lists.offsets.to_numpy()).astype(np.int64),

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -82,6 +83,15 @@ def test_ids_are_those_of_the_tokenizer(odd, empty):
     assert bpe.encode(empty, ranks).count() == 0
 
 
+def test_merges_stay_out_of_the_query_plans(spark):
+    """The vocabulary's merges take megabytes, and Spark keeps and prints several copies of a plan."""
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = spark.createDataFrame([(1, "unknowable words, unknowable words")], "doc_id long, text string")
+    with mock.patch.object(bpe, "stored", wraps=bpe.stored) as stored:
+        bpe.encoder(docs, ranks)
+    assert stored.call_args_list and all(len(c.args[0]._jdf.queryExecution().toString()) < 200_000 for c in stored.call_args_list)
+
+
 def test_leaks_are_found_inside_long_texts(spark, odd, empty):
     long_text = odd.where("doc_id = 8").first().text.split()
     items = spark.createDataFrame([(1, " ".join(long_text[9000:9040])), (2, prose(77, 40)), (3, "word"), (4, None), (5, "")],
